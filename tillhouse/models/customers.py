@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import is_filled
 from tillhouse.operators.joins import lookup
 
 _ACCOUNT_ATTRIBUTES = (
@@ -22,19 +23,20 @@ _ACCOUNT_ATTRIBUTES = (
 )
 
 
-def customer_dimension(accounts: DataFrame, orders: DataFrame, *kept: str) -> DataFrame:
+def customer_dimension(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per staged account that has an email. Accounts that share an email all stay."""
-    return with_order_history(accounts.where(F.col("customer_email") != ""), orders, *kept)
+    return describe_accounts(accounts.where(is_filled("customer_email")), order_history(orders))
 
 
-def with_order_history(accounts: DataFrame, orders: DataFrame, *kept: str) -> DataFrame:
-    """Accounts with the span and number of their email's orders, cancelled ones included.
-
-    All three figures are null for an account without orders.
-    """
-    history = orders.groupBy("customer_email").agg(
+def order_history(orders: DataFrame) -> DataFrame:
+    """The span and number of each email's orders, cancelled ones included."""
+    return orders.groupBy("customer_email").agg(
         F.min("created_at_ts").alias("first_order_at"),
         F.max("created_at_ts").alias("last_order_at"),
         F.count("*").alias("lifetime_order_count_from_orders"),
     )
+
+
+def describe_accounts(accounts: DataFrame, history: DataFrame, *kept: str) -> DataFrame:
+    """The dimension's columns for staged accounts. Without orders the order figures are null."""
     return lookup(accounts.select(*kept, *_ACCOUNT_ATTRIBUTES), history, "customer_email")

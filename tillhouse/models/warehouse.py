@@ -6,7 +6,7 @@ its inputs. So every check and report runs alike on a built warehouse and straig
 
 import hashlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,18 +104,34 @@ class Warehouse:
         target: str | None = None,
         generic_skus: Sequence[str] | None = None,
     ) -> "Warehouse":
-        """Set up a warehouse at `target`, or in a scratch folder, keeping any tables found there.
+        """Set up a warehouse at `target`, or in a scratch folder.
 
-        The source and the key rule are recorded, so later jobs key products as the stored tables do.
+        Tables that are stored there stay, and so does their key rule unless another is given.
         """
-        root = target or scratch_folder(spark, "warehouse")
-        recorded = newest_record(spark, f"{root}/_settings") or {"number": 0}
+        root = str(target or scratch_folder(spark, "warehouse"))
         if generic_skus is None:
-            generic_skus = recorded.get("generic_skus", GENERIC_SKUS)
-        settings = {**recorded, "source": source and str(source), "generic_skus": list(generic_skus)}
+            generic_skus = cls.open(spark, root).generic_skus
+        warehouse = cls(spark, source and str(source), root)
+        warehouse.record_settings(generic_skus)
+        return warehouse
+
+    @classmethod
+    def of(
+        cls, tables: Mapping[str, DataFrame], generic_skus: Sequence[str] = GENERIC_SKUS
+    ) -> "Warehouse":
+        """A warehouse without storage, whose models derive from the given raw tables or models."""
+        warehouse = cls(next(iter(tables.values())).sparkSession, None, None, generic_skus)
+        warehouse._unstored.update(tables)
+        return warehouse
+
+    def record_settings(self, generic_skus: Sequence[str]) -> None:
+        """Record the source and key rule, so later jobs key products as the stored tables do."""
+        self.generic_skus = tuple(generic_skus)
+        folder = f"{self.root}/_settings"
+        recorded = newest_record(self.spark, folder) or {"number": 0}
+        settings = {**recorded, "source": self.source, "generic_skus": list(generic_skus)}
         if settings != recorded:
-            add_record(spark, f"{root}/_settings", {**settings, "number": recorded["number"] + 1})
-        return cls(spark, source, root, generic_skus)
+            add_record(self.spark, folder, {**settings, "number": recorded["number"] + 1})
 
     def __getitem__(self, name: str) -> DataFrame:
         """The rows of a raw table or a model, as they are now."""
@@ -135,15 +151,16 @@ class Warehouse:
         layer = "raw" if name in raw.SCHEMAS else MODELS[name].layer
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 
-    def holds(self, name: str) -> bool:
-        """Whether a complete table of this name is stored."""
-        return self.root is not None and self.table(name).version() is not None
+    def holds(self, name: str, *columns: str) -> bool:
+        """Whether a complete table of this name is stored, with the given columns."""
+        version = self.table(name).version() if self.root else None
+        return version is not None and set(columns) <= set(version.struct.names)
 
     def derive(self, name: str) -> DataFrame:
         """A model computed from its inputs, or a raw table read from the source folder."""
         if name in raw.SCHEMAS:
             if self.source is None:
-                raise FileNotFoundError(f"{name} has not been loaded into {self.root}")
+                raise FileNotFoundError(f"this warehouse has no raw table {name}")
             return raw.read_raw(self.spark, self.source, name)
         model = MODELS[name]
         options = {"generic_skus": self.generic_skus} if model.uses_key_rule else {}
@@ -157,6 +174,12 @@ class Warehouse:
         self.follow_change(name)
         return table.read()
 
+    def keep_check(self, name: str, result: DataFrame) -> DataFrame:
+        """Store the result of a check in the validation layer, and return the stored rows."""
+        table = Table(self.spark, f"{self.root}/validation/{name}")
+        table.replace(result)
+        return table.read()
+
     def publish_family_view(self) -> DataFrame:
         """Register the family report as a view of this session, for use from SQL."""
         report = self[FAMILY_VIEW]

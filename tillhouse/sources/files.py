@@ -65,6 +65,12 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
         raise OSError(f"could not move {path} to {destination}")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder with a random name, which is removed when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"

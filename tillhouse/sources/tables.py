@@ -42,6 +42,10 @@ class Version:
     key: Sequence[str] = ()
     change_sets: Sequence[str] = ()
 
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Table:
     """A table stored at a path."""
@@ -67,6 +71,13 @@ class Table:
             rows = rows.where(~F.col(_REMOVED).eqNullSafe(True))
         return rows.drop(_REMOVED)
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Publish an empty table, unless there is one already."""
+        if self.version() is None:
+            base = _new_folder_name()
+            files.make_folder(self.spark, f"{self.path}/{base}")
+            self._publish(Version(1, schema.jsonValue(), base))
+
     def replace(
         self,
         rows: DataFrame,
@@ -97,8 +108,6 @@ class Table:
         Rows for which `removed` holds are hidden from readers, so they delete their key. Columns
         that the table lacks so far are added, as null in the rows that stay.
         """
-        if self.version() is None:
-            self.replace(rows.limit(0))
         previous = self._published()
         if previous.change_sets and list(previous.key) != list(key):
             raise ValueError(f"{self.path} is keyed by {previous.key}, not by {key}")
@@ -131,12 +140,12 @@ class Table:
         add_record(self.spark, f"{self.path}/{_VERSIONS}", dataclasses.asdict(version))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        name = f"rows-{uuid.uuid4().hex}"
+        name = _new_folder_name()
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
         return name
 
     def _scan(self, version: Version, name: str) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(_REMOVED, BooleanType())
+        schema = version.struct.add(_REMOVED, BooleanType())
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         return rows.select(*schema.names) if version.partition_by else rows
 
@@ -168,3 +177,7 @@ class Table:
             return dataclasses.replace(version, change_sets=[merged])
         base = self._write(self._current_rows(version), version.partition_by)
         return dataclasses.replace(version, base=base, change_sets=[])
+
+
+def _new_folder_name() -> str:
+    return f"rows-{uuid.uuid4().hex}"
