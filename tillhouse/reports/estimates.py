@@ -123,7 +123,8 @@ def heavy_skus(
         .groupBy((F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
         .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(sku, {SKU_COUNTERS}) s"))
     )
-    merged = sketches.agg(
+    # Grouped by a constant, because combining no sketches at all is an error.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("lines").alias("total_lines"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {SKU_COUNTERS}), {most_possible}) top"),
     )
