@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from tillhouse.sources.raw import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, SNAPSHOT_FIELDS
 
 BLANKS = [None, None, "", " ", "\t\xa0"]
-TEXTS = [*BLANKS, "a", "a", "A", " a ", "b", "é", "￮", "\U0001f9e6", "unknown"]
+TEXTS = [*BLANKS, "a", "a", "A", " a ", "b", "é", "\uffee", "\U0001f9e6", "unknown"]
 AMOUNTS = [
     *[None, "", "n/a", "$28.00", "1,234.50"],
     *["0", "0.005", "-0.005", "28.00", "28", "19.995", "8.3333333335", " 3.5\n", "1e2", "-4.25"] * 2,

@@ -1,6 +1,6 @@
 """Typing of exported text. A value that cannot be read becomes null and never fails a job.
 
-Each parser checks the shape of the text before it casts. The casts alone accept too much (control
+Each parser matches the shape of the text before it casts. The casts alone accept too much (control
 characters, other scripts' digits), pay for an exception on every blank field, and fail outright on
 an absurd exponent.
 """
@@ -10,33 +10,34 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
 from tillhouse.functions.money import MONEY
-from tillhouse.functions.text import trimmed
+from tillhouse.functions.text import empty_as_null
 
-_INTEGER = r"[+-]?\d++"
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
-_TIME = r"(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d? [+-]\d{4}"
-_PADDING = r"\p{IsWhite_Space}*+"
+_INTEGER = r"[+-]?\d+"
+_DECIMAL = r"[+-]?[\d.]+(?:[eE][+-]?\d{1,4})?"
+_TIME = r"(?!0000)\d{4}-\d+-\d+ \d+:\d+:\d+ [+-]\d{4}"
+_PADDING = r"\p{IsWhite_Space}*"
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """A bigint from an optional sign and digits; '2.0' and '1e1' are unreadable."""
-    return F.when(_has_shape(text, _INTEGER), trimmed(text).try_cast("bigint"))
+    return _shaped(text, _INTEGER).try_cast("bigint")
 
 
 def parse_money(text: ColumnOrName) -> Column:
     """An amount from plain or exponent notation, rounded half away from zero to nine places."""
-    return F.when(_has_shape(text, _DECIMAL), trimmed(text).try_cast(MONEY))
+    return _shaped(text, _DECIMAL).try_cast(MONEY)
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """The instant written as '2024-01-05 21:30:00 -0500', whatever the session's time zone."""
-    value = trimmed(text)
+    value = _shaped(text, _TIME)
     wall_clock = F.unix_timestamp(F.substring_index(value, " ", 2).try_cast("timestamp_ntz"))
     hhmm = F.substring(value, -5, 5).try_cast("int")
     # hhmm is 100 * hours + minutes, so this is 3600 * hours + 60 * minutes, sign included.
     offset = hhmm * 36 + hhmm % 100 * 24
-    return F.when(_has_shape(text, _TIME), F.timestamp_seconds(wall_clock - offset))
+    return F.timestamp_seconds(wall_clock - offset)
 
 
-def _has_shape(text: ColumnOrName, pattern: str) -> Column:
-    return F.rlike(text, F.lit(rf"\A{_PADDING}{pattern}{_PADDING}\z"))
+def _shaped(text: ColumnOrName, pattern: str) -> Column:
+    """The text without its padding if that matches the pattern, else null."""
+    return empty_as_null(F.regexp_extract(text, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1))

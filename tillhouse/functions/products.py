@@ -1,11 +1,15 @@
-"""Product identity: the key that names a product for all time, and the family across its sizes."""
+"""Product identity: the key that names a product for all time, and the family across its sizes.
+
+The expressions read the columns `sku`, `product_name` and `product_key`. They are cached, because
+nearly every job uses them and building one takes hundreds of calls into the JVM.
+"""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName
 from tillhouse.functions.text import is_filled, normalized, slug
 from tillhouse.functions.vocabulary import GENERIC_NAMES, GENERIC_SKUS, NAME_SIZES, SKU_SIZES
 
@@ -18,14 +22,14 @@ def ending(separator: str, sizes: Sequence[str]) -> str:
     return rf"{separator}({'|'.join(sizes)})\z"
 
 
-def product_key(
-    sku: ColumnOrName, name: ColumnOrName, generic_skus: Sequence[str] = GENERIC_SKUS
-) -> Column:
+def normalized_words(words: Sequence[str]) -> tuple[str, ...]:
+    """A list of generic SKUs in the form in which SKUs are compared with it."""
+    return tuple(word.strip().lower() for word in words)
+
+
+def product_key(generic_skus: Sequence[str] = GENERIC_SKUS) -> Column:
     """'SKU|<sku>' where the SKU tells products apart, else 'NAME|<slug>'; null without either."""
-    return F.coalesce(
-        F.concat(F.lit(SKU_PREFIX), _specific_sku(sku, generic_skus)),
-        F.concat(F.lit(NAME_PREFIX), slug(name)),
-    )
+    return _product_key(normalized_words(generic_skus))
 
 
 def key_text(key: Column, prefix: str) -> Column:
@@ -33,26 +37,37 @@ def key_text(key: Column, prefix: str) -> Column:
     return F.when(key.startswith(prefix), F.substr(key, F.lit(len(prefix) + 1)))
 
 
-def family_key(key: ColumnOrName, sku: ColumnOrName, name: ColumnOrName) -> Column:
+@cache
+def family_key() -> Column:
     """The style that a product is one size of.
 
     That is its SKU without the size or, failing that, its name without the size. A product that
     has only generic words for both stays alone under its own key.
     """
-    stem = F.regexp_replace(_specific_sku(sku, GENERIC_SKUS), ending("-", SKU_SIZES), "")
-    unsized_name = F.regexp_replace(slug(name), ending("_", NAME_SIZES), "")
+    stem = F.regexp_replace(_specific_sku(GENERIC_SKUS), ending("-", SKU_SIZES), "")
+    unsized_name = F.regexp_replace(slug("product_name"), ending("_", NAME_SIZES), "")
     return F.coalesce(
         F.when(~stem.isin(*GENERIC_SKUS), stem),
-        F.when(~normalized(name).isin("", *GENERIC_NAMES), unsized_name),
-        normalized(key),
+        F.when(~normalized("product_name").isin("", *GENERIC_NAMES), unsized_name),
+        normalized("product_key"),
     )
 
 
-def family_name(key: ColumnOrName, sku: str, name: str) -> Column:
+@cache
+def family_name() -> Column:
     """The most readable text that a product has: its name, its SKU or its key."""
-    return F.coalesce(*(F.when(is_filled(text), F.col(text)) for text in (name, sku)), key)
+    texts = (F.when(is_filled(text), F.col(text)) for text in ("product_name", "sku"))
+    return F.coalesce(*texts, "product_key")
+
+
+@cache
+def _product_key(generic_skus: tuple[str, ...]) -> Column:
+    return F.coalesce(
+        F.concat(F.lit(SKU_PREFIX), _specific_sku(generic_skus)),
+        F.concat(F.lit(NAME_PREFIX), slug("product_name")),
+    )
 
 
-def _specific_sku(sku: ColumnOrName, generic_skus: Sequence[str]) -> Column:
-    value = normalized(sku)
+def _specific_sku(generic_skus: Sequence[str]) -> Column:
+    value = normalized("sku")
     return F.when(~value.isin("", *generic_skus), value)

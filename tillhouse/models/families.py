@@ -13,12 +13,7 @@ FAMILY = ("product_family_key", "product_family_name")
 
 def assign_families(products: DataFrame) -> DataFrame:
     """The historical products with their family key and name."""
-    return products.withColumns(
-        {
-            "product_family_key": family_key("product_key", "sku", "product_name"),
-            "product_family_name": family_name("product_key", "sku", "product_name"),
-        }
-    )
+    return products.withColumns(dict(zip(FAMILY, (family_key(), family_name()))))
 
 
 def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:

@@ -97,7 +97,7 @@ def price_lines(lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SKUS) ->
     """Staged lines with their product key and their revenue before and after the line discount."""
     keyed = lines.withColumns(
         {
-            "product_key": product_key("sku", "product_name", generic_skus),
+            "product_key": product_key(generic_skus),
             "gross_item_revenue": times("quantity", "lineitem_price"),
         }
     )

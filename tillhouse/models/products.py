@@ -33,7 +33,7 @@ def mergeable_products(
 ) -> DataFrame:
     """The dimension with `last_sold_at`, which is all that later lines need to compete with."""
     listings = catalog.withColumnRenamed("title", "product_name").withColumn(
-        "product_key", product_key("sku", "product_name", generic_skus)
+        "product_key", product_key(generic_skus)
     )
     return resolve_products(listings, product_sightings(lines, generic_skus))
 
@@ -41,7 +41,7 @@ def mergeable_products(
 def product_sightings(lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SKUS) -> DataFrame:
     """What each staged line that names a product says about it, and when. Cancelled lines count."""
     return lines.where(is_filled("sku") | is_filled("product_name")).select(
-        product_key("sku", "product_name", generic_skus).alias("product_key"),
+        product_key(generic_skus).alias("product_key"),
         F.col("created_at_ts").alias("last_sold_at"),
         *LINE_ATTRIBUTES,
     )
@@ -88,7 +88,7 @@ def resolve_products(listings: DataFrame, sightings: DataFrame) -> DataFrame:
 def map_product_keys(lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SKUS) -> DataFrame:
     """Each SKU and name as it was written on order lines, with its product key and line count."""
     spellings = lines.groupBy("sku", "product_name").agg(F.count("*").alias("line_count"))
-    keyed = spellings.withColumn("product_key", product_key("sku", "product_name", generic_skus))
+    keyed = spellings.withColumn("product_key", product_key(generic_skus))
     return keyed.select(
         "sku",
         "product_name",

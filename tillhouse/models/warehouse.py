@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.products import normalized_words
 from tillhouse.functions.vocabulary import GENERIC_SKUS
 from tillhouse.models.catalog import current_catalog
 from tillhouse.models.catalog_history import catalog_versions
@@ -85,7 +86,7 @@ class Warehouse:
         self.spark = spark
         self.source = source
         self.root = root
-        self.generic_skus = tuple(generic_skus)
+        self.generic_skus = normalized_words(generic_skus)
         self._unstored: dict[str, DataFrame] = {}
 
     @classmethod
@@ -126,10 +127,10 @@ class Warehouse:
 
     def record_settings(self, generic_skus: Sequence[str]) -> None:
         """Record the source and key rule, so later jobs key products as the stored tables do."""
-        self.generic_skus = tuple(generic_skus)
+        self.generic_skus = normalized_words(generic_skus)
         folder = f"{self.root}/_settings"
         recorded = newest_record(self.spark, folder) or {"number": 0}
-        settings = {**recorded, "source": self.source, "generic_skus": list(generic_skus)}
+        settings = {**recorded, "source": self.source, "generic_skus": list(self.generic_skus)}
         if settings != recorded:
             add_record(self.spark, folder, {**settings, "number": recorded["number"] + 1})
 

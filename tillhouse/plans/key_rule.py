@@ -30,7 +30,7 @@ def change_key_rule(warehouse: Warehouse, generic_skus: Sequence[str]) -> DataFr
         historical_products(warehouse["dim_products"], old_lines, generic_skus)
     )
     warehouse.table(_LINES).replace(
-        old_lines.withColumn("product_key", product_key("sku", "product_name", generic_skus)),
+        old_lines.withColumn("product_key", product_key(generic_skus)),
         expected_rows=old_lines.count(),
     )
     warehouse.record_settings(generic_skus)

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import ColumnOrName
 from tillhouse.functions.money import or_zero
 
 
@@ -13,12 +14,20 @@ def key_frequencies(table: DataFrame, key: str) -> DataFrame:
     return table.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
 
 
-def grain(table: DataFrame, key: str) -> DataFrame:
-    """One row: `row_count`, the non-null `distinct_keys`, and `duplicate_keys` on several rows."""
-    return key_frequencies(table, key).agg(
-        _total(F.col("row_count")).alias("row_count"),
-        F.count("key_value").alias("distinct_keys"),
+def grain(table: DataFrame, key: str, **conditions: Column) -> DataFrame:
+    """One row: `row_count`, the non-null `distinct_keys`, and `duplicate_keys` on several rows.
+
+    The rows that meet each of the named conditions are counted in the same pass.
+    """
+    per_key = table.groupBy(key).agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
+    )
+    return per_key.agg(
+        _total("row_count").alias("row_count"),
+        F.count(key).alias("distinct_keys"),
         F.count_if(F.col("row_count") > 1).alias("duplicate_keys"),
+        *(_total(name).alias(name) for name in conditions),
     )
 
 
@@ -43,9 +52,9 @@ def coverage(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     )
 
 
-def count_rows(table: DataFrame, name: str, condition: Column | None = None) -> DataFrame:
-    """One row: the number of rows, or of those that meet a condition."""
-    return table.agg((F.count("*") if condition is None else F.count_if(condition)).alias(name))
+def count_rows(table: DataFrame, name: str) -> DataFrame:
+    """One row with the number of rows."""
+    return table.agg(F.count("*").alias(name))
 
 
 def side_by_side(*figures: DataFrame) -> DataFrame:
@@ -54,5 +63,5 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def _total(counts: Column) -> Column:
+def _total(counts: ColumnOrName) -> Column:
     return or_zero(F.sum(counts))

@@ -16,8 +16,6 @@ from tillhouse.models.warehouse import FAMILY_VIEW, Warehouse
 from tillhouse.quality.measures import count_rows, coverage, grain, key_frequencies, side_by_side
 from tillhouse.registry import job
 
-Tables = Warehouse | Mapping[str, DataFrame]
-
 MART_KEYS = {
     "dim_customers": "customer_email",
     "dim_products": "sku",
@@ -27,60 +25,57 @@ MART_KEYS = {
 }
 
 
-def measure_customers(tables: Tables) -> DataFrame:
+def measure_customers(warehouse: Warehouse) -> DataFrame:
     """The customer dimension's grain, and the staged orders whose email finds no customer."""
-    customers = tables["dim_customers"]
+    customers = warehouse["dim_customers"]
     return side_by_side(
         grain(customers, "customer_email").toDF("row_count", "distinct_emails", "duplicate_emails"),
-        coverage(tables["stg_orders"], customers, "customer_email").selectExpr(
+        coverage(warehouse["stg_orders"], customers, "customer_email").selectExpr(
             "joined_rows AS total_orders", "unmatched_rows_with_key AS unmatched_orders_with_email"
         ),
     )
 
 
-def measure_catalog(tables: Tables) -> DataFrame:
+def measure_catalog(warehouse: Warehouse) -> DataFrame:
     """The catalog dimension's grain, and the titles that no other size could supply."""
-    catalog = tables["dim_products"]
-    return side_by_side(
-        grain(catalog, "sku").toDF("row_count", "distinct_skus", "duplicate_skus"),
-        count_rows(catalog, "null_title_rows", F.isnull("title")),
+    return grain(warehouse["dim_products"], "sku", untitled=F.isnull("title")).toDF(
+        "row_count", "distinct_skus", "duplicate_skus", "null_title_rows"
     )
 
 
-def measure_products(tables: Tables) -> DataFrame:
+def measure_products(warehouse: Warehouse) -> DataFrame:
     """The historical dimension's grain, and its catalog products without a name."""
-    products = tables["dim_products_historical"]
     nameless = (F.col("source_type") == "catalog") & F.isnull("product_name")
-    return side_by_side(
-        grain(products, "product_key").toDF(
-            "row_count", "distinct_product_keys", "duplicate_product_keys"
-        ),
-        count_rows(products, "null_catalog_product_name_rows", nameless),
+    return grain(warehouse["dim_products_historical"], "product_key", nameless=nameless).toDF(
+        "row_count",
+        "distinct_product_keys",
+        "duplicate_product_keys",
+        "null_catalog_product_name_rows",
     )
 
 
-def measure_lines(tables: Tables) -> DataFrame:
+def measure_lines(warehouse: Warehouse) -> DataFrame:
     """The line fact's row count against staging, its keys, and its product and customer coverage."""
-    lines = tables["fct_order_items"]
+    lines = warehouse["fct_order_items"]
     return side_by_side(
-        count_rows(tables["stg_order_items"], "staging_rows"),
+        count_rows(warehouse["stg_order_items"], "staging_rows"),
         grain(lines, "order_item_key").selectExpr(
             "row_count AS fact_rows", "duplicate_keys AS duplicate_order_item_keys"
         ),
-        _product_coverage(lines, tables["dim_products_historical"]),
-        _customer_coverage(lines, tables["dim_customers"]),
+        _product_coverage(lines, warehouse["dim_products_historical"]),
+        _customer_coverage(lines, warehouse["dim_customers"]),
     )
 
 
-def measure_orders(tables: Tables) -> DataFrame:
+def measure_orders(warehouse: Warehouse) -> DataFrame:
     """The order fact's row count against staging, its key, its customers and its refunds."""
-    orders = tables["fct_orders"]
+    orders = warehouse["fct_orders"]
     return side_by_side(
-        count_rows(tables["stg_orders"], "staging_rows"),
+        count_rows(warehouse["stg_orders"], "staging_rows"),
         grain(orders, "order_number").selectExpr(
             "row_count AS fact_rows", "duplicate_keys AS duplicate_order_numbers"
         ),
-        _customer_coverage(orders, tables["dim_customers"]),
+        _customer_coverage(orders, warehouse["dim_customers"]),
         orders.agg(
             F.count_if(~is_filled("customer_email")).alias("null_email_orders"),
             F.count_if(F.col("refunded_amount") > 0).alias("refunded_orders"),
@@ -88,27 +83,27 @@ def measure_orders(tables: Tables) -> DataFrame:
     )
 
 
-def measure_family_report(tables: Tables) -> DataFrame:
+def measure_family_report(warehouse: Warehouse) -> DataFrame:
     """The family report's revenue against the facts', and the keys and coverage that it rests on."""
-    products, lines = tables["dim_products_historical"], tables["fct_order_items"]
+    products, lines = warehouse["dim_products_historical"], warehouse["fct_order_items"]
     line_revenue = to_cents(F.sum(times("quantity", "lineitem_price")))
     figures = side_by_side(
         grain(products, "product_key").selectExpr(
             "row_count AS product_rows", "distinct_keys AS distinct_product_keys"
         ),
-        count_rows(tables["stg_order_items"], "staging_rows"),
+        count_rows(warehouse["stg_order_items"], "staging_rows"),
         grain(lines, "order_item_key").selectExpr(
             "row_count AS fact_rows", "distinct_keys AS distinct_order_item_keys"
         ),
         _product_coverage(lines, products),
-        tables["sold_lines"].agg(line_revenue.alias("expected_gross_revenue")),
-        tables[FAMILY_VIEW].agg(F.sum("gross_family_revenue").alias("actual_gross_revenue")),
+        warehouse["sold_lines"].agg(line_revenue.alias("expected_gross_revenue")),
+        warehouse[FAMILY_VIEW].agg(F.sum("gross_family_revenue").alias("actual_gross_revenue")),
     )
     difference = figures.expected_gross_revenue - figures.actual_gross_revenue
     return figures.withColumn("difference", difference)
 
 
-VALIDATIONS: dict[str, Callable[[Tables], DataFrame]] = {
+VALIDATIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "validate_dim_customers": measure_customers,
     "validate_dim_products": measure_catalog,
     "validate_dim_products_historical": measure_products,
@@ -164,10 +159,10 @@ def compare_with_expectations(results: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, outcomes).withColumn("is_met", F.equal_null("observed", "expected"))
 
 
-def duplicate_keys(tables: Tables) -> DataFrame:
+def duplicate_keys(warehouse: Warehouse) -> DataFrame:
     """The key values that stand on several rows of a mart, the most repeated first."""
     frequencies = (
-        key_frequencies(tables[model], key).select(F.lit(model).alias("model"), "*")
+        key_frequencies(warehouse[model], key).select(F.lit(model).alias("model"), "*")
         for model, key in MART_KEYS.items()
     )
     repeated = reduce(DataFrame.union, frequencies).where(F.col("row_count") > 1)

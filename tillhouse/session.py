@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A refresh generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

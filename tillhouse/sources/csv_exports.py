@@ -45,6 +45,7 @@ def read_csv_export(spark: SparkSession, folder: str, fields: Sequence[str]) ->
     return records.withColumns(
         {
             fields[-1]: F.when(last != "\r", F.regexp_replace(last, r"\r\z", "")),
+            "malformed_record": F.btrim("malformed_record", F.lit("\r\n")),
             "source_file": F.col("_metadata.file_path"),
             "is_rejected": F.isnotnull("malformed_record"),
         }

@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from tillhouse.operators.joins import having_key, lacking_key
+from tillhouse.operators.joins import lookup
 from tillhouse.sources import files
 from tillhouse.sources.records import add_record, newest_record
 
-MAX_CHANGE_SETS = 16
 _REMOVED = "_removed"
 _VERSIONS = "_versions"
 
@@ -48,11 +47,12 @@ class Version:
 
 
 class Table:
-    """A table stored at a path."""
+    """A table stored at a path. Upserts are compacted once `max_change_sets` have piled up."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_change_sets: int = 16):
         self.spark = spark
         self.path = path
+        self.max_change_sets = max_change_sets
 
     def version(self) -> Version | None:
         """The newest published version, or None if no write has completed."""
@@ -111,6 +111,8 @@ class Table:
         previous = self._published()
         if previous.change_sets and list(previous.key) != list(key):
             raise ValueError(f"{self.path} is keyed by {previous.key}, not by {key}")
+        if len(previous.change_sets) >= self.max_change_sets:
+            previous = self._compacted(previous)
         marked = rows if removed is None else rows.withColumn(_REMOVED, removed)
         version = dataclasses.replace(
             previous,
@@ -120,8 +122,12 @@ class Table:
             key=key,
             change_sets=[*previous.change_sets, self._write(marked, previous.partition_by)],
         )
-        crowded = len(version.change_sets) > MAX_CHANGE_SETS
-        self._publish(self._compacted(version) if crowded else version)
+        self._publish(version)
+
+    def last_upsert(self) -> DataFrame:
+        """The rows of the latest upsert, from which a table further downstream can be updated."""
+        version = self._published()
+        return self._scan(version, version.change_sets[-1]).drop(_REMOVED)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, to remove once nobody reads them."""
@@ -149,22 +155,22 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         return rows.select(*schema.names) if version.partition_by else rows
 
-    def _changed_rows(self, version: Version) -> DataFrame:
-        """For each changed key, its rows in the last change set that has it."""
+    def _changes(self, version: Version) -> tuple[DataFrame, DataFrame]:
+        """The changed keys, and for each of them its rows in the last change set that has it."""
         sets = [self._scan(version, name) for name in version.change_sets]
         if len(sets) == 1:
-            return sets[0]
+            return sets[0].select(*version.key).distinct(), sets[0]
         numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(sets))
         changes = reduce(DataFrame.union, numbered)
         last = changes.groupBy(*version.key).agg(F.max("_set").alias("_set"))
-        return having_key(changes, last, [*version.key, "_set"]).drop("_set")
+        return last, lookup(changes, last, *version.key, "_set", how="left_semi").drop("_set")
 
     def _current_rows(self, version: Version) -> DataFrame:
         base = self._scan(version, version.base)
         if not version.change_sets:
             return base
-        changed = self._changed_rows(version)
-        return lacking_key(base, changed, version.key).union(changed)
+        keys, rows = self._changes(version)
+        return lookup(base, keys, *version.key, how="left_anti").union(rows)
 
     def _compacted(self, version: Version) -> Version:
         """Merge the change sets into one, or into the base once they near its size."""
@@ -173,7 +179,7 @@ class Table:
             for name in (version.base, *version.change_sets)
         )
         if sum(change_bytes) * 4 < base_bytes:
-            merged = self._write(self._changed_rows(version), version.partition_by)
+            merged = self._write(self._changes(version)[1], version.partition_by)
             return dataclasses.replace(version, change_sets=[merged])
         base = self._write(self._current_rows(version), version.partition_by)
         return dataclasses.replace(version, base=base, change_sets=[])

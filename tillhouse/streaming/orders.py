@@ -56,10 +56,9 @@ def maintain_order_states(exports: DataFrame, versions: Table, states: Table) ->
     versions.create_if_absent(rolled_up.schema)
     states.create_if_absent(newest_states(rolled_up).schema)
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        versions.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), key)
-        stored = versions.read()
-        touched = having_key(stored, stored.where(stored.batch_id == batch_id), ["order_number"])
+    def apply(changed: DataFrame, _: int) -> None:
+        versions.upsert(changed, key)
+        touched = having_key(versions.read(), versions.last_upsert(), ["order_number"])
         states.upsert(newest_states(touched), ["order_number"])
 
     return rolled_up.writeStream.outputMode("update").foreachBatch(apply)
@@ -67,14 +66,12 @@ def maintain_order_states(exports: DataFrame, versions: Table, states: Table) ->
 
 def newest_states(versions: DataFrame) -> DataFrame:
     """Each order's newest version alone, with the number and span of all its versions."""
-    return (
-        versions.groupBy("order_number")
-        .agg(
-            F.count("*").alias("export_count"),
-            F.min("exported_at").alias("first_exported_at"),
-            F.max("exported_at").alias("last_exported_at"),
-            *(F.max_by(name, "exported_at").alias(name) for name in (*STATE_FIELDS, "line_item_count")),
-        )
+    figures = (*STATE_FIELDS, "line_item_count")
+    return versions.groupBy("order_number").agg(
+        F.count("*").alias("export_count"),
+        F.min("exported_at").alias("first_exported_at"),
+        F.max("exported_at").alias("last_exported_at"),
+        *(F.max_by(name, "exported_at").alias(name) for name in figures),
     )
 
 

@@ -4,10 +4,10 @@ The product dimension is looked up as it stands when a run starts. The jobs take
 which may be a built warehouse if an `inbox` is given.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,8 +26,9 @@ from tillhouse.streaming.feeds import Feed, upsert_updates
 
 _ENTRY = ("order_number", "product_family_key")
 _CELL = ("order_date", "product_family_key")
-_ORDER_TIMES = ("created_at_ts", "cancelled_at_ts")
+_ORDER_STATE = ("order_date", "is_cancelled")
 _AMOUNTS = ("line_count", "units_sold", "gross_revenue")
+_OLD = "old_"
 
 
 def maintain_daily_revenue(
@@ -41,73 +42,68 @@ def maintain_daily_revenue(
 
     A later line can cancel its whole order or move it to another day, which a streaming aggregate
     cannot take back. So `ledger` keeps each order's totals per family, and a batch withdraws what
-    its orders contributed so far and books them anew. Both tables are stamped with the batch, and
-    the ledger is written last, so a batch that is repeated after a failure counts once.
+    its orders contributed so far and books them anew. Each table is stamped with the last batch
+    that it took, so a batch that is repeated after a failure counts once.
     """
     lines = price_lines(type_order_lines(raw_orders), generic_skus).select(
         "order_number",
         "product_key",
-        *_ORDER_TIMES,
-        F.lit(1).cast("bigint").alias("line_count"),
+        utc_date("created_at_ts").alias("order_date"),
+        F.isnotnull("cancelled_at_ts").alias("is_cancelled"),
+        F.lit(1).alias("line_count"),
         or_zero("quantity").alias("units_sold"),
         or_zero("gross_item_revenue").alias("gross_revenue"),
     )
-    ledger.create_if_absent(_entries(lookup(lines, families, "product_key")).schema)
-    daily.create_if_absent(_cells(ledger.read().withColumn("order_date", F.current_date())).schema)
+    entries = _as_booked(lookup(lines, families, "product_key"))
+    ledger.create_if_absent(_rebooked(entries).schema)
+    daily.create_if_absent(_totals(entries).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stamp = f"batch {batch_id}"
-        if ledger.stamp() == stamp:
-            return
-        arrived = materialize(_entries(lookup(batch, families, "product_key")), ledger.spark)
-        booked = having_key(ledger.read(), arrived, ["order_number"])
-        entries = booked.withColumn("is_booked", F.lit(True)).unionByName(
-            arrived.withColumn("is_booked", F.lit(False))
-        )
+        if ledger.stamp() != stamp:
+            arrived = materialize(lookup(batch, families, "product_key"), ledger.spark)
+            booked = _as_booked(having_key(ledger.read(), arrived, ["order_number"]))
+            everything = booked.unionByName(arrived, allowMissingColumns=True)
+            ledger.upsert(_rebooked(everything), ["order_number"], stamp=stamp)
         if daily.stamp() != stamp:
-            changes = materialize(_cells(_movements(entries)))
-            totals = _cells(having_key(daily.read(), changes, _CELL).unionByName(changes))
-            daily.upsert(totals, _CELL, removed=F.col("line_count") == 0, stamp=stamp)
-        ledger.upsert(_entries(entries), ["order_number"], stamp=stamp)
+            movements = _movements(ledger.last_upsert())
+            totals = _totals(having_key(daily.read(), movements, _CELL).unionByName(movements))
+            daily.upsert(totals, _CELL, removed=totals.line_count == 0, stamp=stamp)
 
     return lines.writeStream.foreachBatch(apply)
 
 
-def _entries(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_ENTRY).agg(
-        *(F.max(time).alias(time) for time in _ORDER_TIMES),
-        *(F.sum(amount).alias(amount) for amount in _AMOUNTS),
-    )
+def _as_booked(entries: DataFrame) -> DataFrame:
+    """Entries with a copy of their figures, as the ones that the daily table holds so far."""
+    figures = (*_ORDER_STATE, *_AMOUNTS)
+    return entries.select(*_ENTRY, *figures, *(F.col(name).alias(_OLD + name) for name in figures))
+
 
+def _rebooked(entries: DataFrame) -> DataFrame:
+    """One entry per order and family, each with the state of its whole order, new and old."""
 
-def _cells(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_CELL).agg(*(F.sum(amount).alias(amount) for amount in _AMOUNTS))
+    def merged(aggregate, names: Sequence[str]) -> list[Column]:
+        return [aggregate(age + name).alias(age + name) for age in ("", _OLD) for name in names]
+
+    amounts = entries.groupBy(*_ENTRY).agg(*merged(F.sum, _AMOUNTS))
+    states = entries.groupBy("order_number").agg(*merged(F.max, _ORDER_STATE))
+    return lookup(amounts, states, "order_number")
 
 
 def _movements(entries: DataFrame) -> DataFrame:
-    """Booked entries, negated, on their order's old date, and all entries on its new date.
+    """Each entry's old amounts taken off its old day, and its new amounts put on its new day."""
 
-    Nothing moves for a state in which the order is cancelled.
-    """
-    is_booked, is_withdrawal = F.col("is_booked"), F.col("is_withdrawal")
-    old_state = F.struct(
-        F.lit(True).alias("is_withdrawal"),
-        *(F.max(F.when(is_booked, F.col(time))).alias(time) for time in _ORDER_TIMES),
-    )
-    new_state = F.struct(
-        F.lit(False).alias("is_withdrawal"), *(F.max(time).alias(time) for time in _ORDER_TIMES)
-    )
-    states = entries.groupBy("order_number").agg(F.array(old_state, new_state).alias("states"))
-    return (
-        lookup(entries.drop(*_ORDER_TIMES), states, "order_number")
-        .select("*", F.inline("states"))
-        .where(F.isnull("cancelled_at_ts") & (is_booked | ~is_withdrawal))
-        .select(
-            utc_date("created_at_ts").alias("order_date"),
-            "product_family_key",
-            *(F.when(is_withdrawal, -F.col(name)).otherwise(F.col(name)).alias(name) for name in _AMOUNTS),
-        )
-    )
+    def movement(age: str, sign: Callable[[str], Column]) -> Column:
+        amounts = (sign(age + name).alias(name) for name in _AMOUNTS)
+        booking = F.struct(F.col(age + "order_date").alias("order_date"), *amounts)
+        return F.when(~F.col(age + "is_cancelled"), booking)
+
+    both = F.array(movement(_OLD, F.negative), movement("", F.positive))
+    return entries.select("product_family_key", F.inline(both)).where(F.isnotnull("line_count"))
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
 
 
 def maintain_unknown_products(
