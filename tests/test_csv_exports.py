@@ -28,8 +28,8 @@ def csv_text(rng: random.Random, header, records) -> str:
 
     text = rng.choice(["", "\ufeff"]) + rng.choice(["", "", "\n", "\r\n"])
     endings = rng.choice([["\n"], ["\r\n"], ["\n", "\r\n", "\n\n", "\r\n\r\n"]])
-    lines = [",".join(map(field, record)) for record in (header, *records)]
-    return text + "".join(x + rng.choice(endings) for x in lines[:-1]) + lines[-1] + rng.choice(["", *endings])
+    *lines, last = [",".join(map(field, record)) for record in (header, *records)]
+    return text + "".join(x + rng.choice(endings) for x in lines) + last + rng.choice(["", *endings])
 
 
 def parse_by_hand(content: str) -> list[list]:

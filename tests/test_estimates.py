@@ -44,7 +44,11 @@ def test_family_orders_and_buyers(spark, source):
 
 def test_rolling_buyers(spark, source):
     days = grouped(source, "standing_orders", "order_date")
-    emails = {day: [o["customer_email"] for o in orders if o["customer_email"]] for day, orders in days.items() if day}
+    emails = {
+        day: [order["customer_email"] for order in orders if order["customer_email"]]
+        for day, orders in days.items()
+        if day
+    }
 
     def buyers(last_day, span: int):
         recent = (buyers for day, buyers in emails.items() if 0 <= (last_day - day).days < span)
@@ -57,7 +61,7 @@ def test_rolling_buyers(spark, source):
 
 def test_a_rolling_window_ends_on_the_exact_day(spark):
     days = [1, 2, 3, 4, 5, 8, 10, 11]
-    lines = [line(f"#{day}", email=f"{day}@x.example", created_at=f"2024-1-{day} 0:0:0 +0000") for day in days]
+    lines = [line(f"#{n}", email=f"{n}@x.example", created_at=f"2024-1-{n} 0:0:0 +0000") for n in days]
     rolling = estimates.rolling_buyers(shop(spark, shopify_orders=lines)["fct_orders"], windows=[3])
     assert [buyers for _, _, buyers in values(rolling)] == [1, 2, 3, 3, 3, 1, 2, 2]
 
@@ -93,5 +97,6 @@ def test_heavy_skus_stand_out_among_more_skus_than_the_sketch_has_counters(spark
                 WHEN id % 3100 < 3050 THEN ' ' END AS sku"""
     )
     assert values(estimates.heavy_skus(lines)) == [
-        (sku, pytest.approx(count, abs=300), 300_000, sku == "sticker") for sku, count in sorted(heavy.items())
+        (sku, pytest.approx(count, abs=300), 300_000, sku == "sticker")
+        for sku, count in sorted(heavy.items())
     ]

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tests.support.plans import plan_text
-from tillhouse.models.warehouse import FAMILY_VIEW, MODELS, Warehouse
+from tillhouse.models.definitions import FAMILY_VIEW, MODELS
+from tillhouse.models.warehouse import Warehouse
 from tillhouse.quality.validation import VALIDATIONS
 
 
@@ -31,6 +32,11 @@ def test_wide_rows_are_shuffled_no_more_than_they_must_be(warehouse, name, shuff
     assert plan_text(warehouse[name]).count("Exchange") == shuffles
 
 
+def test_staging_generates_no_method_too_large_for_the_jvm_to_compile(warehouse):
+    code = plan_text(warehouse["stg_order_items"], "codegen")
+    assert 0 < int(re.search(r"maxMethodCodeSize:(\d+)", code)[1]) < 8000
+
+
 def test_best_rows_are_chosen_before_each_shuffle(warehouse):
     plan = plan_text(warehouse["dim_products_historical"])
     assert len(re.findall(r"WindowGroupLimit .* 1, Partial", plan)) == 3

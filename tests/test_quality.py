@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import frame, line, shop, values
 from tests.support.twins import twin
-from tillhouse.models.warehouse import FAMILY_VIEW, Warehouse
+from tillhouse.models.definitions import FAMILY_VIEW
+from tillhouse.models.warehouse import Warehouse
 from tillhouse.plans.refresh import MARTS, STAGING
 from tillhouse.quality import measures, product_audits, validation
 from tillhouse.quality.profiling import profile_columns

@@ -5,9 +5,17 @@ import pytest
 from tests.support.tables import line, values, write_source
 from tests.support.twins import assert_same_rows, twin
 from tillhouse.models import jobs
-from tillhouse.models.warehouse import FAMILY_VIEW, Warehouse
+from tillhouse.models.definitions import FAMILY_VIEW
+from tillhouse.models.warehouse import Warehouse
 from tillhouse.plans.key_rule import product_key_rule_rebuild
-from tillhouse.plans.refresh import MARTS, STAGING, build_models, summarize, warehouse_refresh_restart
+from tillhouse.plans.refresh import (
+    MARTS,
+    STAGING,
+    build_models,
+    summarize,
+    warehouse_full_refresh,
+    warehouse_refresh_restart,
+)
 from tillhouse.quality.validation import VALIDATIONS
 from tillhouse.reports.profitability import family_discounts
 from tillhouse.sources.tables import Table
@@ -109,4 +117,24 @@ def test_a_new_key_rule_splits_products_and_renumbers_no_line(spark, tmp_path):
     expected = [("#1-001", "NAME|cat"), ("#1-002", "NAME|dog"), ("#2-001", "SKU|tee-m"), ("#2-002", None)]
     stored = Warehouse.open(spark, target)["fct_order_items"]
     assert values(stored, "order_item_key", "product_key") == expected
-    assert_same_rows(jobs.fct_order_items(spark, source, target), stored)
+    assert_same_rows(jobs.fct_order_items(spark, target), stored)
+    families = jobs.dim_product_families(spark, target)
+    assert values(families, "product_family_key") == [("cat",), ("dog",), ("tee",)]
+
+    back = product_key_rule_rebuild(spark, target)
+
+    assert values(back) == [("order_only_name", 3, 0, 2, 0), ("order_only_sku", 1, 2, 1, 4)]
+    families = Warehouse.open(spark, target)["dim_product_families"]
+    assert values(families, "product_family_key") == [("misc",), ("tee",)]
+
+
+def test_a_refresh_leaves_no_row_of_an_earlier_build(spark, tmp_path):
+    target = str(tmp_path / "warehouse")
+    for name in ("fct_orders", "dim_product_families"):
+        getattr(jobs, name)(spark, write_source(tmp_path / "old", shopify_orders=[line("#1")]), target)
+
+    warehouse_full_refresh(spark, write_source(tmp_path / "new", shopify_orders=[line("#2", "CAP")]), target)
+
+    warehouse = Warehouse.open(spark, target)
+    assert values(warehouse["fct_orders"], "order_number") == [("#2",)]
+    assert values(warehouse["dim_product_families"], "product_family_key") == [("cap",)]

@@ -103,7 +103,8 @@ def test_late_lines_move_and_cancel_whole_orders(deliver, fail_once_after, faili
 def test_unknown_products_are_dated_by_export_and_not_by_arrival(deliver):
     job = products.stream_uncatalogued_products
     deliver(job, line("#1", "NEW", "B", exported_at=SECOND), line("#1", exported_at=SECOND))
-    unknown = deliver(job, line("#2", " new", "A", exported_at=FIRST), line("#2", None, None, exported_at=FIRST))
+    keyless = line("#2", None, None, exported_at=FIRST)
+    unknown = deliver(job, line("#2", " new", "A", exported_at=FIRST), keyless)
     (row,) = unknown.toArrow().to_pylist()
     assert (row["product_key"], row["example_name"], row["line_count"]) == ("SKU|new", "A", 2)
     assert row["first_exported_at"] == FIRST

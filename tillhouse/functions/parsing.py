@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
 from tillhouse.functions.money import MONEY
-from tillhouse.functions.text import empty_as_null
+from tillhouse.functions.text import trimmed
 
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?[\d.]+(?:[eE][+-]?\d{1,4})?"
@@ -32,7 +32,7 @@ def parse_time(text: ColumnOrName) -> Column:
     """The instant written as '2024-01-05 21:30:00 -0500', whatever the session's time zone."""
     value = _shaped(text, _TIME)
     wall_clock = F.unix_timestamp(F.substring_index(value, " ", 2).try_cast("timestamp_ntz"))
-    hhmm = F.substring(value, -5, 5).try_cast("int")
+    hhmm = F.substring(value, -5, 5).cast("int")
     # hhmm is 100 * hours + minutes, so this is 3600 * hours + 60 * minutes, sign included.
     offset = hhmm * 36 + hhmm % 100 * 24
     return F.timestamp_seconds(wall_clock - offset)
@@ -40,4 +40,4 @@ def parse_time(text: ColumnOrName) -> Column:
 
 def _shaped(text: ColumnOrName, pattern: str) -> Column:
     """The text without its padding if that matches the pattern, else null."""
-    return empty_as_null(F.regexp_extract(text, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1))
+    return F.when(F.rlike(text, F.lit(rf"\A{_PADDING}{pattern}{_PADDING}\z")), trimmed(text))

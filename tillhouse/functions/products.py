@@ -44,7 +44,8 @@ def family_key() -> Column:
     That is its SKU without the size or, failing that, its name without the size. A product that
     has only generic words for both stays alone under its own key.
     """
-    stem = F.regexp_replace(_specific_sku(GENERIC_SKUS), ending("-", SKU_SIZES), "")
+    sku = key_text(F.col("product_key"), SKU_PREFIX)
+    stem = F.regexp_replace(sku, ending("-", SKU_SIZES), "")
     unsized_name = F.regexp_replace(slug("product_name"), ending("_", NAME_SIZES), "")
     return F.coalesce(
         F.when(~stem.isin(*GENERIC_SKUS), stem),
@@ -62,12 +63,7 @@ def family_name() -> Column:
 
 @cache
 def _product_key(generic_skus: tuple[str, ...]) -> Column:
-    return F.coalesce(
-        F.concat(F.lit(SKU_PREFIX), _specific_sku(generic_skus)),
-        F.concat(F.lit(NAME_PREFIX), slug("product_name")),
+    sku = normalized("sku")
+    return F.when(~sku.isin("", *generic_skus), F.concat(F.lit(SKU_PREFIX), sku)).otherwise(
+        F.concat(F.lit(NAME_PREFIX), slug("product_name"))
     )
-
-
-def _specific_sku(generic_skus: Sequence[str]) -> Column:
-    value = normalized("sku")
-    return F.when(~value.isin("", *generic_skus), value)

@@ -22,8 +22,8 @@ REFUND_CUTOFF = date(2025, 1, 1)
 
 _CHECKOUT_CATEGORIES = ("order_source", "payment_method", "risk_level", "shipping_country")
 _HASHED_FEATURES = 4096
-# The penalty of a normal prior with variance 1/4 on each weight. It fades as examples grow.
-_PRIOR_PRECISION = 4.0
+# The strength of a normal prior on each standardised weight. It fades as examples grow.
+_PRIOR_PRECISION = 50.0
 
 
 def repeat_purchase_chances(
@@ -84,8 +84,8 @@ def _learn_and_score(examples: DataFrame, is_training: Column, outcome: str) ->
     count, positives = training.agg(F.count("*"), or_zero(F.sum("label"))).first()
     if positives in (0, count):
         return others.withColumn("score", F.lit((positives + 1) / (count + 2)))
-    learner = LogisticRegression(regParam=_PRIOR_PRECISION / count, standardization=False, tol=1e-5)
-    return learner.fit(training).transform(others).withColumn("score", vector_to_array("probability")[1])
+    model = LogisticRegression(regParam=_PRIOR_PRECISION / count, tol=1e-4).fit(training)
+    return model.transform(others).withColumn("score", vector_to_array("probability")[1])
 
 
 def _logarithm(value: ColumnOrName) -> Column:

@@ -14,9 +14,7 @@ from tillhouse.registry import job
 from tillhouse.sources.scratch import materialize
 
 
-def catalog_suggestions(
-    products: DataFrame, catalog: DataFrame, min_similarity: float = 0.75
-) -> DataFrame:
+def catalog_suggestions(products: DataFrame, catalog: DataFrame, min_similarity: float = 0.75) -> DataFrame:
     """For the family of each product known by name only, the catalog titles that nearly equal it."""
     unlisted = assign_families(products.where(F.col("source_type") == "order_only_name"))
     titles = materialize(

@@ -1,6 +1,6 @@
 """Product families: a style across all of its sizes, the grain at which apparel is reported."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import mean_in_cents, to_cents
@@ -69,17 +69,17 @@ def family_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     A family whose sizes are named differently has one row per name, so order counts do not add up
     across its rows. Lines without a known product form one row with a null key.
     """
+    return with_product(sales, products, *FAMILY).groupBy(*FAMILY).agg(*performance_figures())
+
+
+def performance_figures() -> list[Column]:
+    """Aggregates over sold lines: orders, units, gross revenue, its mean per line, and the dates."""
     revenue = F.sum("gross_item_revenue")
-    mean_revenue = mean_in_cents(revenue, F.count("gross_item_revenue"))
-    return (
-        with_product(sales, products, *FAMILY)
-        .groupBy(*FAMILY)
-        .agg(
-            F.count_distinct("order_number").alias("orders_containing_family"),
-            F.sum("quantity").alias("units_sold"),
-            to_cents(revenue).alias("gross_family_revenue"),
-            mean_revenue.alias("avg_revenue_per_order_line"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
-    )
+    return [
+        F.count_distinct("order_number").alias("orders_containing_family"),
+        F.sum("quantity").alias("units_sold"),
+        to_cents(revenue).alias("gross_family_revenue"),
+        mean_in_cents(revenue, F.count("gross_item_revenue")).alias("avg_revenue_per_order_line"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    ]

@@ -2,12 +2,13 @@
 
 A job with a `target` replaces the model's table in the warehouse there and returns the stored
 rows. It builds on the upstream tables that the warehouse holds, and derives the others from the
-raw tables in `source`. Without a target the table goes to a scratch folder.
+raw tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.catalog_history import catalog_changes
+from tillhouse.models.definitions import FAMILY_VIEW
 from tillhouse.models.families import FAMILY, assign_families, family_lines
 from tillhouse.models.orders import sold_lines
 from tillhouse.models.products import map_product_keys
@@ -16,73 +17,69 @@ from tillhouse.registry import job
 
 
 @job
-def stg_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_order_items(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Stage the order export as typed lines, and publish them only if no row was lost."""
-    return Warehouse.create(spark, source, target).rebuild("stg_order_items")
+    return Warehouse.create(spark, location, target).rebuild("stg_order_items")
 
 
 @job
-def stg_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_orders(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Stage one row per order, gathering the order fields that are scattered over its lines."""
-    return Warehouse.create(spark, source, target).rebuild("stg_orders")
+    return Warehouse.create(spark, location, target).rebuild("stg_orders")
 
 
 @job
-def stg_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_products(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Stage the catalog rows that describe a variant with a SKU."""
-    return Warehouse.create(spark, source, target).rebuild("stg_products")
+    return Warehouse.create(spark, location, target).rebuild("stg_products")
 
 
 @job
-def stg_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_customers(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Stage all customer accounts, also those without an email."""
-    return Warehouse.create(spark, source, target).rebuild("stg_customers")
+    return Warehouse.create(spark, location, target).rebuild("stg_customers")
 
 
 @job
-def dim_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_products(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build the current catalog dimension: one best row per SKU, with repaired titles."""
-    return Warehouse.create(spark, source, target).rebuild("dim_products")
+    return Warehouse.create(spark, location, target).rebuild("dim_products")
 
 
 @job
-def dim_products_historical(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
+def dim_products_historical(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build the dimension of all products: listed, deleted, and sold without a usable SKU."""
-    return Warehouse.create(spark, source, target).rebuild("dim_products_historical")
+    return Warehouse.create(spark, location, target).rebuild("dim_products_historical")
 
 
 @job
-def dim_product_families(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_product_families(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build the family dimension, with exactly one name and product type per family."""
-    return Warehouse.create(spark, source, target).rebuild("dim_product_families")
+    return Warehouse.create(spark, location, target).rebuild("dim_product_families")
 
 
 @job
-def dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_customers(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build the customer dimension: accounts by email, with their order history."""
-    return Warehouse.create(spark, source, target).rebuild("dim_customers")
+    return Warehouse.create(spark, location, target).rebuild("dim_customers")
 
 
 @job
-def fct_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fct_order_items(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build the line fact, with a line key, the product key, and gross and net revenue."""
-    return Warehouse.create(spark, source, target).rebuild("fct_order_items")
+    return Warehouse.create(spark, location, target).rebuild("fct_order_items")
 
 
 @job
-def fct_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fct_orders(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build the order fact, the base for order value, refund and customer reports."""
-    return Warehouse.create(spark, source, target).rebuild("fct_orders")
+    return Warehouse.create(spark, location, target).rebuild("fct_orders")
 
 
 @job
-def catalog_version_history(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
+def catalog_version_history(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build dated versions of each SKU's price, cost and status from successive catalog exports."""
-    return Warehouse.create(spark, source, target).rebuild("catalog_version_history")
+    return Warehouse.create(spark, location, target).rebuild("catalog_version_history")
 
 
 @job
@@ -117,4 +114,4 @@ def family_order_lines(spark: SparkSession, location: str) -> DataFrame:
 @job
 def product_performance_by_family(spark: SparkSession, location: str) -> DataFrame:
     """Report orders, units and gross revenue per family, and publish that as a view on the marts."""
-    return Warehouse.open(spark, location).publish_family_view()
+    return Warehouse.open(spark, location).publish_view(FAMILY_VIEW)

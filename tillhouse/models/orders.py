@@ -105,9 +105,7 @@ def price_lines(lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SKUS) ->
     return keyed.withColumn("net_item_revenue_before_refunds", net)
 
 
-def line_fact(
-    lines: DataFrame, *kept: str, generic_skus: Sequence[str] = GENERIC_SKUS
-) -> DataFrame:
+def line_fact(lines: DataFrame, *kept: str, generic_skus: Sequence[str] = GENERIC_SKUS) -> DataFrame:
     """The line fact: every staged line numbered within its order, keyed and priced.
 
     The export has no line id, so lines are numbered by their content. `order_item_key` keeps three
@@ -148,7 +146,12 @@ def customer_orders(orders: DataFrame) -> DataFrame:
 
 
 def sold_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines of standing orders, with the order's time, date and buyer in place of their own."""
+    """The lines of standing orders, with the order's time, date and buyer in place of their own.
+
+    Both sides are facts, and compress so well that Spark can mistake either for a small table. The
+    hint rules out a broadcast.
+    """
     of_the_order = ("created_at_ts", "customer_email")
     heads = standing_orders(orders).select("order_number", "order_date", *of_the_order)
-    return lookup(lines.drop(*of_the_order, *_ORDER_MONEY), heads, "order_number", how="inner")
+    own = lines.drop(*of_the_order, *_ORDER_MONEY)
+    return lookup(own, heads.hint("merge"), "order_number", how="inner")

@@ -1,81 +1,30 @@
-"""The warehouse: which model is built from which, and where each is stored.
+"""The warehouse: raw tables and models by name, wherever they are.
 
 `warehouse[name]` reads a model's stored table if there is one and otherwise derives the model from
 its inputs. So every check and report runs alike on a built warehouse and straight on raw tables.
 """
 
-import hashlib
-import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.products import normalized_words
 from tillhouse.functions.vocabulary import GENERIC_SKUS
-from tillhouse.models.catalog import current_catalog
-from tillhouse.models.catalog_history import catalog_versions
-from tillhouse.models.customers import customer_dimension
-from tillhouse.models.families import family_dimension, family_performance
-from tillhouse.models.orders import line_fact, order_fact, price_lines, roll_up_orders, sold_lines
-from tillhouse.models.products import historical_products
-from tillhouse.models.staging import type_accounts, type_order_lines, type_variants
-from tillhouse.sources import files, raw
+from tillhouse.models.definitions import FAMILY_VIEW, FAMILY_VIEW_MARTS, MODELS
+from tillhouse.sources import files
 from tillhouse.sources.csv_exports import accepted
+from tillhouse.sources.raw import SCHEMAS, read_raw
 from tillhouse.sources.records import add_record, newest_record
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
 
 
-@dataclass(frozen=True)
-class Model:
-    """How a model is built.
+class Warehouse:
+    """The raw Parquet tables in `source` and the tables stored under `root`.
 
-    `keeps_rows`: it must have as many rows as its first input, or it is not published.
-    `uses_key_rule`: `build` takes the list of generic SKUs.
-    `served_by`: a stored table that has all its rows and is read in its place.
+    Without a root nothing is stored. Without a source the raw tables are those loaded from CSV.
     """
 
-    layer: str
-    build: Callable[..., DataFrame]
-    inputs: Sequence[str]
-    keeps_rows: bool = False
-    uses_key_rule: bool = False
-    served_by: str | None = None
-
-
-FAMILY_VIEW = "product_performance_by_family"
-
-MODELS = {
-    "stg_order_items": Model("staging", type_order_lines, ["shopify_orders"], keeps_rows=True),
-    "stg_orders": Model("staging", roll_up_orders, ["stg_order_items"]),
-    "stg_products": Model("staging", type_variants, ["shopify_products"]),
-    "stg_customers": Model("staging", type_accounts, ["shopify_customers"]),
-    "dim_products": Model("marts", current_catalog, ["stg_products"]),
-    "dim_products_historical": Model(
-        "marts", historical_products, ["dim_products", "stg_order_items"], uses_key_rule=True
-    ),
-    "dim_product_families": Model("marts", family_dimension, ["dim_products_historical"]),
-    "dim_customers": Model("marts", customer_dimension, ["stg_customers", "stg_orders"]),
-    "fct_order_items": Model("marts", line_fact, ["stg_order_items"], uses_key_rule=True),
-    "fct_orders": Model("marts", order_fact, ["stg_orders"]),
-    "catalog_version_history": Model(
-        "marts", catalog_versions, ["shopify_products", "catalog_snapshots"]
-    ),
-    # Views, never stored. Reports need no line numbers, so on raw tables they skip that sort.
-    "priced_lines": Model(
-        "analysis", price_lines, ["stg_order_items"], uses_key_rule=True, served_by="fct_order_items"
-    ),
-    "sold_lines": Model("analysis", sold_lines, ["priced_lines", "fct_orders"]),
-    FAMILY_VIEW: Model("analysis", family_performance, ["sold_lines", "dim_products_historical"]),
-}
-
-_FAMILY_VIEW_MARTS = ("fct_order_items", "fct_orders", "dim_products_historical")
-
-
-class Warehouse:
-    """Raw Parquet tables in `source`, and the tables stored under `root`. Either may be absent."""
-
     def __init__(
         self,
         spark: SparkSession,
@@ -94,62 +43,44 @@ class Warehouse:
         """Open a built warehouse, or treat a folder of raw tables as one with nothing stored."""
         settings = newest_record(spark, f"{location}/_settings")
         if settings is None:
-            return cls(spark, location)
-        return cls(spark, settings["source"], location, settings["generic_skus"])
+            return cls(spark, str(location))
+        return cls(spark, settings["source"], str(location), settings["generic_skus"])
 
     @classmethod
-    def create(
-        cls,
-        spark: SparkSession,
-        source: str | None,
-        target: str | None = None,
-        generic_skus: Sequence[str] | None = None,
-    ) -> "Warehouse":
-        """Set up a warehouse at `target`, or in a scratch folder.
+    def create(cls, spark: SparkSession, location: str | None, target: str | None = None) -> "Warehouse":
+        """A warehouse to write to, which keeps whatever tables and key rule it has already.
 
-        Tables that are stored there stay, and so does their key rule unless another is given.
+        It lies at `target`, or else at `location` if that is a built warehouse, or else in a scratch
+        folder. Its raw tables are those of `location`.
         """
-        root = str(target or scratch_folder(spark, "warehouse"))
-        if generic_skus is None:
-            generic_skus = cls.open(spark, root).generic_skus
-        warehouse = cls(spark, source and str(source), root)
-        warehouse.record_settings(generic_skus)
+        origin = cls.open(spark, location) if location else cls(spark, None)
+        root = target or origin.root or scratch_folder(spark, "warehouse")
+        warehouse = cls(spark, origin.source and files.qualified(spark, origin.source), str(root))
+        warehouse.record_settings(cls.open(spark, root).generic_skus)
         return warehouse
 
     @classmethod
-    def of(
-        cls, tables: Mapping[str, DataFrame], generic_skus: Sequence[str] = GENERIC_SKUS
-    ) -> "Warehouse":
+    def of(cls, tables: Mapping[str, DataFrame], generic_skus: Sequence[str] = GENERIC_SKUS) -> "Warehouse":
         """A warehouse without storage, whose models derive from the given raw tables or models."""
         warehouse = cls(next(iter(tables.values())).sparkSession, None, None, generic_skus)
         warehouse._unstored.update(tables)
         return warehouse
 
-    def record_settings(self, generic_skus: Sequence[str]) -> None:
-        """Record the source and key rule, so later jobs key products as the stored tables do."""
-        self.generic_skus = normalized_words(generic_skus)
-        folder = f"{self.root}/_settings"
-        recorded = newest_record(self.spark, folder) or {"number": 0}
-        settings = {**recorded, "source": self.source, "generic_skus": list(self.generic_skus)}
-        if settings != recorded:
-            add_record(self.spark, folder, {**settings, "number": recorded["number"] + 1})
-
     def __getitem__(self, name: str) -> DataFrame:
         """The rows of a raw table or a model, as they are now."""
         if self.root is None:
             if name not in self._unstored:
-                self._unstored[name] = self.derive(name)
+                self._unstored[name] = self._derive(name)
             return self._unstored[name]
-        if name in raw.SCHEMAS:
-            return accepted(self.table(name).read()) if self.holds(name) else self.derive(name)
-        stored = MODELS[name].served_by or name
-        return self.table(stored).read() if self.holds(stored) else self.derive(name)
+        if name in MODELS and self.holds(stored := MODELS[name].served_by or name):
+            return self.table(stored).read()
+        return self._derive(name)
 
-    def table(self, name: str) -> Table:
-        """Where a model or a landed export is stored."""
+    def table(self, name: str, layer: str | None = None) -> Table:
+        """Where a table is stored. Models and loaded exports have a layer of their own."""
         if self.root is None:
-            raise ValueError(f"{self.source} is a folder of raw tables, not a warehouse")
-        layer = "raw" if name in raw.SCHEMAS else MODELS[name].layer
+            raise ValueError(f"{name} is not stored: this warehouse has no root folder")
+        layer = layer or ("raw" if name in SCHEMAS else MODELS[name].layer)
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 
     def holds(self, name: str, *columns: str) -> bool:
@@ -157,57 +88,49 @@ class Warehouse:
         version = self.table(name).version() if self.root else None
         return version is not None and set(columns) <= set(version.struct.names)
 
-    def derive(self, name: str) -> DataFrame:
-        """A model computed from its inputs, or a raw table read from the source folder."""
-        if name in raw.SCHEMAS:
-            if self.source is None:
-                raise FileNotFoundError(f"this warehouse has no raw table {name}")
-            return raw.read_raw(self.spark, self.source, name)
+    def store(self, name: str, stamp: str | None = None) -> None:
+        """Replace a model's table with what its inputs give now."""
         model = MODELS[name]
-        options = {"generic_skus": self.generic_skus} if model.uses_key_rule else {}
-        return model.build(*(self[upstream] for upstream in model.inputs), **options)
-
-    def rebuild(self, name: str, stamp: str | None = None) -> DataFrame:
-        """Replace a model's table with what its inputs give now, and return the stored rows."""
-        model, table = MODELS[name], self.table(name)
         expected_rows = self[model.inputs[0]].count() if model.keeps_rows else None
-        table.replace(self.derive(name), stamp, expected_rows=expected_rows)
-        self.follow_change(name)
-        return table.read()
+        self.table(name).replace(self._derive(name), stamp, expected_rows=expected_rows)
+
+    def rebuild(self, name: str) -> DataFrame:
+        """Store one model, let the family view follow, and return the stored rows."""
+        self.store(name)
+        self.follow_changes(name)
+        return self.table(name).read()
 
     def keep_check(self, name: str, result: DataFrame) -> DataFrame:
         """Store the result of a check in the validation layer, and return the stored rows."""
-        table = Table(self.spark, f"{self.root}/validation/{name}")
+        table = self.table(name, "validation")
         table.replace(result)
         return table.read()
 
-    def publish_family_view(self) -> DataFrame:
-        """Register the family report as a view of this session, for use from SQL."""
-        report = self[FAMILY_VIEW]
-        report.createOrReplaceTempView(FAMILY_VIEW)
-        return report
-
-    def follow_change(self, name: str) -> None:
-        """Point the family view at a table that was just written, if it is one of the view's."""
-        if name in _FAMILY_VIEW_MARTS and all(map(self.holds, _FAMILY_VIEW_MARTS)):
-            self.publish_family_view()
-
-    def stamps(self, names: Sequence[str]) -> dict[str, str]:
-        """For each model, a digest of the raw files and the key rule that it would be built from."""
-        known: dict[str, str] = {}
-
-        def stamp(name: str) -> str:
-            if name not in known:
-                origin = json.dumps([name, self._origin(name, stamp)])
-                known[name] = hashlib.sha256(origin.encode()).hexdigest()
-            return known[name]
-
-        return {name: stamp(name) for name in names}
-
-    def _origin(self, name: str, stamp: Callable[[str], str]) -> list[str]:
-        if name in MODELS:
-            model = MODELS[name]
-            return [*map(stamp, model.inputs), *(self.generic_skus if model.uses_key_rule else ())]
-        if self.holds(name):
-            return [self.table(name).version().base]
-        return [files.fingerprint(self.spark, raw.raw_path(self.source, name))]
+    def publish_view(self, name: str) -> DataFrame:
+        """Register a table or model under its name in this session, for use from SQL."""
+        rows = self[name]
+        rows.createOrReplaceTempView(name)
+        return rows
+
+    def follow_changes(self, *names: str) -> None:
+        """Point the family view at the stored marts, if one of them is among the named tables."""
+        if set(names) & set(FAMILY_VIEW_MARTS) and all(map(self.holds, FAMILY_VIEW_MARTS)):
+            self.publish_view(FAMILY_VIEW)
+
+    def record_settings(self, generic_skus: Sequence[str]) -> None:
+        """Record the source and key rule, so later jobs key products as the stored tables do."""
+        self.generic_skus = normalized_words(generic_skus)
+        folder = f"{self.root}/_settings"
+        recorded = newest_record(self.spark, folder) or {"number": 0}
+        settings = {**recorded, "source": self.source, "generic_skus": list(self.generic_skus)}
+        if settings != recorded:
+            add_record(self.spark, folder, {**settings, "number": recorded["number"] + 1})
+
+    def _derive(self, name: str) -> DataFrame:
+        if name in SCHEMAS and self.source:
+            return read_raw(self.spark, self.source, name)
+        if name in SCHEMAS:
+            return accepted(self.table(name).read())
+        model = MODELS[name]
+        options = {"generic_skus": self.generic_skus} if model.uses_key_rule else {}
+        return model.build(*(self[upstream] for upstream in model.inputs), **options)

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import ColumnOrName
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.skew import tiled_join
 from tillhouse.sources.scratch import materialize
 
@@ -25,42 +27,46 @@ def similar_texts(
     """
     agreement = min(threshold**hashes_per_band, 1 - miss_rate)
     bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
-    sides = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
-    signed = materialize(_signatures(sides.distinct(), bands, hashes_per_band))
+    sides = left.select(F.lit("left").alias("side"), "text").union(
+        right.select(F.lit("right"), "text")
+    )
+    signed = materialize(_signatures(sides, bands, hashes_per_band))
+
+    def texts_of(side: str, *columns: ColumnOrName) -> DataFrame:
+        return signed.where(signed.side == side).select("text", *columns)
 
-    def buckets(side: str, rows: Column) -> DataFrame:
-        banded = signed.where(rows).select("text", "size", F.explode("buckets"))
+    def buckets(side: str) -> DataFrame:
+        banded = texts_of(side, F.size("trigrams"), F.explode("buckets"))
         return banded.toDF(f"{side}_text", f"{side}_size", "bucket")
 
     sizes = "left_size", "right_size"
-    candidates = (
-        tiled_join(buckets("left", signed.is_left), buckets("right", ~signed.is_left), ["bucket"])
+    pairs = (
+        tiled_join(buckets("left"), buckets("right"), ["bucket"])
         .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-        .drop("bucket")
+        .select("left_text", "right_text")
         .distinct()
     )
-    shared = F.size(F.array_intersect(_trigrams("left_text"), _trigrams("right_text")))
-    similarity = F.col("shared") / (F.col("left_size") + F.col("right_size") - F.col("shared"))
-    return (
-        candidates.withColumn("shared", shared)
-        .select("left_text", "right_text", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-
-
-def _trigrams(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+    for side in ("left", "right"):
+        pairs = lookup(pairs, texts_of(side, "trigrams").toDF(f"{side}_text", side), f"{side}_text")
+    similarity = F.size(F.array_intersect("left", "right")) / F.size(F.array_union("left", "right"))
+    measured = pairs.select("left_text", "right_text", similarity.alias("similarity"))
+    return measured.where(measured.similarity >= threshold)
 
 
 def _signatures(texts: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """Each text that has a trigram, with their number and one bucket per band."""
+    """The distinct rows whose `text` has `trigrams`, with those and with `buckets`, one per band."""
+    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))."), 1))
 
     def bucket(band: int) -> Column:
         seeds = range(band * hashes_per_band, (band + 1) * hashes_per_band)
-        return F.expr(f"xxhash64({', '.join(f'min(hash({seed}, trigram))' for seed in seeds)})")
+        return F.expr(f"xxhash64({', '.join(f'min(xxhash64({seed}, code))' for seed in seeds)})")
 
+    # Texts are few bytes but much hashing, so adaptive execution would leave them to too few tasks.
     return (
-        texts.withColumn("trigram", F.explode(_trigrams("text")))
-        .groupBy("text", "is_left")
-        .agg(F.count("*").alias("size"), F.array(*map(bucket, range(bands))).alias("buckets"))
+        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
+        .distinct()
+        .withColumn("trigram", F.explode(trigrams))
+        .withColumn("code", F.xxhash64("trigram"))
+        .groupBy(*texts.columns)
+        .agg(trigrams.alias("trigrams"), F.array(*map(bucket, range(bands))).alias("buckets"))
     )

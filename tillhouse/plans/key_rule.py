@@ -34,7 +34,9 @@ def change_key_rule(warehouse: Warehouse, generic_skus: Sequence[str]) -> DataFr
         expected_rows=old_lines.count(),
     )
     warehouse.record_settings(generic_skus)
-    warehouse.follow_change(_LINES)
+    warehouse.follow_changes(_PRODUCTS, _LINES)
+    if warehouse.holds("dim_product_families"):
+        warehouse.store("dim_product_families")
 
     products, lines = warehouse[_PRODUCTS], warehouse[_LINES]
     figures = side_by_side(grain(products, "product_key"), coverage(lines, products, "product_key"))
@@ -63,11 +65,16 @@ def _reach(products: DataFrame, lines: DataFrame, moment: str) -> DataFrame:
 @job
 def product_key_rule_rebuild(
     spark: SparkSession,
-    source: str,
+    location: str,
     target: str | None = None,
     generic_skus: Sequence[str] = GENERIC_SKUS,
 ) -> DataFrame:
-    """Build products and lines with no SKU taken as generic, then show how far `generic_skus` reach."""
-    warehouse = Warehouse.create(spark, source, target, generic_skus=())
-    build_models(warehouse, ("dim_products", _PRODUCTS, _LINES))
+    """Rebuild products and lines with `generic_skus` as the key rule, and show how far that reaches.
+
+    Where they are not stored yet, they are first built under the plain rule that no SKU is generic.
+    """
+    warehouse = Warehouse.create(spark, location, target)
+    if not all(map(warehouse.holds, (_PRODUCTS, _LINES))):
+        warehouse.record_settings(generic_skus=())
+        build_models(warehouse, ("dim_products", _PRODUCTS, _LINES))
     return change_key_rule(warehouse, generic_skus)

@@ -43,7 +43,7 @@ def merge_orders(warehouse: Warehouse, exports: DataFrame) -> None:
     table = warehouse.table("fct_orders")
     lines = _fresh_lines(exports, table)
     table.upsert(order_fact(roll_up_orders(lines, "exported_at"), "exported_at"), ["order_number"])
-    warehouse.follow_change("fct_orders")
+    warehouse.follow_changes("fct_orders")
 
 
 def merge_order_lines(warehouse: Warehouse, exports: DataFrame) -> None:
@@ -51,7 +51,7 @@ def merge_order_lines(warehouse: Warehouse, exports: DataFrame) -> None:
     table = warehouse.table("fct_order_items")
     lines = _fresh_lines(exports, table)
     table.upsert(line_fact(lines, "exported_at", generic_skus=warehouse.generic_skus), ["order_number"])
-    warehouse.follow_change("fct_order_items")
+    warehouse.follow_changes("fct_order_items")
 
 
 def start_mergeable_customers(warehouse: Warehouse, history: DataFrame) -> None:
@@ -91,7 +91,7 @@ def merge_products(warehouse: Warehouse, exports: DataFrame) -> None:
     earlier = stored.where("seen_in_orders").select("product_key", "last_sold_at", *LINE_ATTRIBUTES)
     products = resolve_products(stored.where("in_catalog_export"), sightings.unionByName(earlier))
     table.upsert(products, ["product_key"])
-    warehouse.follow_change("dim_products_historical")
+    warehouse.follow_changes("dim_products_historical")
 
 
 def _fresh_lines(exports: DataFrame, table: Table) -> DataFrame:
@@ -105,9 +105,9 @@ def _applied_exports(table: Table, key: str) -> DataFrame | None:
 
 
 @job
-def fct_orders_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fct_orders_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Merge later order exports into the order fact, which is built first if it is not stored."""
-    warehouse = Warehouse.create(spark, source, target)
+    warehouse = Warehouse.create(spark, location, target)
     if not warehouse.holds("fct_orders"):
         warehouse.rebuild("fct_orders")
     merge_orders(warehouse, warehouse["order_reexports"])
@@ -115,9 +115,9 @@ def fct_orders_upsert(spark: SparkSession, source: str, target: str | None = Non
 
 
 @job
-def fct_order_items_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fct_order_items_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Merge later order exports into the line fact, which is built first if it is not stored."""
-    warehouse = Warehouse.create(spark, source, target)
+    warehouse = Warehouse.create(spark, location, target)
     if not warehouse.holds("fct_order_items"):
         warehouse.rebuild("fct_order_items")
     merge_order_lines(warehouse, warehouse["order_reexports"])
@@ -125,9 +125,9 @@ def fct_order_items_upsert(spark: SparkSession, source: str, target: str | None
 
 
 @job
-def dim_customers_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_customers_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Merge later customer exports into the customer dimension, following changes of email."""
-    warehouse = Warehouse.create(spark, source, target)
+    warehouse = Warehouse.create(spark, location, target)
     history = materialize(order_history(warehouse["stg_orders"]))
     if not warehouse.holds("dim_customers", "customer_id"):
         start_mergeable_customers(warehouse, history)
@@ -136,11 +136,9 @@ def dim_customers_upsert(spark: SparkSession, source: str, target: str | None =
 
 
 @job
-def dim_products_historical_merge(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
+def dim_products_historical_merge(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Extend the historical product dimension with later order lines, and show its key columns."""
-    warehouse = Warehouse.create(spark, source, target)
+    warehouse = Warehouse.create(spark, location, target)
     if not warehouse.holds("dim_products_historical", "last_sold_at"):
         start_mergeable_products(warehouse)
     merge_products(warehouse, warehouse["order_reexports"])

@@ -1,24 +1,32 @@
 """The full refresh: staging, marts and the family view from the raw tables, then their validation."""
 
+import hashlib
+import json
 import logging
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.warehouse import FAMILY_VIEW, MODELS, Warehouse
+from tillhouse import __version__
+from tillhouse.models.definitions import FAMILY_VIEW, MODELS
+from tillhouse.models.warehouse import Warehouse
 from tillhouse.quality.measures import count_rows, grain
 from tillhouse.quality.validation import MART_KEYS, VALIDATIONS, compare_with_expectations
 from tillhouse.registry import job
+from tillhouse.sources import files
+from tillhouse.sources.raw import raw_path
 
 log = logging.getLogger(__name__)
 
 # Each model comes after the ones that it is built from.
 STAGING = ("stg_order_items", "stg_orders", "stg_products", "stg_customers")
 MARTS = ("dim_products", "dim_products_historical", "dim_customers", "fct_order_items", "fct_orders")
+# Stored only on request, but then kept up to date, since reports read them where they exist.
+OPTIONAL_MARTS = ("dim_product_families", "catalog_version_history")
 
 _SUMMARY_KEYS = {
     "stg_order_items": "order_number",
@@ -32,8 +40,7 @@ _SUMMARY_KEYS = {
 
 def refresh(warehouse: Warehouse, resume: bool = False) -> dict[str, str]:
     """Build and validate the warehouse, and tell for each model whether it was 'built' or 'kept'."""
-    actions = build_models(warehouse, STAGING + MARTS, resume)
-    warehouse.publish_family_view()
+    actions = build_models(warehouse, (*STAGING, *MARTS, *filter(warehouse.holds, OPTIONAL_MARTS)), resume)
     validate(warehouse)
     return {**actions, FAMILY_VIEW: "built"}
 
@@ -43,7 +50,7 @@ def build_models(warehouse: Warehouse, names: Sequence[str], resume: bool = Fals
 
     With `resume`, a complete table that was built from the same raw files and key rule is kept.
     """
-    stamps = warehouse.stamps(names)
+    stamps = _stamps(warehouse, names)
 
     @inheritable_thread_target(warehouse.spark)
     def build(name: str, upstream: list[Future]) -> str:
@@ -51,7 +58,7 @@ def build_models(warehouse: Warehouse, names: Sequence[str], resume: bool = Fals
             table.result()
         if resume and warehouse.table(name).stamp() == stamps[name]:
             return "kept"
-        warehouse.rebuild(name, stamps[name])
+        warehouse.store(name, stamps[name])
         log.info("built %s", name)
         return "built"
 
@@ -60,7 +67,25 @@ def build_models(warehouse: Warehouse, names: Sequence[str], resume: bool = Fals
         for name in names:
             upstream = [builds[table] for table in MODELS[name].inputs if table in builds]
             builds[name] = pool.submit(build, name, upstream)
-    return {name: outcome.result() for name, outcome in builds.items()}
+    actions = {name: outcome.result() for name, outcome in builds.items()}
+    warehouse.follow_changes(*names)
+    return actions
+
+
+def _stamps(warehouse: Warehouse, names: Sequence[str]) -> dict[str, str]:
+    """For each model, a digest of the raw files, key rule and release that it would be built with."""
+
+    @cache
+    def stamp(name: str) -> str:
+        if model := MODELS.get(name):
+            origin = [*map(stamp, model.inputs), model.uses_key_rule and warehouse.generic_skus]
+        elif warehouse.source:
+            origin = files.fingerprint(warehouse.spark, raw_path(warehouse.source, name))
+        else:
+            origin = warehouse.table(name).published().base
+        return hashlib.sha256(json.dumps([__version__, name, origin]).encode()).hexdigest()
+
+    return {name: stamp(name) for name in names}
 
 
 def validate(warehouse: Warehouse) -> DataFrame:
@@ -97,20 +122,18 @@ def summarize(warehouse: Warehouse) -> DataFrame:
 
 @job
 def warehouse_full_refresh(
-    spark: SparkSession, source: str, target: str | None = None, resume: bool = False
+    spark: SparkSession, location: str, target: str | None = None, resume: bool = False
 ) -> DataFrame:
     """Rebuild and validate the whole warehouse from the three raw tables, and summarize it."""
-    warehouse = Warehouse.create(spark, source, target)
+    warehouse = Warehouse.create(spark, location, target)
     refresh(warehouse, resume)
     return summarize(warehouse)
 
 
 @job
-def warehouse_refresh_restart(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
+def warehouse_refresh_restart(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Rehearse recovery: stop a refresh after staging, resume it, and show what had to be built."""
-    stopped = Warehouse.create(spark, source, target)
+    stopped = Warehouse.create(spark, location, target)
     build_models(stopped, STAGING)
 
     warehouse = Warehouse.open(spark, stopped.root)
@@ -121,10 +144,3 @@ def warehouse_refresh_restart(
         for name, action in refresh(warehouse, resume=True).items()
     )
     return reduce(DataFrame.union, outcomes)
-
-
-@job
-def warehouse_expectations(spark: SparkSession, location: str) -> DataFrame:
-    """Run all validations and say for each expectation whether the warehouse meets it."""
-    warehouse = Warehouse.open(spark, location)
-    return compare_with_expectations({name: run(warehouse) for name, run in VALIDATIONS.items()})

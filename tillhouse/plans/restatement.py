@@ -1,4 +1,8 @@
-"""Restating the stored monthly family report after late orders, edits and cancellations."""
+"""Restating the stored monthly family report after late orders, edits and cancellations.
+
+One changed line can rename an unlisted product and so move all its past sales to another family.
+That is why every month is computed again, although only the months that differ are written.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,12 +67,10 @@ def _monthly_report(warehouse: Warehouse) -> DataFrame:
 
 
 @job
-def monthly_family_restatement(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
+def monthly_family_restatement(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Bring the stored monthly family report up to the later order exports, and list what changed."""
-    warehouse = Warehouse.create(spark, source, target)
-    table = Table(spark, f"{warehouse.root}/analysis/product_revenue_monthly_by_family")
+    warehouse = Warehouse.create(spark, location, target)
+    table = warehouse.table("product_revenue_monthly_by_family", "analysis")
     if table.version() is None:
         store_by_month(table, _monthly_report(warehouse))
     orders = current_order_rows(warehouse["shopify_orders"], warehouse["order_reexports"])

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.products import ending
 from tillhouse.functions.text import empty_as_null, is_filled, normalized, slug
 from tillhouse.functions.vocabulary import GENERIC_SKUS, RESIDUAL_SIZES, SMALL_GOODS_PHRASES
+from tillhouse.models.definitions import FAMILY_VIEW
 from tillhouse.models.families import FAMILY
-from tillhouse.models.warehouse import FAMILY_VIEW, Warehouse
+from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import lacking_key
 from tillhouse.registry import job
 
@@ -44,9 +45,7 @@ def best_sellers(report: DataFrame, count: int = 50) -> DataFrame:
     return report.orderBy(F.desc("units_sold"), *FAMILY).limit(count)
 
 
-def skus_with_several_names(
-    lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SKUS
-) -> DataFrame:
+def skus_with_several_names(lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SKUS) -> DataFrame:
     """The SKUs that were sold under two or more name slugs, with the slug on most lines."""
     names = (
         lines.where(is_filled("sku"))

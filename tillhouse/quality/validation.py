@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import CENTS, times, to_cents
 from tillhouse.functions.text import is_filled
-from tillhouse.models.warehouse import FAMILY_VIEW, Warehouse
+from tillhouse.models.definitions import FAMILY_VIEW
+from tillhouse.models.warehouse import Warehouse
 from tillhouse.quality.measures import count_rows, coverage, grain, key_frequencies, side_by_side
 from tillhouse.registry import job
 
@@ -220,3 +221,10 @@ def validate_family_performance(spark: SparkSession, location: str) -> DataFrame
 def duplicate_key_report(spark: SparkSession, location: str) -> DataFrame:
     """List every key value that breaks the declared grain of a mart."""
     return duplicate_keys(Warehouse.open(spark, location))
+
+
+@job
+def warehouse_expectations(spark: SparkSession, location: str) -> DataFrame:
+    """Run all validations and say for each expectation whether the warehouse meets it."""
+    warehouse = Warehouse.open(spark, location)
+    return compare_with_expectations({name: run(warehouse) for name, run in VALIDATIONS.items()})

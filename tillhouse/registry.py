@@ -1,7 +1,7 @@
 """The list of jobs that the command line offers.
 
 A job is a function of a session and a location that returns a DataFrame. The location is a folder
-of raw Parquet tables or, for jobs that only read, a built warehouse.
+of raw tables or a built warehouse. Jobs that store tables also take a `target` for them.
 """
 
 import importlib

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import or_zero, ratio, to_cents, total_in_cents
-from tillhouse.models.families import with_family, with_product
+from tillhouse.models.families import performance_figures, with_family, with_product
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import count_below, sequence_all
@@ -42,6 +42,14 @@ def product_ranking(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def whole_family_performance(sales: DataFrame, products: DataFrame, families: DataFrame) -> DataFrame:
+    """The family report's figures with exactly one row per family key, under the family's one name."""
+    totals = with_family(sales, products).groupBy("product_family_key").agg(*performance_figures())
+    described = ("product_family_key", "family_name", "product_type")
+    named = lookup(totals, families.select(*described), "product_family_key")
+    return named.select(*described, *totals.columns[1:])
+
+
 def monthly_family_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and gross revenue per month and family, with the calendar month before."""
     months = Window.partitionBy("product_family_key").orderBy("order_month")
@@ -148,6 +156,14 @@ def product_revenue_and_units(spark: SparkSession, location: str) -> DataFrame:
     return product_ranking(warehouse["sold_lines"], warehouse["dim_products_historical"])
 
 
+@job
+def family_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Report each family in one row, also where its sizes are named differently."""
+    warehouse = Warehouse.open(spark, location)
+    products, families = warehouse["dim_products_historical"], warehouse["dim_product_families"]
+    return whole_family_performance(warehouse["sold_lines"], products, families)
+
+
 @job
 def product_revenue_monthly_by_family(spark: SparkSession, location: str) -> DataFrame:
     """Report each family's orders, units and gross revenue by month, beside the month before."""

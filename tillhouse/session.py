@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Exports shrink tenfold as Parquet. Without this, tables look small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # A refresh generates more classes than the default cache holds, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression doubles the time it takes to build a plan.
@@ -17,9 +19,7 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -31,6 +31,8 @@ _CSV_OPTIONS = {
     "nullValue": uuid.uuid4().hex,
 }
 
+_UNQUOTED_AND_CR = r"\A([^,\r\n]*)\r\z"
+
 
 def read_csv_export(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
     """All records of the CSV files in a folder, with fields taken by position.
@@ -44,7 +46,7 @@ def read_csv_export(spark: SparkSession, folder: str, fields: Sequence[str]) ->
     last = F.col(fields[-1])
     return records.withColumns(
         {
-            fields[-1]: F.when(last != "\r", F.regexp_replace(last, r"\r\z", "")),
+            fields[-1]: F.when(last != "\r", F.regexp_replace(last, _UNQUOTED_AND_CR, "$1")),
             "malformed_record": F.btrim("malformed_record", F.lit("\r\n")),
             "source_file": F.col("_metadata.file_path"),
             "is_rejected": F.isnotnull("malformed_record"),

@@ -2,27 +2,41 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same to any process."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob pattern, or None without any."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
@@ -35,7 +49,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -46,7 +60,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
-    system, location = _locate(spark, draft)
+    system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -57,8 +71,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def move(spark: SparkSession, path: str, destination: str) -> None:
     """Give a file or folder a name that is not taken yet."""
-    system, location = _locate(spark, path)
-    _, target = _locate(spark, destination)
+    system, location = locate(spark, path)
+    _, target = locate(spark, destination)
     if system.exists(target):
         raise FileExistsError(destination)
     if not system.rename(location, target):
@@ -67,19 +81,11 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents, unless it exists."""
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-
-
-def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder with a random name, which is removed when the application ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's FileSystem and Path objects for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,8 +9,8 @@ from tillhouse.sources import files
 
 def newest_record(spark: SparkSession, folder: str) -> dict | None:
     """The record with the highest number, or None if there is none."""
-    names = [name for name in files.list_names(spark, folder) if name.endswith(".json")]
-    return json.loads(files.read_text(spark, f"{folder}/{names[-1]}")) if names else None
+    path = files.last_match(spark, f"{folder}/*.json")
+    return json.loads(files.read_text(spark, path)) if path else None
 
 
 def add_record(spark: SparkSession, folder: str, record: dict) -> None:

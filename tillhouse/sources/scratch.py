@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,19 +11,37 @@ from tillhouse.sources import files
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that all executors can reach and that lasts as long as the application."""
-    return files.make_session_folder(spark, _shared_root(spark), f"tillhouse-{purpose}")
+    """A new, empty folder that all executors can reach. It is removed when the application ends."""
+    folder = f"{_shared_root(spark)}/tillhouse-{purpose}-{uuid.uuid4().hex}"
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute rows once into a scratch table and read them back, in `reader` if one is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table and read them back.
 
-    This cuts the lineage, and tells the optimizer the true size of the rows.
+    This cuts the lineage, and tells the optimizer how large the rows are.
     """
-    spark = reader or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, for work that repeats without end."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _store(rows, folder)
+    finally:
+        system, location = files.locate(rows.sparkSession, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -59,6 +59,13 @@ class Table:
         record = newest_record(self.spark, f"{self.path}/{_VERSIONS}")
         return Version(**record) if record else None
 
+    def published(self) -> Version:
+        """The newest published version of a table that must exist."""
+        version = self.version()
+        if version is None:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        return version
+
     def stamp(self) -> str | None:
         """The stamp of the last completed write."""
         version = self.version()
@@ -66,7 +73,7 @@ class Table:
 
     def read(self, with_removed: bool = False) -> DataFrame:
         """The rows as published now; later writes do not change the returned DataFrame."""
-        rows = self._current_rows(self._published())
+        rows = self._current_rows(self.published())
         if not with_removed:
             rows = rows.where(~F.col(_REMOVED).eqNullSafe(True))
         return rows.drop(_REMOVED)
@@ -108,7 +115,7 @@ class Table:
         Rows for which `removed` holds are hidden from readers, so they delete their key. Columns
         that the table lacks so far are added, as null in the rows that stay.
         """
-        previous = self._published()
+        previous = self.published()
         if previous.change_sets and list(previous.key) != list(key):
             raise ValueError(f"{self.path} is keyed by {previous.key}, not by {key}")
         if len(previous.change_sets) >= self.max_change_sets:
@@ -126,7 +133,7 @@ class Table:
 
     def last_upsert(self) -> DataFrame:
         """The rows of the latest upsert, from which a table further downstream can be updated."""
-        version = self._published()
+        version = self.published()
         return self._scan(version, version.change_sets[-1]).drop(_REMOVED)
 
     def unused_folders(self) -> list[str]:
@@ -136,12 +143,6 @@ class Table:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name not in used]
 
-    def _published(self) -> Version:
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return version
-
     def _publish(self, version: Version) -> None:
         add_record(self.spark, f"{self.path}/{_VERSIONS}", dataclasses.asdict(version))
 

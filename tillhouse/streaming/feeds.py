@@ -93,9 +93,8 @@ class Feed:
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         session = self.spark.newSession()
-        for key, value in settings.items():
-            if session.conf.isModifiable(key):
-                session.conf.set(key, value)
+        for key, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
         return session
 
 

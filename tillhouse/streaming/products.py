@@ -20,7 +20,7 @@ from tillhouse.models.staging import type_order_lines
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import having_key, lookup
 from tillhouse.registry import job
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.feeds import Feed, upsert_updates
 
@@ -45,26 +45,25 @@ def maintain_daily_revenue(
     its orders contributed so far and books them anew. Each table is stamped with the last batch
     that it took, so a batch that is repeated after a failure counts once.
     """
-    lines = price_lines(type_order_lines(raw_orders), generic_skus).select(
-        "order_number",
-        "product_key",
+    priced = price_lines(type_order_lines(raw_orders), generic_skus)
+    lines = lookup(priced, families, "product_key").select(
+        *_ENTRY,
         utc_date("created_at_ts").alias("order_date"),
         F.isnotnull("cancelled_at_ts").alias("is_cancelled"),
         F.lit(1).alias("line_count"),
         or_zero("quantity").alias("units_sold"),
         or_zero("gross_item_revenue").alias("gross_revenue"),
     )
-    entries = _as_booked(lookup(lines, families, "product_key"))
-    ledger.create_if_absent(_rebooked(entries).schema)
-    daily.create_if_absent(_totals(entries).schema)
+    ledger.create_if_absent(_rebooked(_as_booked(lines)).schema)
+    daily.create_if_absent(_totals(lines).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stamp = f"batch {batch_id}"
         if ledger.stamp() != stamp:
-            arrived = materialize(lookup(batch, families, "product_key"), ledger.spark)
-            booked = _as_booked(having_key(ledger.read(), arrived, ["order_number"]))
-            everything = booked.unionByName(arrived, allowMissingColumns=True)
-            ledger.upsert(_rebooked(everything), ["order_number"], stamp=stamp)
+            with materialized(batch) as arrived:
+                booked = _as_booked(having_key(ledger.read(), arrived, ["order_number"]))
+                entries = _rebooked(booked.unionByName(arrived, allowMissingColumns=True))
+                ledger.upsert(entries, ["order_number"], stamp=stamp)
         if daily.stamp() != stamp:
             movements = _movements(ledger.last_upsert())
             totals = _totals(having_key(daily.read(), movements, _CELL).unionByName(movements))
