@@ -186,6 +186,7 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     lines = [line(f"#{who}", sku, email=who) for who, skus in purchases.items() for sku in skus]
     warehouse = shop(spark, shopify_orders=lines)
     sales, products = warehouse["sold_lines"], warehouse["dim_products_historical"]
-    pairs = values(recommendations.recommend_families(sales, products), "customer_email", "product_family_key")
+    suggested = recommendations.recommend_families(sales, products)
+    pairs = values(suggested, "customer_email", "product_family_key")
     assert pairs[:2] == [("most", "g"), ("most", "h")]
     assert [who for who, _ in pairs[2:]] == ["none-in-common"] * 5

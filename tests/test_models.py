@@ -2,13 +2,17 @@
 
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from itertools import cycle
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward_shop import awkward_tables
 from tests.support.tables import line, shop, values
 from tests.support.twins import assert_same_rows
+from tillhouse.functions.vocabulary import GENERIC_NAMES, GENERIC_SKUS
 from tillhouse.models.catalog_history import catalog_changes
+from tillhouse.models.families import with_family, with_product
 
 LATER = "2024-06-01 12:00:00 +0000"
 
@@ -140,6 +144,18 @@ def test_the_family_report_merges_sizes_and_drops_whole_cancelled_orders(spark):
     ]
 
 
+@pytest.mark.parametrize("separator", [" ", "-", "  "])
+def test_a_family_read_from_the_key_is_the_dimensions(spark, separator):
+    words = [word.replace(" ", separator) for word in ("", "moon tee", "!", *GENERIC_NAMES)]
+    names = [word + size for word in words for size in ("", " XL", "s")]
+    skus = [word + size for word in ("", "tee", *GENERIC_SKUS) for size in ("", "-3xk", "-s-m", "-7xl")]
+    lines = [line("#1", None, name) for name in names]
+    lines += [line("#1", sku, name) for sku, name in zip(skus, cycle(names))]
+    warehouse = shop(spark, shopify_orders=lines)
+    keys, products = warehouse["priced_lines"].select("product_key"), warehouse["dim_products_historical"]
+    assert_same_rows(with_family(keys, products), with_product(keys, products, "product_family_key"))
+
+
 def test_a_version_ends_with_a_change_or_an_absence(spark):
     history = [(2021, "A", "5"), (2022, "A", "5.00"), (2023, "A", "6"), (2024, " ", "1"), (2025, "A", "6")]
     warehouse = shop(

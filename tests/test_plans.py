@@ -6,8 +6,10 @@ import pytest
 
 from tests.support.plans import plan_text
 from tillhouse.models.definitions import FAMILY_VIEW, MODELS
+from tillhouse.models.families import with_family
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.quality.validation import VALIDATIONS
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +41,13 @@ def test_staging_generates_no_method_too_large_for_the_jvm_to_compile(warehouse)
 
 def test_best_rows_are_chosen_before_each_shuffle(warehouse):
     plan = plan_text(warehouse["dim_products_historical"])
-    assert len(re.findall(r"WindowGroupLimit .* 1, Partial", plan)) == 3
+    assert re.search(r"WindowGroupLimit \[sku.* 1, Partial", plan)
+    assert re.search(r"SortAggregate\(key=\[product_key.*partial_min", plan)
+
+
+def test_lines_find_their_family_without_a_shuffle(warehouse):
+    products = materialize(warehouse["dim_products_historical"])
+    assert "hashpartitioning" not in plan_text(with_family(warehouse["priced_lines"], products))
 
 
 def test_the_family_report_reads_only_the_order_columns_that_it_needs(warehouse):

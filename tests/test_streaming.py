@@ -87,7 +87,7 @@ def test_late_lines_move_and_cancel_whole_orders(deliver, fail_once_after, faili
     def days(table):
         return [(str(day), *rest) for day, *rest in values(table)]
 
-    first = deliver(job, line("#1", **cheap), line("#2", "CAP"), line("#3", "NEW", created_at=None))
+    first = deliver(job, line("#1", **cheap), line("#2", "CAP"), line("#3", None, None, created_at=None))
     assert days(first) == [
         ("None", None, 1, 1, 10),
         ("2024-01-05", "cap", 1, 1, 10),

@@ -4,7 +4,8 @@ The expressions read the columns `sku`, `product_name` and `product_key`. They a
 nearly every job uses them and building one takes hundreds of calls into the JVM.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -19,7 +20,7 @@ NAME_PREFIX = "NAME|"
 
 def ending(separator: str, sizes: Sequence[str]) -> str:
     """A pattern for the longest of the sizes at the very end of a text; group 1 is the size."""
-    return rf"{separator}({'|'.join(sizes)})\z"
+    return rf"{separator}{_any_of(sizes)}\z"
 
 
 def normalized_words(words: Sequence[str]) -> tuple[str, ...]:
@@ -32,8 +33,10 @@ def product_key(generic_skus: Sequence[str] = GENERIC_SKUS) -> Column:
     return _product_key(normalized_words(generic_skus))
 
 
-def key_text(key: Column, prefix: str) -> Column:
+@cache
+def key_text(prefix: str) -> Column:
     """What follows the prefix in a product key, or null for a key of the other kind."""
+    key = F.col("product_key")
     return F.when(key.startswith(prefix), F.substr(key, F.lit(len(prefix) + 1)))
 
 
@@ -44,16 +47,31 @@ def family_key() -> Column:
     That is its SKU without the size or, failing that, its name without the size. A product that
     has only generic words for both stays alone under its own key.
     """
-    sku = key_text(F.col("product_key"), SKU_PREFIX)
-    stem = F.regexp_replace(sku, ending("-", SKU_SIZES), "")
-    unsized_name = F.regexp_replace(slug("product_name"), ending("_", NAME_SIZES), "")
+    stem = _sku_stem()
     return F.coalesce(
         F.when(~stem.isin(*GENERIC_SKUS), stem),
-        F.when(~normalized("product_name").isin("", *GENERIC_NAMES), unsized_name),
+        F.when(~normalized("product_name").isin("", *GENERIC_NAMES), _unsized(slug("product_name"))),
         normalized("product_key"),
     )
 
 
+@cache
+def is_vague_key() -> Column:
+    """Whether a key is only a generic word, so that its family depends on how the product is named.
+
+    The word lists allow fewer than 400 such keys, however many products there are.
+    """
+    skus = rf"{_any_of(GENERIC_SKUS)}(-{_any_of(SKU_SIZES)})?"
+    names = rf"{_any_of(word.replace(' ', '_') for word in GENERIC_NAMES)}?"
+    return F.col("product_key").rlike(rf"\A({re.escape(SKU_PREFIX)}{skus}|{re.escape(NAME_PREFIX)}{names})\z")
+
+
+@cache
+def family_in_key() -> Column:
+    """`family_key` from the product key alone, for every key that is not vague."""
+    return F.coalesce(_sku_stem(), _unsized(key_text(NAME_PREFIX)))
+
+
 @cache
 def family_name() -> Column:
     """The most readable text that a product has: its name, its SKU or its key."""
@@ -67,3 +85,15 @@ def _product_key(generic_skus: tuple[str, ...]) -> Column:
     return F.when(~sku.isin("", *generic_skus), F.concat(F.lit(SKU_PREFIX), sku)).otherwise(
         F.concat(F.lit(NAME_PREFIX), slug("product_name"))
     )
+
+
+def _sku_stem() -> Column:
+    return F.regexp_replace(key_text(SKU_PREFIX), ending("-", SKU_SIZES), "")
+
+
+def _unsized(name_slug: Column) -> Column:
+    return F.regexp_replace(name_slug, ending("_", NAME_SIZES), "")
+
+
+def _any_of(words: Iterable[str]) -> str:
+    return f"({'|'.join(words)})"

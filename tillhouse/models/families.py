@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import mean_in_cents, to_cents
-from tillhouse.functions.products import family_key, family_name
+from tillhouse.functions.products import family_in_key, family_key, family_name, is_vague_key
 from tillhouse.functions.text import empty_as_null, normalized
 from tillhouse.operators.joins import lookup
 
@@ -23,8 +23,14 @@ def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFra
 
 
 def with_family(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows with the `product_family_key` of their product key."""
-    return with_product(rows, products, "product_family_key")
+    """Rows with the `product_family_key` of their product key, without a shuffle.
+
+    Nearly every key spells out its family. Only the vague ones are looked up, and the word lists
+    bound their number, so they are safe to broadcast.
+    """
+    vague = assign_families(products.where(is_vague_key())).select("product_key", "product_family_key")
+    family = F.when(is_vague_key(), F.col("product_family_key")).otherwise(family_in_key())
+    return rows.join(F.broadcast(vague), "product_key", "left").withColumn("product_family_key", family)
 
 
 def family_dimension(products: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ items are sold without a usable SKU. Such products are described by their latest
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import ColumnOrName
 from tillhouse.functions.products import NAME_PREFIX, SKU_PREFIX, key_text, product_key
-from tillhouse.functions.text import empty_as_null, is_filled
+from tillhouse.functions.text import is_filled
 from tillhouse.functions.vocabulary import GENERIC_SKUS
 from tillhouse.models.catalog import ATTRIBUTES
 from tillhouse.operators.ordering import first_per_key
@@ -31,7 +32,7 @@ def historical_products(
 def mergeable_products(
     catalog: DataFrame, lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SKUS
 ) -> DataFrame:
-    """The dimension with `last_sold_at`, which is all that later lines need to compete with."""
+    """The dimension with the `last_sold_at` of unlisted products, which later lines compete with."""
     listings = catalog.withColumnRenamed("title", "product_name").withColumn(
         "product_key", product_key(generic_skus)
     )
@@ -48,38 +49,35 @@ def product_sightings(lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SK
 
 
 def resolve_products(listings: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Describe each key by its best catalog listing or, without one, by its latest sighting."""
-    # No key is empty, so the empty text can stand for the null key. The two sides then meet in a
-    # plain join on the partitioning that they already have.
-    joinable_key = F.coalesce("product_key", F.lit(""))
-    listed = first_per_key(
-        listings.withColumn("product_key", joinable_key),
-        ["product_key"],
-        [~is_filled("product_name"), ~is_filled("vendor"), "sku"],
-    ).select("product_key", *_DESCRIPTION, F.lit(True).alias("_listed"))
-    sold = first_per_key(
-        sightings.withColumn("product_key", joinable_key),
-        ["product_key"],
-        [F.desc("last_sold_at"), *LINE_ATTRIBUTES],
-    ).withColumnsRenamed({name: f"_sold_{name}" for name in LINE_ATTRIBUTES})
-
-    key, is_listed = F.col("product_key"), F.isnotnull("_listed")
-    from_either = {
-        name: F.when(is_listed, F.col(name)).otherwise(F.col(f"_sold_{name}")).alias(name)
-        for name in LINE_ATTRIBUTES
-    }
+    """Describe each key by its best catalog listing or, without one, by its latest sighting.
+
+    A best seller's sightings are reduced to one before they are shuffled. What is left of a key
+    for the window is that one and a listing per spelling of its SKU.
+    """
+    newest_first = F.isnull("last_sold_at"), -F.unix_micros("last_sold_at")
+    sold = (
+        sightings.groupBy("product_key")
+        .agg(F.min(F.struct(*newest_first, *LINE_ATTRIBUTES, "last_sold_at")).alias("latest"))
+        .select("product_key", *(f"latest.{name}" for name in (*LINE_ATTRIBUTES, "last_sold_at")))
+        .withColumn("in_catalog_export", F.lit(False))
+    )
+    listed = listings.select("product_key", *_DESCRIPTION, F.lit(True).alias("in_catalog_export"))
+
+    is_listing, same_key = F.col("in_catalog_export"), Window.partitionBy("product_key")
+    candidates = listed.unionByName(sold, allowMissingColumns=True).withColumn(
+        "seen_in_orders", F.bool_or(~is_listing).over(same_key)
+    )
+    preferences = [~is_listing, ~is_filled("product_name"), ~is_filled("vendor"), "sku"]
     source_type = (
-        F.when(is_listed, "catalog")
-        .when(key.startswith(SKU_PREFIX), "order_only_sku")
+        F.when(is_listing, "catalog")
+        .when(F.isnotnull(key_text(SKU_PREFIX)), "order_only_sku")
         .otherwise("order_only_name")
     )
-    return listed.join(sold.withColumn("_sold", F.lit(True)), "product_key", "full").select(
-        empty_as_null(key).alias("product_key"),
-        key_text(key, SKU_PREFIX).alias("normalized_sku"),
-        key_text(key, NAME_PREFIX).alias("normalized_product_name"),
-        *(from_either.get(name, name) for name in _DESCRIPTION),
-        is_listed.alias("in_catalog_export"),
-        F.isnotnull("_sold").alias("seen_in_orders"),
+    return first_per_key(candidates, ["product_key"], preferences).select(
+        *_key_columns(),
+        *_DESCRIPTION,
+        "in_catalog_export",
+        "seen_in_orders",
         source_type.alias("source_type"),
         "last_sold_at",
     )
@@ -89,11 +87,12 @@ def map_product_keys(lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SKU
     """Each SKU and name as it was written on order lines, with its product key and line count."""
     spellings = lines.groupBy("sku", "product_name").agg(F.count("*").alias("line_count"))
     keyed = spellings.withColumn("product_key", product_key(generic_skus))
-    return keyed.select(
-        "sku",
-        "product_name",
+    return keyed.select("sku", "product_name", *_key_columns(), "line_count")
+
+
+def _key_columns() -> tuple[ColumnOrName, ...]:
+    return (
         "product_key",
-        key_text(keyed.product_key, SKU_PREFIX).alias("normalized_sku"),
-        key_text(keyed.product_key, NAME_PREFIX).alias("normalized_product_name"),
-        "line_count",
+        key_text(SKU_PREFIX).alias("normalized_sku"),
+        key_text(NAME_PREFIX).alias("normalized_product_name"),
     )

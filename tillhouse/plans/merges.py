@@ -74,7 +74,7 @@ def merge_customers(warehouse: Warehouse, exports: DataFrame, history: DataFrame
 
 
 def start_mergeable_products(warehouse: Warehouse) -> None:
-    """Store the historical product dimension with the time at which each product was last sold."""
+    """Store the historical product dimension with the time at which each unlisted product last sold."""
     catalog, lines = warehouse["dim_products"], warehouse["stg_order_items"]
     products = mergeable_products(catalog, lines, warehouse.generic_skus)
     warehouse.table("dim_products_historical").replace(products)

@@ -1,6 +1,6 @@
 """Restating the stored monthly family report after late orders, edits and cancellations.
 
-One changed line can rename an unlisted product and so move all its past sales to another family.
+One changed line can rename a product with a vague key and so move all its past sales to another family.
 That is why every month is computed again, although only the months that differ are written.
 """
 

@@ -3,9 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import ColumnOrName
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.text import empty_as_null, normalized
 from tillhouse.functions.vocabulary import GENERIC_SKUS
@@ -29,18 +30,18 @@ _SKETCH_MERGERS = 64
 
 def family_reach(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per family, its exact number of lines and its estimated distinct orders and buyers."""
-    per_product = sales.groupBy("product_key").agg(
-        F.count("*").alias("lines"),
-        F.hll_sketch_agg(F.xxhash64("order_number"), HLL_BITS).alias("orders"),
-        F.hll_sketch_agg("customer_email", HLL_BITS).alias("buyers"),
-    )
+
+    def distinct(value: ColumnOrName) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_BITS))
+
     return (
-        with_family(per_product, products)
+        with_family(sales, products)
         .groupBy("product_family_key")
         .agg(
-            F.sum("lines").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
+            F.count("*").alias("line_count"),
+            # Hashed first, since a sketch skips the empty text, which is a valid order number.
+            distinct(F.xxhash64("order_number")).alias("approx_orders"),
+            distinct("customer_email").alias("approx_buyers"),
         )
     )
 

@@ -1,8 +1,4 @@
-"""What sells: rankings, monthly figures and the mix of products and families.
-
-Where a figure adds up, sold lines are summed per product before they meet the product dimension,
-so a best seller reaches the join as one row.
-"""
+"""What sells: rankings, monthly figures and the mix of products and families."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,7 +69,7 @@ def variant_shares(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     A family's products differ only in a size word, so its window is bounded by the word lists.
     """
-    variants = sales.groupBy("product_key").agg(*_units_and_revenue("quantity", "gross_item_revenue"))
+    variants = sales.groupBy("product_key").agg(*_units_and_revenue())
     family = Window.partitionBy("product_family_key")
     rank = F.row_number().over(family.orderBy(F.desc("units_sold"), "product_key"))
     return (
@@ -94,18 +90,20 @@ def variant_shares(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def monthly_type_mix(sales: DataFrame, products: DataFrame, families: DataFrame) -> DataFrame:
     """Units and revenue per month and product type, and their shares of the month."""
-    per_product = sales.groupBy(month_of("order_date").alias("order_month"), "product_key").agg(
-        F.sum("quantity").alias("units"), F.sum("gross_item_revenue").alias("revenue")
+    per_family = (
+        with_family(sales, products)
+        .groupBy(month_of("order_date").alias("order_month"), "product_family_key")
+        .agg(*(F.sum(name).alias(name) for name in ("quantity", "gross_item_revenue")))
     )
     types = families.select("product_family_key", "product_type")
     month = Window.partitionBy("order_month")
     return (
-        lookup(with_family(per_product, products), types, "product_family_key")
+        lookup(per_family, types, "product_family_key")
         .fillna({"product_type": "unknown"})
         .groupBy("order_month", "product_type")
         .agg(
-            F.count_distinct("product_family_key").alias("family_count"),
-            *_units_and_revenue("units", "revenue"),
+            F.count("product_family_key").alias("family_count"),
+            *_units_and_revenue(),
         )
         .withColumns(
             {
@@ -118,13 +116,12 @@ def monthly_type_mix(sales: DataFrame, products: DataFrame, families: DataFrame)
 
 def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The families with revenue, largest first, classed by the share that those ahead of them hold."""
-    per_product = sales.groupBy("product_key").agg(F.sum("gross_item_revenue").alias("revenue"))
     revenue, ahead = F.col("gross_revenue"), or_zero("revenue_ahead")
     families = materialize(
-        with_family(per_product, products)
+        with_family(sales, products)
         .where(F.isnotnull("product_family_key"))
         .groupBy("product_family_key")
-        .agg(to_cents(F.sum("revenue")).alias("gross_revenue"))
+        .agg(to_cents(F.sum("gross_item_revenue")).alias("gross_revenue"))
         .where(revenue > 0)
     )
     total = families.agg(F.sum(revenue)).scalar()
@@ -145,8 +142,11 @@ def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _units_and_revenue(units: str, revenue: str) -> tuple[Column, Column]:
-    return or_zero(F.sum(units)).alias("units_sold"), total_in_cents(revenue).alias("gross_revenue")
+def _units_and_revenue() -> tuple[Column, Column]:
+    return (
+        or_zero(F.sum("quantity")).alias("units_sold"),
+        total_in_cents("gross_item_revenue").alias("gross_revenue"),
+    )
 
 
 @job

@@ -21,26 +21,15 @@ def discounts_by_family(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Line discounts and markdowns from the compare-at price, over the priced lines of a family."""
     marked_down = F.col("compare_at_price") > F.col("lineitem_price")
     markdown = times("quantity", minus("compare_at_price", "lineitem_price"))
-    per_product = (
-        sales.where(F.isnotnull("gross_item_revenue"))
-        .groupBy("product_key")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("lineitem_discount") > 0).alias("discounted_lines"),
-            F.sum("gross_item_revenue").alias("gross_revenue"),
-            F.sum("lineitem_discount").alias("line_discounts"),
-            F.sum(F.when(marked_down, markdown)).alias("markdown_value"),
-        )
-    )
     return (
-        with_family(per_product, products)
+        with_family(sales.where(F.isnotnull("gross_item_revenue")), products)
         .groupBy("product_family_key")
         .agg(
-            *(F.sum(count).alias(count) for count in ("line_count", "discounted_lines")),
-            *(
-                total_in_cents(amount).alias(amount)
-                for amount in ("gross_revenue", "line_discounts", "markdown_value")
-            ),
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("lineitem_discount") > 0).alias("discounted_lines"),
+            total_in_cents("gross_item_revenue").alias("gross_revenue"),
+            total_in_cents("lineitem_discount").alias("line_discounts"),
+            total_in_cents(F.when(marked_down, markdown)).alias("markdown_value"),
         )
         .withColumn("discount_rate", ratio("line_discounts", "gross_revenue"))
     )
@@ -95,22 +84,14 @@ def with_unit_cost(sales: DataFrame, versions: DataFrame) -> DataFrame:
 def margins_by_family(sales: DataFrame, versions: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, cost and gross margin per family, over the priced lines whose cost is known."""
     is_costed = F.isnotnull("unit_cost")
-    per_product = (
-        with_unit_cost(sales.where(F.isnotnull("gross_item_revenue")), versions)
-        .groupBy("product_key")
-        .agg(
-            F.count_if(is_costed).alias("costed_lines"),
-            F.count_if(~is_costed).alias("uncosted_lines"),
-            F.sum(F.when(is_costed, F.col("gross_item_revenue"))).alias("revenue"),
-            F.sum(times("quantity", "unit_cost")).alias("cost"),
-        )
-    )
-    revenue, cost = F.sum("revenue"), F.sum("cost")
+    revenue = F.sum(F.when(is_costed, F.col("gross_item_revenue")))
+    cost = F.sum(times("quantity", "unit_cost"))
     return (
-        with_family(per_product, products)
+        with_family(with_unit_cost(sales.where(F.isnotnull("gross_item_revenue")), versions), products)
         .groupBy("product_family_key")
         .agg(
-            *(F.sum(count).alias(count) for count in ("costed_lines", "uncosted_lines")),
+            F.count_if(is_costed).alias("costed_lines"),
+            F.count_if(~is_costed).alias("uncosted_lines"),
             to_cents(revenue).alias("costed_revenue"),
             to_cents(cost).alias("cost_of_goods"),
             to_cents(minus(revenue, cost)).alias("gross_margin"),

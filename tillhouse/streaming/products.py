@@ -13,8 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import or_zero, to_cents
+from tillhouse.functions.products import is_vague_key
 from tillhouse.functions.vocabulary import GENERIC_SKUS
-from tillhouse.models.families import assign_families
+from tillhouse.models.families import with_family
 from tillhouse.models.orders import price_lines
 from tillhouse.models.staging import type_order_lines
 from tillhouse.models.warehouse import Warehouse
@@ -33,12 +34,12 @@ _OLD = "old_"
 
 def maintain_daily_revenue(
     raw_orders: DataFrame,
-    families: DataFrame,
+    products: DataFrame,
     ledger: Table,
     daily: Table,
     generic_skus: Sequence[str] = GENERIC_SKUS,
 ) -> DataStreamWriter:
-    """Keep unrounded totals per day and family in `daily`. `families` maps product keys to them.
+    """Keep unrounded totals per day and family in `daily`.
 
     A later line can cancel its whole order or move it to another day, which a streaming aggregate
     cannot take back. So `ledger` keeps each order's totals per family, and a batch withdraws what
@@ -46,7 +47,7 @@ def maintain_daily_revenue(
     that it took, so a batch that is repeated after a failure counts once.
     """
     priced = price_lines(type_order_lines(raw_orders), generic_skus)
-    lines = lookup(priced, families, "product_key").select(
+    lines = with_family(priced, products).select(
         *_ENTRY,
         utc_date("created_at_ts").alias("order_date"),
         F.isnotnull("cancelled_at_ts").alias("is_cancelled"),
@@ -132,11 +133,10 @@ def stream_daily_family_revenue(
 ) -> DataFrame:
     """Keep daily units and revenue per family current, taking back orders that get cancelled."""
     warehouse, feed = Warehouse.open(spark, source), Feed(spark, "shopify_orders", target)
-    daily = feed.table("daily_family_revenue")
-    products = assign_families(warehouse["dim_products_historical"])
+    products, daily = warehouse["dim_products_historical"], feed.table("daily_family_revenue")
     consumer = partial(
         maintain_daily_revenue,
-        families=materialize(products.select("product_key", "product_family_key")),
+        products=materialize(products.where(is_vague_key()).select("product_key", "sku", "product_name")),
         ledger=feed.table("order_family_ledger"),
         daily=daily,
         generic_skus=warehouse.generic_skus,
