@@ -13,7 +13,7 @@ from tillhouse.sql_twins import twin_sql
 
 def twin(source: str, name: str) -> pa.Table:
     """What a twin statement returns on the raw tables in a folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for table in SCHEMAS:
             connection.read_parquet(raw_path(source.removeprefix("file:"), table)).create_view(table)
         return connection.sql(twin_sql(name)).to_arrow_table()

@@ -1,10 +1,13 @@
 -- For `traits (member, trait)`, which the surrounding statement defines, each member's lowest
--- partner over any chain of shared traits. A null trait links nothing.
-WITH RECURSIVE reach AS (
-    SELECT member, member AS origin FROM traits
-    UNION
-    SELECT other.member, origin
-    FROM reach JOIN traits own USING (member) JOIN traits other USING (trait)
-    WHERE origin < other.member
+-- partner over any chain of shared traits. Lower labels spread until none improves.
+WITH RECURSIVE labels (member, lowest) USING KEY (member) AS (
+    SELECT DISTINCT member, member FROM traits
+    UNION ALL
+    SELECT member, min(offer)
+    FROM (SELECT trait, min(lowest) AS offer FROM labels JOIN traits USING (member) GROUP BY trait)
+    JOIN traits USING (trait)
+    JOIN recurring.labels known USING (member)
+    WHERE offer < known.lowest
+    GROUP BY member
 )
-SELECT member, min(origin) AS lowest FROM reach GROUP BY ALL
+FROM labels
