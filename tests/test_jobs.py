@@ -18,6 +18,7 @@ ROWS_WITHOUT_DATA = {
     "raw_column_profile": 87,
     "warehouse_expectations": 15,
     "warehouse_full_refresh": 10,
+    "warehouse_incremental_refresh": 4,
     "warehouse_refresh_restart": 10,
 }
 

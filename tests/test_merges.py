@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests.support.awkward_shop import EXPORT_TIMES
 from tests.support.tables import line, raw_frame, values, write_source
 from tests.support.twins import assert_same_rows, twin
-from tillhouse.models.customers import order_history
+from tillhouse.models.definitions import FAMILY_VIEW
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.plans import merges
 from tillhouse.plans.restatement import monthly_family_restatement
+from tillhouse.sources.raw import CUSTOMER_FIELDS, ORDER_FIELDS
 from tillhouse.sources.tables import Table
 
 FIRST, SECOND, THIRD = EXPORT_TIMES
@@ -42,10 +43,8 @@ def test_facts_take_exports_in_any_order(warehouse, name, merge):
 
 
 def test_customers_take_exports_in_any_order(warehouse):
-    history = order_history(warehouse.rebuild("stg_orders"))
-    merges.start_mergeable_customers(warehouse, history)
     for export in one_by_one(warehouse["customer_reexports"]):
-        merges.merge_customers(warehouse, export, history)
+        merges.merge_customers(warehouse, export)
     expected = twin(warehouse.source, "dim_customers_upsert")
     assert_same_rows(warehouse["dim_customers"].drop("exported_at"), expected)
 
@@ -54,22 +53,40 @@ def test_an_older_export_does_not_bring_a_removed_account_back(spark, tmp_path):
     account = {"customer_id": "1", "email": "a@x.example"}
     source = write_source(tmp_path / "source", shopify_customers=[account])
     warehouse = Warehouse.create(spark, source, str(tmp_path / "warehouse"))
-    history = order_history(warehouse["stg_orders"])
-    merges.start_mergeable_customers(warehouse, history)
     for row in ({**account, "email": " ", "exported_at": THIRD}, {**account, "exported_at": FIRST}):
-        merges.merge_customers(warehouse, raw_frame(spark, "customer_reexports", [row]), history)
+        merges.merge_customers(warehouse, raw_frame(spark, "customer_reexports", [row]))
     assert warehouse["dim_customers"].isEmpty()
 
 
 def test_products_take_exports_in_any_order_without_the_old_lines(spark, warehouse):
-    merges.start_mergeable_products(warehouse)
+    first, *others = one_by_one(warehouse["order_reexports"])
+    merges.merge_products(warehouse, first)
     without_source = Warehouse(spark, None, warehouse.root)
-    for export in one_by_one(warehouse["order_reexports"]):
+    for export in others:
         merges.merge_products(without_source, export)
     expected = twin(warehouse.source, "dim_products_historical_merge")
     assert_same_rows(warehouse["dim_products_historical"].select(*expected.column_names), expected)
 
 
+def test_a_later_csv_export_reaches_all_marts_and_the_view(spark, tmp_path):
+    source = write_source(tmp_path / "source", shopify_orders=[line("#1"), line("#2")])
+    later = {
+        "orders": (ORDER_FIELDS, [line("#2", "CAP"), line("#3", "CAP")]),
+        "customers": (CUSTOMER_FIELDS, [{"customer_id": "1", "email": "a@x.example"}]),
+    }
+    for kind, (fields, rows) in later.items():
+        (tmp_path / kind).mkdir()
+        records = [fields, *([row.get(field, "") for field in fields] for row in rows)]
+        (tmp_path / kind / "export.csv").write_text("\n".join(map(",".join, records)))
+
+    target, inbox = str(tmp_path / "warehouse"), str(tmp_path)
+    summary = merges.warehouse_incremental_refresh(spark, source, target, inbox, FIRST)
+
+    expected = {"dim_customers": 1, "dim_products_historical": 2, "fct_order_items": 3, "fct_orders": 3}
+    assert dict(values(summary, "model", "row_count")) == expected
+    assert values(spark.table(FAMILY_VIEW), "product_family_key", "units_sold") == [("cap", 2), ("tee", 1)]
+
+
 def test_a_restatement_rewrites_only_the_months_that_change(spark, tmp_path):
     def sale(month: int, **fields) -> dict:
         return line(f"#{month}", created_at=f"2024-{month}-15 12:00:00 +0000", **fields)

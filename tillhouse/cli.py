@@ -4,14 +4,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from tillhouse.registry import Job, all_jobs
 from tillhouse.session import build_session
 
-# The optional parameters that jobs can have, as command-line options.
+# The parameters that jobs can have after the session and the location, as command-line options.
 _OPTIONS = {
     "target": {"help": "folder that keeps the tables (default: a scratch folder, removed on exit)"},
     "inbox": {"help": "folder in which the export files arrive"},
+    "exported_at": {"type": datetime.fromisoformat, "help": "time of the export; UTC without an offset"},
     "resume": {"action": "store_true", "help": "keep tables that were built from the same input"},
     "generic_skus": {"nargs": "*", "metavar": "WORD", "help": "SKUs that do not identify a product"},
 }
@@ -43,7 +45,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="new Parquet folder for the whole result")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
-        for parameter in _OPTIONS.keys() & inspect.signature(job).parameters.keys():
+        for parameter in list(inspect.signature(job).parameters)[2:]:
             flag = "--" + parameter.replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[parameter])
     return parser

@@ -4,22 +4,23 @@ Each merge takes any number of exports, in any order, and writes only the rows t
 atomic upsert. So a stopped merge can simply be run again, and a repeated one changes nothing.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled
 from tillhouse.models.customers import describe_accounts, order_history
+from tillhouse.models.definitions import FAMILY_VIEW_MARTS
 from tillhouse.models.orders import line_fact, order_fact, roll_up_orders
-from tillhouse.models.products import (
-    LINE_ATTRIBUTES,
-    mergeable_products,
-    product_sightings,
-    resolve_products,
-)
+from tillhouse.models.products import LINE_ATTRIBUTES, mergeable_products, product_sightings, resolve_products
 from tillhouse.models.staging import type_accounts, type_order_lines
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import having_key, lookup
+from tillhouse.plans.landing import land_later_export
+from tillhouse.plans.refresh import summarize
 from tillhouse.registry import job
+from tillhouse.sources.csv_exports import LATER_EXPORT_TABLES
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
@@ -40,62 +41,57 @@ def newest_rows(exports: DataFrame, key: str, applied: DataFrame | None = None)
 
 def merge_orders(warehouse: Warehouse, exports: DataFrame) -> None:
     """Insert new orders into the order fact, and replace changed ones as a whole."""
-    table = warehouse.table("fct_orders")
-    lines = _fresh_lines(exports, table)
-    table.upsert(order_fact(roll_up_orders(lines, "exported_at"), "exported_at"), ["order_number"])
-    warehouse.follow_changes("fct_orders")
+    lines = _fresh_lines(warehouse, "fct_orders", exports)
+    orders = order_fact(roll_up_orders(lines, "exported_at"), "exported_at")
+    _upsert(warehouse, "fct_orders", orders, "order_number")
 
 
 def merge_order_lines(warehouse: Warehouse, exports: DataFrame) -> None:
     """Replace the lines of each changed order as a set, since lines have no id to match by."""
-    table = warehouse.table("fct_order_items")
-    lines = _fresh_lines(exports, table)
-    table.upsert(line_fact(lines, "exported_at", generic_skus=warehouse.generic_skus), ["order_number"])
-    warehouse.follow_changes("fct_order_items")
-
+    lines = _fresh_lines(warehouse, "fct_order_items", exports)
+    numbered = line_fact(lines, "exported_at", generic_skus=warehouse.generic_skus)
+    _upsert(warehouse, "fct_order_items", numbered, "order_number")
 
-def start_mergeable_customers(warehouse: Warehouse, history: DataFrame) -> None:
-    """Store the customer dimension with the raw `customer_id`, by which accounts are followed."""
-    accounts = type_accounts(warehouse["shopify_customers"], "customer_id")
-    with_email = accounts.where(is_filled("customer_email"))
-    warehouse.table("dim_customers").replace(describe_accounts(with_email, history, "customer_id"))
 
+def merge_customers(warehouse: Warehouse, exports: DataFrame) -> None:
+    """Insert and update accounts, with the orders of their current email, and remove those without one.
 
-def merge_customers(warehouse: Warehouse, exports: DataFrame, history: DataFrame) -> None:
-    """Insert and update accounts, with their current email's `history`, and remove those without one.
-
-    A removed account stays as a hidden row with its export time, so no older export brings it back.
+    Accounts are followed by their raw `customer_id`, so the first merge stores the dimension with
+    it. A removed account stays as a hidden row, so that no older export brings it back.
     """
     table = warehouse.table("dim_customers")
+    history = materialize(order_history(warehouse["stg_orders"]))
+    if not warehouse.holds("dim_customers", "customer_id"):
+        accounts = type_accounts(warehouse["shopify_customers"], "customer_id")
+        table.replace(describe_accounts(accounts.where(is_filled("customer_email")), history, "customer_id"))
     fresh = newest_rows(exports, "customer_id", _applied_exports(table, "customer_id"))
     kept = ("customer_id", "exported_at")
-    accounts = describe_accounts(type_accounts(fresh.distinct(), *kept), history, *kept)
-    table.upsert(accounts, ["customer_id"], removed=~is_filled("customer_email"))
-
-
-def start_mergeable_products(warehouse: Warehouse) -> None:
-    """Store the historical product dimension with the time at which each unlisted product last sold."""
-    catalog, lines = warehouse["dim_products"], warehouse["stg_order_items"]
-    products = mergeable_products(catalog, lines, warehouse.generic_skus)
-    warehouse.table("dim_products_historical").replace(products)
+    changed = describe_accounts(type_accounts(fresh.distinct(), *kept), history, *kept)
+    table.upsert(changed, ["customer_id"], removed=~is_filled("customer_email"))
 
 
 def merge_products(warehouse: Warehouse, exports: DataFrame) -> None:
     """Add the products of new order lines, and let later lines describe unlisted ones anew.
 
-    A stored product stands for all the lines seen so far, so those are not read again.
+    The first merge stores the dimension with `last_sold_at`. From then on a stored product stands
+    for all the lines seen so far, and those are not read again.
     """
-    table = warehouse.table("dim_products_historical")
-    sightings = materialize(product_sightings(type_order_lines(exports), warehouse.generic_skus))
-    stored = having_key(table.read(), sightings, ["product_key"])
+    name, generic_skus = "dim_products_historical", warehouse.generic_skus
+    if not warehouse.holds(name, "last_sold_at"):
+        catalog, lines = warehouse["dim_products"], warehouse["stg_order_items"]
+        warehouse.table(name).replace(mergeable_products(catalog, lines, generic_skus))
+    sightings = materialize(product_sightings(type_order_lines(exports), generic_skus))
+    stored = having_key(warehouse[name], sightings, ["product_key"])
     earlier = stored.where("seen_in_orders").select("product_key", "last_sold_at", *LINE_ATTRIBUTES)
     products = resolve_products(stored.where("in_catalog_export"), sightings.unionByName(earlier))
-    table.upsert(products, ["product_key"])
-    warehouse.follow_changes("dim_products_historical")
+    _upsert(warehouse, name, products, "product_key")
 
 
-def _fresh_lines(exports: DataFrame, table: Table) -> DataFrame:
-    fresh = newest_rows(exports, "name", _applied_exports(table, "order_number"))
+def _fresh_lines(warehouse: Warehouse, fact: str, exports: DataFrame) -> DataFrame:
+    """The staged lines of the order versions that a fact lacks, which is built if it is not stored."""
+    if not warehouse.holds(fact):
+        warehouse.store(fact)
+    fresh = newest_rows(exports, "name", _applied_exports(warehouse.table(fact), "order_number"))
     return type_order_lines(fresh, "exported_at")
 
 
@@ -104,22 +100,23 @@ def _applied_exports(table: Table, key: str) -> DataFrame | None:
     return stored.select(key, "exported_at") if "exported_at" in stored.columns else None
 
 
+def _upsert(warehouse: Warehouse, name: str, rows: DataFrame, key: str) -> None:
+    warehouse.table(name).upsert(rows, [key])
+    warehouse.follow_changes(name)
+
+
 @job
 def fct_orders_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Merge later order exports into the order fact, which is built first if it is not stored."""
+    """Merge later order exports into the order fact, so that new orders and refunds reach it."""
     warehouse = Warehouse.create(spark, location, target)
-    if not warehouse.holds("fct_orders"):
-        warehouse.rebuild("fct_orders")
     merge_orders(warehouse, warehouse["order_reexports"])
     return warehouse["fct_orders"]
 
 
 @job
 def fct_order_items_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Merge later order exports into the line fact, which is built first if it is not stored."""
+    """Merge later order exports into the line fact, so that added and removed lines reach it."""
     warehouse = Warehouse.create(spark, location, target)
-    if not warehouse.holds("fct_order_items"):
-        warehouse.rebuild("fct_order_items")
     merge_order_lines(warehouse, warehouse["order_reexports"])
     return warehouse["fct_order_items"]
 
@@ -128,19 +125,14 @@ def fct_order_items_upsert(spark: SparkSession, location: str, target: str | Non
 def dim_customers_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Merge later customer exports into the customer dimension, following changes of email."""
     warehouse = Warehouse.create(spark, location, target)
-    history = materialize(order_history(warehouse["stg_orders"]))
-    if not warehouse.holds("dim_customers", "customer_id"):
-        start_mergeable_customers(warehouse, history)
-    merge_customers(warehouse, warehouse["customer_reexports"], history)
+    merge_customers(warehouse, warehouse["customer_reexports"])
     return warehouse["dim_customers"].drop("exported_at")
 
 
 @job
 def dim_products_historical_merge(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Extend the historical product dimension with later order lines, and show its key columns."""
+    """Extend the historical product dimension with later order lines, and show its main columns."""
     warehouse = Warehouse.create(spark, location, target)
-    if not warehouse.holds("dim_products_historical", "last_sold_at"):
-        start_mergeable_products(warehouse)
     merge_products(warehouse, warehouse["order_reexports"])
     return warehouse["dim_products_historical"].select(
         "product_key",
@@ -156,3 +148,30 @@ def dim_products_historical_merge(spark: SparkSession, location: str, target: st
         "seen_in_orders",
         "source_type",
     )
+
+
+@job
+def warehouse_incremental_refresh(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    exported_at: datetime | None = None,
+) -> DataFrame:
+    """Merge later exports into all four marts that they affect, and summarize those.
+
+    The exports are the raw tables of later exports or, with an `inbox`, the CSV files in its
+    subfolders `orders` and `customers`, taken at `exported_at`. Lines are merged after their
+    products and orders, so they find both wherever the run stops.
+    """
+    if bool(inbox) != bool(exported_at):
+        raise ValueError("an inbox and the time of its export must be given together")
+    warehouse = Warehouse.create(spark, location, target)
+    exports = {
+        kind: land_later_export(warehouse, kind, f"{inbox}/{kind}", exported_at) if inbox else warehouse[name]
+        for kind, name in LATER_EXPORT_TABLES.items()
+    }
+    merge_customers(warehouse, exports["customers"])
+    for merge in (merge_products, merge_orders, merge_order_lines):
+        merge(warehouse, exports["orders"])
+    return summarize(warehouse, ("dim_customers", *FAMILY_VIEW_MARTS))

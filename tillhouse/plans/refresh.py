@@ -106,16 +106,16 @@ def validate(warehouse: Warehouse) -> DataFrame:
     return outcomes
 
 
-def summarize(warehouse: Warehouse) -> DataFrame:
-    """The layer, row count and distinct keys of every refreshed model, read back from storage."""
+def summarize(warehouse: Warehouse, names: Sequence[str] = (*STAGING, *MARTS, FAMILY_VIEW)) -> DataFrame:
+    """The layer, row count and distinct keys of the named models, read back from storage."""
     summaries = (
-        grain(warehouse[name], key).select(
+        grain(warehouse[name], _SUMMARY_KEYS[name]).select(
             F.lit(name).alias("model"),
             F.lit(MODELS[name].layer).alias("layer"),
             "row_count",
             "distinct_keys",
         )
-        for name, key in _SUMMARY_KEYS.items()
+        for name in names
     )
     return reduce(DataFrame.union, summaries)
 

@@ -14,6 +14,8 @@ EXPORT_TABLES = {
     "products": "shopify_products",
     "customers": "shopify_customers",
 }
+# The same for the later exports that hold only what is new or changed.
+LATER_EXPORT_TABLES = {"orders": "order_reexports", "customers": "customer_reexports"}
 
 _CSV_OPTIONS = {
     "header": True,
@@ -31,24 +33,28 @@ _CSV_OPTIONS = {
     "nullValue": uuid.uuid4().hex,
 }
 
+_PROVENANCE = ("malformed_record", "source_file")
 _UNQUOTED_AND_CR = r"\A([^,\r\n]*)\r\z"
 
 
-def read_csv_export(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+def read_csv_export(
+    spark: SparkSession, folder: str, fields: Sequence[str], word_separator: str = "_"
+) -> DataFrame:
     """All records of the CSV files in a folder, with fields taken by position.
 
     An unquoted empty field is null and a quoted one is the empty text. A record with another
     number of fields has `is_rejected` set and keeps its `malformed_record` and `source_file`.
     Quoted line breaks make a file unsplittable, so the files are the unit of parallel work.
+    Spark warns about a header that does not name the fields, with `word_separator` between words.
     """
-    schema = text_schema((*fields, "malformed_record"))
-    records = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folder)
+    headings = [field.replace("_", word_separator) for field in fields]
+    reader = spark.read.schema(text_schema((*headings, "malformed_record"))).options(**_CSV_OPTIONS)
+    records = reader.csv(folder).select("*", "_metadata.file_path").toDF(*fields, *_PROVENANCE)
     last = F.col(fields[-1])
     return records.withColumns(
         {
             fields[-1]: F.when(last != "\r", F.regexp_replace(last, _UNQUOTED_AND_CR, "$1")),
             "malformed_record": F.btrim("malformed_record", F.lit("\r\n")),
-            "source_file": F.col("_metadata.file_path"),
             "is_rejected": F.isnotnull("malformed_record"),
         }
     )
@@ -56,7 +62,7 @@ def read_csv_export(spark: SparkSession, folder: str, fields: Sequence[str]) ->
 
 def accepted(records: DataFrame) -> DataFrame:
     """The well-formed records of `read_csv_export`, with only the exported fields."""
-    return records.where(~F.col("is_rejected")).drop("malformed_record", "source_file", "is_rejected")
+    return records.where(~F.col("is_rejected")).drop(*_PROVENANCE, "is_rejected")
 
 
 def rejected(records: DataFrame) -> DataFrame:
