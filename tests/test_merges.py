@@ -39,7 +39,7 @@ def test_facts_take_exports_in_any_order(warehouse, name, merge):
         merge(warehouse, export)
     assert_same_rows(warehouse[name], twin(warehouse.source, f"{name}_upsert"))
     assert warehouse.table(name).version().base == base
-    assert warehouse.table(name).last_upsert().isEmpty()
+    assert warehouse.table(name).last_change().isEmpty()
 
 
 def test_customers_take_exports_in_any_order(warehouse):

@@ -61,7 +61,7 @@ def test_upsert_replaces_all_rows_of_a_key_and_rewrites_no_others(spark, table):
     changes = frame(spark, f"{SCHEMA}, note string", [("a", 5, "new"), (None, 6, None), ("c", 7, None)])
     table.upsert(changes, ["key"])
     assert values(table.read()) == [(None, 6, None), ("a", 5, "new"), ("b", 3, None), ("c", 7, None)]
-    assert values(table.last_upsert()) == values(changes)
+    assert values(table.last_change()) == values(changes)
     assert base_files <= set(table.read().inputFiles())
     with pytest.raises(ValueError, match="keyed by"):
         table.upsert(changes, ["x"])
@@ -83,6 +83,13 @@ def test_many_upserts_compact_and_still_match_a_dictionary(spark, table, base_ro
     assert values(table.read()) == sorted((key, x) for key, x in expected.items() if x >= 0)
 
 
+def test_appended_rows_all_stay_through_compaction(spark, table):
+    for _ in range(5):
+        table.append(frame(spark, SCHEMA, [("b", 3)]))
+    assert values(table.read().where("key = 'b'")) == [("b", 3)] * 6
+    assert table.last_change().count() == 1
+
+
 def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
     add_record(spark, str(tmp_path), {"number": 1})
     with pytest.raises(FileExistsError):

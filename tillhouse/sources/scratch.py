@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,22 +22,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and tells the optimizer how large the rows are.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, for work that repeats without end."""
     folder = scratch_folder(rows.sparkSession, "rows")
-    try:
-        yield _store(rows, folder)
-    finally:
-        system, location = files.locate(rows.sparkSession, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
-
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

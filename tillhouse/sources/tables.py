@@ -45,6 +45,10 @@ class Version:
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def folders(self) -> list[str]:
+        return [self.base, *self.change_sets]
+
 
 class Table:
     """A table stored at a path. Upserts are compacted once `max_change_sets` have piled up."""
@@ -73,7 +77,8 @@ class Table:
 
     def read(self, with_removed: bool = False) -> DataFrame:
         """The rows as published now; later writes do not change the returned DataFrame."""
-        rows = self._current_rows(self.published())
+        version = self.published()
+        rows = self._resolve(version, version.folders)
         if not with_removed:
             rows = rows.where(~F.col(_REMOVED).eqNullSafe(True))
         return rows.drop(_REMOVED)
@@ -131,15 +136,19 @@ class Table:
         )
         self._publish(version)
 
-    def last_upsert(self) -> DataFrame:
-        """The rows of the latest upsert, from which a table further downstream can be updated."""
+    def append(self, rows: DataFrame, stamp: str | None = None) -> None:
+        """Add rows to the stored ones."""
+        self.upsert(rows, key=(), stamp=stamp)
+
+    def last_change(self) -> DataFrame:
+        """The rows of the latest upsert or append, from which a table further downstream can be updated."""
         version = self.published()
         return self._scan(version, version.change_sets[-1]).drop(_REMOVED)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes, to remove once nobody reads them."""
+        """Folders of earlier versions and of stopped writes, to remove while no job uses the table."""
         version = self.version()
-        used = {_VERSIONS, version.base, *version.change_sets} if version else {_VERSIONS}
+        used = {_VERSIONS, *version.folders} if version else {_VERSIONS}
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name not in used]
 
@@ -156,33 +165,27 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         return rows.select(*schema.names) if version.partition_by else rows
 
-    def _changes(self, version: Version) -> tuple[DataFrame, DataFrame]:
-        """The changed keys, and for each of them its rows in the last change set that has it."""
-        sets = [self._scan(version, name) for name in version.change_sets]
-        if len(sets) == 1:
-            return sets[0].select(*version.key).distinct(), sets[0]
-        numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(sets))
+    def _resolve(self, version: Version, names: Sequence[str]) -> DataFrame:
+        """The rows of the named folders, each key having its rows from the last folder that has it."""
+        first, *later = (self._scan(version, name) for name in names)
+        if not later or not version.key:
+            return reduce(DataFrame.union, later, first)
+        numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(later))
         changes = reduce(DataFrame.union, numbered)
         last = changes.groupBy(*version.key).agg(F.max("_set").alias("_set"))
-        return last, lookup(changes, last, *version.key, "_set", how="left_semi").drop("_set")
-
-    def _current_rows(self, version: Version) -> DataFrame:
-        base = self._scan(version, version.base)
-        if not version.change_sets:
-            return base
-        keys, rows = self._changes(version)
-        return lookup(base, keys, *version.key, how="left_anti").union(rows)
+        if len(later) > 1:
+            changes = lookup(changes, last, *version.key, "_set", how="left_semi")
+        return lookup(first, last, *version.key, how="left_anti").union(changes.drop("_set"))
 
     def _compacted(self, version: Version) -> Version:
-        """Merge the change sets into one, or into the base once they near its size."""
+        """Merge the change sets into one, or into the base once they are a quarter of its size."""
         base_bytes, *change_bytes = (
-            files.size_in_bytes(self.spark, f"{self.path}/{name}")
-            for name in (version.base, *version.change_sets)
+            files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in version.folders
         )
         if sum(change_bytes) * 4 < base_bytes:
-            merged = self._write(self._changes(version)[1], version.partition_by)
+            merged = self._write(self._resolve(version, version.change_sets), version.partition_by)
             return dataclasses.replace(version, change_sets=[merged])
-        base = self._write(self._current_rows(version), version.partition_by)
+        base = self._write(self._resolve(version, version.folders), version.partition_by)
         return dataclasses.replace(version, base=base, change_sets=[])
 
 

@@ -58,7 +58,7 @@ def maintain_order_states(exports: DataFrame, versions: Table, states: Table) ->
 
     def apply(changed: DataFrame, _: int) -> None:
         versions.upsert(changed, key)
-        touched = having_key(versions.read(), versions.last_upsert(), ["order_number"])
+        touched = having_key(versions.read(), versions.last_change(), ["order_number"])
         states.upsert(newest_states(touched), ["order_number"])
 
     return rolled_up.writeStream.outputMode("update").foreachBatch(apply)

@@ -21,7 +21,7 @@ from tillhouse.models.staging import type_order_lines
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import having_key, lookup
 from tillhouse.registry import job
-from tillhouse.sources.scratch import materialize, materialized
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.feeds import Feed, upsert_updates
 
@@ -29,7 +29,6 @@ _ENTRY = ("order_number", "product_family_key")
 _CELL = ("order_date", "product_family_key")
 _ORDER_STATE = ("order_date", "is_cancelled")
 _AMOUNTS = ("line_count", "units_sold", "gross_revenue")
-_OLD = "old_"
 
 
 def maintain_daily_revenue(
@@ -42,9 +41,9 @@ def maintain_daily_revenue(
     """Keep unrounded totals per day and family in `daily`.
 
     A later line can cancel its whole order or move it to another day, which a streaming aggregate
-    cannot take back. So `ledger` keeps each order's totals per family, and a batch withdraws what
-    its orders contributed so far and books them anew. Each table is stamped with the last batch
-    that it took, so a batch that is repeated after a failure counts once.
+    cannot take back. So `ledger` keeps what each batch brought per order and family, and a batch
+    withdraws all that its orders contributed so far and books them anew. Each table is stamped with
+    the last batch that it took, so a batch that is repeated after a failure counts once.
     """
     priced = price_lines(type_order_lines(raw_orders), generic_skus)
     lines = with_family(priced, products).select(
@@ -55,50 +54,53 @@ def maintain_daily_revenue(
         or_zero("quantity").alias("units_sold"),
         or_zero("gross_item_revenue").alias("gross_revenue"),
     )
-    ledger.create_if_absent(_rebooked(_as_booked(lines)).schema)
+    ledger.create_if_absent(_entries(lines, batch_id=0).schema)
     daily.create_if_absent(_totals(lines).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stamp = f"batch {batch_id}"
         if ledger.stamp() != stamp:
-            with materialized(batch) as arrived:
-                booked = _as_booked(having_key(ledger.read(), arrived, ["order_number"]))
-                entries = _rebooked(booked.unionByName(arrived, allowMissingColumns=True))
-                ledger.upsert(entries, ["order_number"], stamp=stamp)
+            ledger.append(_entries(batch, batch_id), stamp)
         if daily.stamp() != stamp:
-            movements = _movements(ledger.last_upsert())
-            totals = _totals(having_key(daily.read(), movements, _CELL).unionByName(movements))
+            touched = having_key(ledger.read(), ledger.last_change(), ["order_number"])
+            is_change = " OR ".join(f"{name} != 0" for name in _AMOUNTS)
+            changes = _totals(_movements(_before_and_after(touched, batch_id))).where(is_change)
+            totals = _totals(having_key(daily.read(), changes, _CELL).unionByName(changes))
             daily.upsert(totals, _CELL, removed=totals.line_count == 0, stamp=stamp)
 
     return lines.writeStream.foreachBatch(apply)
 
 
-def _as_booked(entries: DataFrame) -> DataFrame:
-    """Entries with a copy of their figures, as the ones that the daily table holds so far."""
-    figures = (*_ORDER_STATE, *_AMOUNTS)
-    return entries.select(*_ENTRY, *figures, *(F.col(name).alias(_OLD + name) for name in figures))
+def _entries(lines: DataFrame, batch_id: int) -> DataFrame:
+    """What one batch says about each order and family."""
+    return lines.groupBy(*_ENTRY).agg(
+        *(F.max(name).alias(name) for name in _ORDER_STATE),
+        *(F.sum(name).alias(name) for name in _AMOUNTS),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+    )
 
 
-def _rebooked(entries: DataFrame) -> DataFrame:
-    """One entry per order and family, each with the state of its whole order, new and old."""
+def _before_and_after(entries: DataFrame, batch_id: int) -> DataFrame:
+    """Entries with the state of their whole order after a batch and, if they are older, before it."""
+    is_older = F.col("batch_id") < batch_id
 
-    def merged(aggregate, names: Sequence[str]) -> list[Column]:
-        return [aggregate(age + name).alias(age + name) for age in ("", _OLD) for name in names]
+    def state(of_entries: Column) -> Column:
+        return F.struct(*(F.max(F.when(of_entries, F.col(name))).alias(name) for name in _ORDER_STATE))
 
-    amounts = entries.groupBy(*_ENTRY).agg(*merged(F.sum, _AMOUNTS))
-    states = entries.groupBy("order_number").agg(*merged(F.max, _ORDER_STATE))
-    return lookup(amounts, states, "order_number")
+    states = entries.groupBy("order_number").agg(
+        state(is_older).alias("before"), state(F.lit(True)).alias("after")
+    )
+    return lookup(entries, states, "order_number").withColumn("before", F.when(is_older, F.col("before")))
 
 
 def _movements(entries: DataFrame) -> DataFrame:
-    """Each entry's old amounts taken off its old day, and its new amounts put on its new day."""
+    """Each entry taken off its order's day before and put on its day after, unless cancelled then."""
 
-    def movement(age: str, sign: Callable[[str], Column]) -> Column:
-        amounts = (sign(age + name).alias(name) for name in _AMOUNTS)
-        booking = F.struct(F.col(age + "order_date").alias("order_date"), *amounts)
-        return F.when(~F.col(age + "is_cancelled"), booking)
+    def movement(state: Column, sign: Callable[[str], Column]) -> Column:
+        amounts = (sign(name).alias(name) for name in _AMOUNTS)
+        return F.when(~state.is_cancelled, F.struct(state.order_date.alias("order_date"), *amounts))
 
-    both = F.array(movement(_OLD, F.negative), movement("", F.positive))
+    both = F.array(movement(F.col("before"), F.negative), movement(F.col("after"), F.positive))
     return entries.select("product_family_key", F.inline(both)).where(F.isnotnull("line_count"))
 
 
