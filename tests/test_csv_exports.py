@@ -14,7 +14,7 @@ from tillhouse.sources.csv_exports import EXPORT_TABLES, accepted, read_csv_expo
 from tillhouse.sources.raw import SCHEMAS, raw_path
 
 # Made up for the test, as are the deliberately malformed records below.
-PIECES = ["a", "007", "'1", " ", "\t", "\xa0", ",", '"', "\n", "\r\n", "\\", "#", "é", "null", "\\N"]
+PIECES = ["a", "007", "'1", " ", "\t", "\xa0", ",", '"', "\n", "\r\n", "\\", "#", "é", "null", "\\N", "\0"]
 
 
 def csv_text(rng: random.Random, header, records) -> str:

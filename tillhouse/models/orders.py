@@ -145,13 +145,13 @@ def customer_orders(orders: DataFrame) -> DataFrame:
     return standing_orders(orders).dropna(subset=["customer_email", "created_at_ts"])
 
 
-def sold_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def sold_lines(lines: DataFrame, orders: DataFrame, *kept: str) -> DataFrame:
     """The lines of standing orders, with the order's time, date and buyer in place of their own.
 
-    Both sides are facts, and compress so well that Spark can mistake either for a small table. The
-    hint rules out a broadcast.
+    `kept` names further columns of the order. Both sides are facts, and compress so well that Spark
+    can mistake either for a small table, so a hint rules out a broadcast.
     """
     of_the_order = ("created_at_ts", "customer_email")
-    heads = standing_orders(orders).select("order_number", "order_date", *of_the_order)
+    heads = standing_orders(orders).select("order_number", "order_date", *of_the_order, *kept)
     own = lines.drop(*of_the_order, *_ORDER_MONEY)
     return lookup(own, heads.hint("merge"), "order_number", how="inner")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import minus, or_zero, ratio, times, to_cents, total_in_cents
 from tillhouse.functions.products import SKU_PREFIX
 from tillhouse.models.families import with_family
+from tillhouse.models.orders import sold_lines
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import lookup
 from tillhouse.registry import job
@@ -35,21 +36,16 @@ def discounts_by_family(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def refunds_by_family(sales: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def refunds_by_family(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each order's refund spread over its families in proportion to their positive revenue."""
-    parts = (
-        with_family(sales.where(F.col("gross_item_revenue") > 0), products)
-        .groupBy("order_number", "product_family_key")
-        .agg(F.sum("gross_item_revenue").alias("revenue"))
-    )
-    refunds = (
-        parts.groupBy("order_number")
-        .agg(F.sum("revenue").alias("order_revenue"))
-        .join(orders.where(F.col("refunded_amount") > 0), "order_number")
-        .select("order_number", ratio("refunded_amount", "order_revenue").alias("refunded_share"))
-    )
+    counted = lines.where(F.col("gross_item_revenue") > 0)
+    order_revenues = counted.groupBy("order_number").agg(F.sum("gross_item_revenue").alias("order_revenue"))
+    share = F.when(F.col("refunded_amount") > 0, ratio("refunded_amount", "order_revenue"))
+    with_share = orders.join(order_revenues, "order_number").withColumn("refunded_share", share)
     return (
-        lookup(parts, refunds, "order_number")
+        with_family(sold_lines(counted, with_share, "refunded_share"), products)
+        .groupBy("product_family_key", "order_number", "refunded_share")
+        .agg(F.sum("gross_item_revenue").alias("revenue"))
         .groupBy("product_family_key")
         .agg(
             F.count("*").alias("order_count"),
@@ -133,8 +129,8 @@ def family_discounts(spark: SparkSession, location: str) -> DataFrame:
 def family_refund_allocation(spark: SparkSession, location: str) -> DataFrame:
     """Estimate which families cause refunds, which the export states per order only."""
     warehouse = Warehouse.open(spark, location)
-    sales, products = warehouse["sold_lines"], warehouse["dim_products_historical"]
-    return refunds_by_family(sales, warehouse["fct_orders"], products)
+    lines, products = warehouse["priced_lines"], warehouse["dim_products_historical"]
+    return refunds_by_family(lines, warehouse["fct_orders"], products)
 
 
 @job

@@ -29,11 +29,14 @@ _CSV_OPTIONS = {
     # skipped as empty, and the CR of a CRLF is taken off the last field afterwards.
     "lineSep": "\n",
     "comment": "\r",
+    # A noncharacter in place of the default NUL, which the reader would drop from quoted fields.
+    "charToEscapeQuoteEscaping": "\uffff",
     # The default null marker is the empty text, which would turn a quoted "" into null as well.
     "nullValue": uuid.uuid4().hex,
 }
 
 _PROVENANCE = ("malformed_record", "source_file")
+# A last field's final CR counts as part of the line ending, unless its text shows that it was quoted.
 _UNQUOTED_AND_CR = r"\A([^,\r\n]*)\r\z"
 
 
