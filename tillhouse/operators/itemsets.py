@@ -43,7 +43,7 @@ def _pair_occurrences(members: DataFrame, min_baskets: int, large_basket: int) -
 
     Every item sits out its `min_baskets - 1` largest large baskets. A frequent pair still meets in
     the smallest basket that it shares, so no pair is lost, and a few huge baskets yield no pairs at
-    all. The baskets that were sat out are then looked up for the pairs that did meet.
+    all. The baskets that were sat out are then looked up for the pairs that they could make frequent.
     """
     sizes = large_groups(members, ["basket"], large_basket)
     if sizes is None:
@@ -53,19 +53,16 @@ def _pair_occurrences(members: DataFrame, min_baskets: int, large_basket: int) -
     sat_out = top_per_key(in_large, ["item_1"], largest_first, min_baskets - 1, "_position")
     met = _extend(materialize(lacking_key(members, sat_out, ["basket", "item_1"])), 1)
 
-    roles = F.array(
-        F.struct(F.col("item_1").alias("absent"), F.col("item_2").alias("partner")),
-        F.struct(F.col("item_2").alias("absent"), F.col("item_1").alias("partner")),
-    )
-    questions = lookup(
-        met.drop("basket").distinct().select("*", F.inline(roles)),
-        sat_out.select("basket", F.col("item_1").alias("absent")),
-        "absent",
-        how="inner",
-    )
-    partners = in_large.withColumnRenamed("item_1", "partner")
-    missed = having_key(questions, partners, ["basket", "partner"]).drop("absent", "partner")
-    return met.unionByName(missed.distinct())
+    absences = sat_out.groupBy("item_1").agg(F.collect_list("basket"))
+    pairs = met.groupBy(*met.drop("basket").columns).count()
+    for item in _items(2):
+        pairs = lookup(pairs, absences.toDF(item, f"{item}_absences"), item, how="inner")
+    first, second = (F.col(f"{item}_absences") for item in _items(2))
+    hopeful = pairs.where(F.col("count") + F.least(F.size(first), F.size(second)) >= min_baskets)
+    missed = hopeful.withColumn("basket", F.explode(F.array_union(first, second)))
+    for item in _items(2):
+        missed = having_key(missed, in_large.withColumnRenamed("item_1", item), ["basket", item])
+    return met.union(missed.select(*met.columns))
 
 
 def _extend(occurrences: DataFrame, size: int) -> DataFrame:
