@@ -13,6 +13,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         # Thousands of tiny jobs never repay the JVM's optimising compiler.
