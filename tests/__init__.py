@@ -1,0 +1 @@
+"""All names, emails, phone numbers and malformed records in these tests are made up."""
