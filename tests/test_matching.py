@@ -34,8 +34,7 @@ def similar_by_hand(left, right, threshold) -> dict:
     return {pair: score for pair, score in scores.items() if score >= threshold}
 
 
-@pytest.mark.parametrize("final_edges", [0, 40, 10_000])
-def test_clusters_follow_chains_stars_and_cycles(spark, final_edges):
+def test_clusters_follow_chains_stars_and_cycles(spark):
     rng = random.Random(7)
     members = [f"m{n}" for n in rng.sample(range(900), 900)]
     traits = [(members[n + step], f"chain{n}") for n in range(200) for step in (0, 1)]
@@ -47,7 +46,6 @@ def test_clusters_follow_chains_stars_and_cycles(spark, final_edges):
         frame(spark, "member string, trait string", traits),
         F.min("member"),
         F.count("*"),
-        final_edges=final_edges,
     )
 
     assert values(clustered) == sorted((m, *c) for m, c in lowest_linked(members, traits).items())

@@ -12,44 +12,45 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
-FINAL_EDGES = 50_000
 
-
-def cluster_members(
-    members: DataFrame, traits: DataFrame, *figures: Column, final_edges: int = FINAL_EDGES
-) -> DataFrame:
+def cluster_members(members: DataFrame, traits: DataFrame, *figures: Column) -> DataFrame:
     """Cluster members that are linked by chains of shared traits, however long.
 
     `members` has one row per `member`; `traits` has the non-null pairs of `member` and `trait`.
     The result has `member` and the `figures`, which aggregate the member rows of its cluster.
-    Contraction goes on until at most `final_edges` edges are left, which one task finishes.
     """
     # Holders of a trait are tied to one of them, not to each other: n holders make n - 1 edges.
     anchors = traits.groupBy("trait").agg(F.min("member").alias("anchor"))
-    edges = _edges(lookup(traits, anchors, "trait"), "member", "anchor")
-    roots = materialize(_roots(edges, final_edges)).withColumnRenamed("node", "member")
-    rooted = lookup(members, roots, "member").withColumn("root", F.coalesce("root", "member"))
+    roots = component_roots(lookup(traits, anchors, "trait"), "member", "anchor")
+    rooted = with_root(members, roots, "member")
     clusters = rooted.groupBy("root").agg(*figures)
     return lookup(rooted.select("member", "root"), clusters, "root").drop("root")
 
 
+def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
+    """(node, root) for every node that is linked to another; connected nodes share a root."""
+    return materialize(_roots(_edges(links, one, other)))
+
+
+def with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
+    """Add the `root` of each row's node. A node without links is its own root."""
+    return lookup(rows, roots.toDF(node, "root"), node).withColumn("root", F.coalesce("root", node))
+
+
 def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
     return materialize(pairs.where(F.col(one) != F.col(other)).select(*ends).distinct())
 
 
-def _roots(edges: DataFrame, final_edges: int, depth: int = 0) -> DataFrame:
-    """(node, root) for every end of an edge; two nodes share a root if they are connected."""
-    if edges.count() <= final_edges:
-        return _finish(edges)
+def _roots(edges: DataFrame, depth: int = 0) -> DataFrame:
+    if edges.isEmpty():
+        return edges.toDF("node", "root").limit(0)
     leaders = materialize(_leaders(edges, seed=depth))
     relabelled = edges
     for end in ("low", "high"):
         relabelled = lookup(relabelled, leaders.toDF(end, f"{end}_leader"), end)
-    roots = _roots(_edges(relabelled, "low_leader", "high_leader"), final_edges, depth + 1)
-    return lookup(leaders, roots.toDF("leader", "root"), "leader").select(
-        "node", F.coalesce("root", "leader").alias("root")
-    )
+    roots = _roots(_edges(relabelled, "low_leader", "high_leader"), depth + 1)
+    return with_root(leaders, roots, "leader").select("node", "root")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -63,26 +64,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
     two_steps = lookup(arcs, one_step, "neighbour").groupBy("node").agg(F.min("ticket").alias("best"))
     return two_steps.select("node", "best.leader")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this library installed.
-    def union_find(batches):
-        import pyarrow
-
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for low, high in zip(*(column.to_pylist() for column in batch.columns)):
-                parents[root(high)] = root(low)
-        if parents:
-            nodes = list(parents)
-            yield pyarrow.record_batch({"node": nodes, "root": [root(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "root").schema)
