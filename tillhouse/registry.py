@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = ("learning", "matching", "models", "plans", "quality", "reports", "streaming")
 _JOBS: dict[str, Job] = {}
 
 
@@ -22,8 +23,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    package = importlib.import_module(__package__)
-    for module in pkgutil.walk_packages(package.__path__, f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every job of the warehouse, by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +19,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them back.
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the `with` block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
+
+
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute rows once into a scratch table, or a new table `within` a folder, and read them back.
 
     This cuts the lineage, and tells the optimizer how large the rows are.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
+    folder = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(rows.sparkSession, "rows")
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
