@@ -51,3 +51,18 @@ def with_clashing_columns(spark, *names: str):
 
 def in_any_order(rows) -> list[tuple]:
     return sorted((tuple(row) for row in rows), key=repr)
+
+
+def write_tables(spark, folder, **tables: tuple[str, list]) -> str:
+    """Write a corpus folder; each table is given as its schema and its rows."""
+    for name, (schema, rows) in tables.items():
+        frame(spark, schema, rows).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def edited(rng: random.Random, text: str, edits: int) -> str:
+    """The text with some of its words replaced."""
+    pieces = text.split(" ")
+    for place in rng.sample(range(len(pieces)), edits):
+        pieces[place] = f"new{rng.randrange(10**6)}"
+    return " ".join(pieces)

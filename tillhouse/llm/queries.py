@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.html_extraction import extract_main_text, train_extractor
+from tillhouse.llm.language_model import score_texts, train_katz
+from tillhouse.llm.mixing import mix_sources
+from tillhouse.llm.near_dedup import near_duplicate_classes
+from tillhouse.llm.page_labels import bootstrap_labels
+from tillhouse.llm.quality import classify_quality, mine_abusive_terms, train_quality_classifier
 from tillhouse.llm.substring_dedup import remove_repeated_windows
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
 
@@ -28,6 +34,36 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of as many tokens as the corpus has, in which its sources are nearly even."""
+    return mix_sources(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a Katz model that a fifth of them is held out from."""
+    held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(1))
+    docs = _texts(spark, folder).withColumn("held_out", held_out)
+    model = train_katz(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by an extractor that is trained on labels made from the pages."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, train_extractor(bootstrap_labels(pages)))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be sound and civil prose, and whether to keep it."""
+    docs = _texts(spark, folder)
+    terms = mine_abusive_terms(docs, read_table(spark, folder, "labels"))
+    return classify_quality(docs, train_quality_classifier(docs, terms))
+
+
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
     return find_contamination(_texts(spark, folder), read_table(spark, folder, "benchmark")).select(
@@ -48,5 +84,10 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, at a similarity of 0.8 over five-word shingles."""
+    return near_duplicate_classes(_texts(spark, folder)).drop("text_digest")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

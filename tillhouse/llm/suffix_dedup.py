@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays, blocks
 from tillhouse.llm.suffix_sorting import BUFFER_BYTES, PADDING, Memory, sorted_suffixes, spill_file
 from tillhouse.llm.tasks import Columns, arrow_schema, as_table, carried, carrying, sized_tables, store
-from tillhouse.llm.texts import SPANS, Texts
+from tillhouse.llm.texts import SPANS, WORD, Texts
 from tillhouse.operators.joins import having_key, lacking_key, lookup
 from tillhouse.sources.scratch import temporary_folder
 
@@ -68,6 +68,18 @@ def remove_repeated_bytes(
     return blocks.to_rows(partial(_remove, length), schema, corpus, repeats)
 
 
+def drop_repeated_bytes(docs: DataFrame, **options: int) -> DataFrame:
+    """Replace each text by what `remove_repeated_bytes` keeps of it, and drop the rows left blank by that.
+
+    The result has exactly the columns of `docs`, and texts that lose nothing stay as they are.
+    """
+    others = F.struct("*").withField("text", F.lit("")).alias("doc")
+    cut = remove_repeated_bytes(docs.select("doc_id", "text", others), **options)
+    left = cut.where((F.size("removed_spans") == 0) | F.col("kept_text").rlike(WORD))
+    text = F.when(F.isnotnull("text"), F.col("kept_text"))
+    return left.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+
+
 class _Anchors:
     """The runs of consecutive strings in a block that share an anchor, and the distinct anchors."""
 
