@@ -14,9 +14,12 @@ CENTS = "decimal(38,2)"
 
 
 def times(quantity: ColumnOrName, amount: ColumnOrName) -> Column:
-    """Quantity times amount; null from 10^13 units or an amount of 10^15, which are misreadings."""
-    units = _column(quantity).try_cast("decimal(13,0)")
-    return (units * _column(amount).try_cast("decimal(24,9)")).cast(MONEY)
+    """Quantity times amount, exactly; null if either is null or the product is too large for an amount."""
+    units, price = _column(quantity), _column(amount)
+    usual = (units.try_cast("decimal(13,0)") * price.try_cast("decimal(24,9)")).cast(MONEY)
+    # Operands too large to narrow are multiplied as whole billionths.
+    billionths = F.try_multiply(units.cast("decimal(38,0)"), _shifted(price, 9, "decimal(38,0)"))
+    return F.coalesce(usual, _shifted(billionths, -9, MONEY))
 
 
 def plus(amount: ColumnOrName, addition: ColumnOrName) -> Column:
@@ -59,6 +62,10 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
 
 
+def _shifted(number: Column, places: int, result_type: str) -> Column:
+    return F.concat(number.try_cast("string"), F.lit(f"e{places}")).try_cast(result_type)
+
+
 def _summand(amount: ColumnOrName) -> Column:
     return _column(amount).try_cast("decimal(37,9)")
 

@@ -13,7 +13,14 @@ from tillhouse.functions.money import MONEY
 from tillhouse.functions.text import trimmed
 
 _INTEGER = r"[+-]?\d+"
-_DECIMAL = r"[+-]?[\d.]+(?:[eE][+-]?\d{1,4})?"
+# A zero with any exponent, or a negative exponent far beyond the number of digits before the point.
+_ROUNDS_TO_ZERO = (
+    r"[+-]?(?=\.?\d)(?:0*+\.?0*+[eE][+-]?\d+"
+    r"|\d{0,9000}+(?:\.\d*+)?[eE]-0*+\d{5,}"
+    r"|\d*+(?:\.\d*+)?[eE]-0*+\d{10,})"
+)
+# Any other number with an exponent of a billion or more is too large.
+_DECIMAL = rf"[+-]?(?:[\d.]++|(?!{_ROUNDS_TO_ZERO})[\d.]++[eE][+-]?0*\d{{1,9}})"
 _TIME = r"(?!0000)\d{4}-\d+-\d+ \d+:\d+:\d+ [+-]\d{4}"
 _PADDING = r"\p{IsWhite_Space}*"
 
@@ -25,7 +32,7 @@ def parse_integer(text: ColumnOrName) -> Column:
 
 def parse_money(text: ColumnOrName) -> Column:
     """An amount from plain or exponent notation, rounded half away from zero to nine places."""
-    return _shaped(text, _DECIMAL).try_cast(MONEY)
+    return _shaped(text, _DECIMAL).when(_has_shape(text, _ROUNDS_TO_ZERO), "0").try_cast(MONEY)
 
 
 def parse_time(text: ColumnOrName) -> Column:
@@ -40,4 +47,8 @@ def parse_time(text: ColumnOrName) -> Column:
 
 def _shaped(text: ColumnOrName, pattern: str) -> Column:
     """The text without its padding if that matches the pattern, else null."""
-    return F.when(F.rlike(text, F.lit(rf"\A{_PADDING}{pattern}{_PADDING}\z")), trimmed(text))
+    return F.when(_has_shape(text, pattern), trimmed(text))
+
+
+def _has_shape(text: ColumnOrName, pattern: str) -> Column:
+    return F.rlike(text, F.lit(rf"\A{_PADDING}{pattern}{_PADDING}\z"))

@@ -9,14 +9,18 @@ WITH renamed AS (
     FROM shopify_orders
 )
 SELECT
-    order_number, sku, product_name, currency, order_source, risk_level, vendor, tags,
-    COLUMNS('_(status|method|city|province|country)$|^exported_at$'),
+    COLUMNS('^(order_number|exported_at)$'),
+    sku, product_name, currency, order_source, risk_level, vendor, tags,
+    financial_status, fulfillment_status, lineitem_fulfillment_status, payment_method, shipping_method,
+    billing_city, billing_province, billing_country, shipping_city, shipping_province, shipping_country,
     lower(trim(email, {{white_space}})) AS customer_email,
     TRY_CAST(regexp_extract(
         trim(COLUMNS(['shopify_order_id', 'quantity']), {{white_space}}),
         {{integer_shape}}) AS BIGINT),
     TRY_CAST(regexp_extract(
-        trim(COLUMNS('(price|discount|total|shipping|taxes|amount)$'), {{white_space}}),
+        trim(COLUMNS([
+            'lineitem_price', 'compare_at_price', 'lineitem_discount', 'order_subtotal', 'order_shipping',
+            'order_taxes', 'order_total', 'order_discount_amount', 'refunded_amount']), {{white_space}}),
         {{decimal_shape}}) AS DECIMAL(38, 9)),
     timezone('UTC', try_strptime(regexp_extract(
         trim(COLUMNS('^(created|paid|fulfilled|cancelled)_at$'), {{white_space}}),
