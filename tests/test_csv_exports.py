@@ -14,7 +14,7 @@ from tillhouse.sources.csv_exports import EXPORT_TABLES, accepted, read_csv_expo
 from tillhouse.sources.raw import SCHEMAS, raw_path
 
 # Made up for the test, as are the deliberately malformed records below.
-PIECES = ["a", "007", "'1", " ", "\t", "\xa0", ",", '"', "\n", "\r\n", "\\", "#", "é", "null", "\\N", "\0"]
+PIECES = ["a", "007", "'1", " ", "\t", "\xa0", ",", '"', "\n", "\r", "\r\n", "\\", "#", "é", "null", "\\N", "\0"]
 
 
 def csv_text(rng: random.Random, header, records) -> str:
@@ -61,6 +61,17 @@ def test_values_survive_a_round_trip_and_wrong_counts_are_set_aside(spark, tmp_p
     assert rejected(landed).count() == len(records) - len(whole)
 
 
+def test_every_record_is_either_accepted_or_rejected(spark, tmp_path):
+    records = ["\ra,b,c", 'd,5" pin,"vip\r"', 'e,f,"\r"', "\r\r", "," * 30_000, "g,h\ri,j"]
+    (tmp_path / "export.csv").write_bytes("\r\n".join(["a,b,c", *records]).encode())
+
+    loaded = read_csv_export(spark, str(tmp_path), ["a", "b", "c"])
+
+    whole = [("\ra", "b", "c"), ("d", '5" pin', "vip\r"), ("e", "f", "\r"), ("g", "h\ri", "j")]
+    assert values(accepted(loaded)) == whole
+    assert values(rejected(loaded), "malformed_record") == [("\r\r",), ("," * 30_000,)]
+
+
 @pytest.mark.parametrize("kind", EXPORT_TABLES)
 def test_archived_exports_load_as_a_plain_parser_reads_them(spark, sample_source, kind):
     table = EXPORT_TABLES[kind]

@@ -1,13 +1,14 @@
-"""The shop's CSV exports, read as text and otherwise unchanged."""
+"""The shop's CSV exports, read as text and otherwise unchanged.
+
+Spark's CSV reader rewrites or drops carriage returns and fails on a record of very many fields. So
+each file is split by expressions that know quoting. A file is read whole, which limits it to 2 GB.
+"""
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.raw import text_schema
-
 # Kind of export -> the raw table that it is loaded into.
 EXPORT_TABLES = {
     "orders": "shopify_orders",
@@ -17,52 +18,45 @@ EXPORT_TABLES = {
 # The same for the later exports that hold only what is new or changed.
 LATER_EXPORT_TABLES = {"orders": "order_reexports", "customers": "customer_reexports"}
 
-_CSV_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "malformed_record",
-    "columnPruning": False,
-    # Left to detect the line ending, the reader rewrites line breaks inside quoted fields and
-    # cannot follow a file that mixes endings. So records end at LF, a line that starts with CR is
-    # skipped as empty, and the CR of a CRLF is taken off the last field afterwards.
-    "lineSep": "\n",
-    "comment": "\r",
-    # A noncharacter in place of the default NUL, which the reader would drop from quoted fields.
-    "charToEscapeQuoteEscaping": "\uffff",
-    # The default null marker is the empty text, which would turn a quoted "" into null as well.
-    "nullValue": uuid.uuid4().hex,
-}
-
 _PROVENANCE = ("malformed_record", "source_file")
-# A last field's final CR counts as part of the line ending, unless its text shows that it was quoted.
-_UNQUOTED_AND_CR = r"\A([^,\r\n]*)\r\z"
 
+# Possessive quantifiers keep the matcher from recursing, so fields and records may be of any length.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
+_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
-def read_csv_export(
-    spark: SparkSession, folder: str, fields: Sequence[str], word_separator: str = "_"
-) -> DataFrame:
-    """All records of the CSV files in a folder, with fields taken by position.
 
-    An unquoted empty field is null and a quoted one is the empty text. A record with another
+def read_csv_export(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+    """All records of the CSV files in a folder, with the declared text fields taken by position.
+
+    Records end at LF or CRLF outside quotes; each file's first one is its header, and empty lines are
+    none. An unquoted empty field is null and a quoted one is the empty text. A record with another
     number of fields has `is_rejected` set and keeps its `malformed_record` and `source_file`.
     Quoted line breaks make a file unsplittable, so the files are the unit of parallel work.
-    Spark warns about a header that does not name the fields, with `word_separator` between words.
     """
-    headings = [field.replace("_", word_separator) for field in fields]
-    reader = spark.read.schema(text_schema((*headings, "malformed_record"))).options(**_CSV_OPTIONS)
-    records = reader.csv(folder).select("*", "_metadata.file_path").toDF(*fields, *_PROVENANCE)
-    last = F.col(fields[-1])
-    return records.withColumns(
-        {
-            fields[-1]: F.when(last != "\r", F.regexp_replace(last, _UNQUOTED_AND_CR, "$1")),
-            "malformed_record": F.btrim("malformed_record", F.lit("\r\n")),
-            "is_rejected": F.isnotnull("malformed_record"),
-        }
+    content = F.regexp_replace("value", r"\A﻿", "")
+    numbered = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0)).alias("number", "record")
+    written = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    records = (
+        spark.read.text(folder, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("source_file"), numbered)
+        .where("number > 0")
+        .withColumn("values", F.transform(written, _unquoted))
+    )
+    is_rejected = F.size("values") != len(fields)
+    return records.select(
+        *(F.get("values", position).alias(field) for position, field in enumerate(fields)),
+        F.when(is_rejected, F.col("record")).alias("malformed_record"),
+        "source_file",
+        is_rejected.alias("is_rejected"),
     )
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inside).when(field != "", field)
+
+
 def accepted(records: DataFrame) -> DataFrame:
     """The well-formed records of `read_csv_export`, with only the exported fields."""
     return records.where(~F.col("is_rejected")).drop(*_PROVENANCE, "is_rejected")
@@ -76,4 +70,4 @@ def rejected(records: DataFrame) -> DataFrame:
 def unpack_exports(export_files: DataFrame, kind: str, folder: str) -> None:
     """Write the archived exports of one kind to a new folder, one CSV file per row of the archive."""
     contents = export_files.where(F.col("export_kind") == kind).select("content")
-    contents.write.option("maxRecordsPerFile", 1).text(folder)
+    contents.write.option("maxRecordsPerFile", 1).text(folder, lineSep="\r\n")
