@@ -2,11 +2,11 @@
 
 Most families sell too rarely for a model of their own, so one is learned across all of them. A
 family's pace is its smoothed number of orders, which one wholesale order cannot distort. The pace
-is scaled by how the whole shop moved in the same months a year before. Backtests then tell how
-many units such a pace turned into: the median, which minimises the absolute error.
+is scaled by how the whole shop moved in the same months a year before. Backtests, one for every
+quarter of the shop's history, then tell how many units such a pace turned into: the median, which
+minimises the absolute error.
 """
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,36 +23,32 @@ from tillhouse.sources.scratch import materialize
 FORECAST_START = date(2025, 10, 1)
 HORIZON = 3
 _YEAR = 12
-# The forecast itself and four backtests, in months from the start of the forecast.
-_ORIGINS = (0, -3, -6, -9, -12)
-_MAX_SEASONAL_SWING = 4.0
-# Paces are grouped by powers of two between these, as slow and fast sellers behave differently.
+# Slow and fast sellers behave differently, so medians are taken per power of two of the pace.
+# The first and the last of these bands are open-ended.
 _SLOWEST_BAND, _FASTEST_BAND = -3, 2
-_MAX_UNITS_PER_ORDER = 100.0
 
 
 def forecast_demand(sales: DataFrame, products: DataFrame, start: date = FORECAST_START) -> DataFrame:
     """Forecast, yearly mean and actual units per month, for families sold in the year before."""
-    month = F.col("month")
     monthly = materialize(
         with_family(sales, products)
         .withColumn("month", month_number("order_date") - month_number(F.lit(start)))
         .dropna(subset=["product_family_key", "month"])
-        .groupBy("product_family_key", month)
+        .groupBy("product_family_key", "month")
         .agg(F.count_distinct("order_number").alias("orders"), F.sum("quantity").alias("units"))
     )
-    two_years = monthly.where(month.between(min(_ORIGINS) - _YEAR, -1))
-    shop_orders = dict(two_years.groupBy(month).sum("orders").collect())
-    cases = _cases(monthly, shop_orders)
-
-    # Rounded and clamped ratios have few distinct values, which keeps the exact median small.
-    outcome = F.round(_clamp(cases.units / cases.pace, 0.0, _MAX_UNITS_PER_ORDER), 2)
-    learned = (
-        cases.where(cases.origin < 0)
-        .groupBy("band", "step")
-        .agg(F.median(outcome).alias("units_per_order"))
+    band = F.least(F.greatest(F.floor(F.log2("pace")), F.lit(_SLOWEST_BAND)), F.lit(_FASTEST_BAND))
+    cases = (
+        lookup(_cases(monthly, "product_family_key"), _seasons(monthly), "origin", "step")
+        .withColumn("pace", F.col("level") * F.coalesce("swing", F.lit(1.0)))
+        .withColumn("band", band)
     )
-    return lookup(cases.where(cases.origin == 0), materialize(learned), "band", "step").select(
+
+    # Logarithms to two places have a few thousand values in all, which keeps the exact median small.
+    outcome = F.round(F.log1p(F.greatest(F.col("units") / F.col("pace"), F.lit(0.0))), 2)
+    medians = F.expm1(F.median(outcome)).alias("units_per_order")
+    learned = materialize(cases.where("origin < 0").groupBy("band", "step").agg(medians))
+    return lookup(cases.where("origin = 0"), learned, "band", "step").select(
         "product_family_key",
         F.add_months(F.lit(start), "step").alias("forecast_month"),
         F.col("units").alias("actual_units"),
@@ -61,42 +57,40 @@ def forecast_demand(sales: DataFrame, products: DataFrame, start: date = FORECAS
     )
 
 
-def _cases(monthly: DataFrame, shop_orders: Mapping[int, int]) -> DataFrame:
-    """Per family, origin and month ahead (`step`): the expected pace and the units that followed."""
+def _cases(monthly: DataFrame, *keys: str) -> DataFrame:
+    """Per key, quarterly `origin` and month ahead (`step`): the `level` of orders before, and what followed.
+
+    Origins count months from the start of the forecast, so the negative ones are backtests.
+    """
+    quarter = F.col("month") - F.pmod("month", F.lit(HORIZON))
+    origins = F.sequence(quarter, quarter + _YEAR, F.lit(HORIZON))
     offset = F.col("month") - F.col("origin")
-    is_history = offset.between(-_YEAR, -1)
 
-    def units_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("units"))))
+    def total(name: str, condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col(name)))).alias(name)
 
-    seasons = F.map_from_arrays(
-        F.lit(list(_ORIGINS)), F.lit([_season(shop_orders, origin) for origin in _ORIGINS])
-    )
+    following = (F.struct(total("orders", offset == n), total("units", offset == n)) for n in range(HORIZON))
     return (
-        monthly.withColumn("origin", F.explode(F.lit(list(_ORIGINS))))
-        .groupBy("product_family_key", "origin")
+        monthly.withColumn("origin", F.explode(origins))
+        .where("origin <= 0")
+        .groupBy(*keys, "origin")
         .agg(
-            F.sum(F.when(is_history, F.col("orders") * F.pow(2.0, offset))).alias("level"),
-            (units_where(is_history) / _YEAR).alias("baseline_units"),
-            F.array(*(units_where(offset == step) for step in range(HORIZON))).alias("following"),
+            F.sum(F.when(offset < 0, F.col("orders") * F.pow(2.0, offset))).alias("level"),
+            (total("units", offset < 0) / _YEAR).alias("baseline_units"),
+            F.array(*following).alias("following"),
         )
         .where(F.isnotnull("level"))
-        .select("*", F.posexplode("following").alias("step", "units"))
-        .withColumn("pace", F.col("level") * seasons[F.col("origin")][F.col("step")])
-        .withColumn("band", _clamp(F.floor(F.log2("pace")), _SLOWEST_BAND, _FASTEST_BAND))
+        .select("*", F.posexplode("following").alias("step", "sold"))
+        .select(*keys, "origin", "step", "level", "baseline_units", "sold.*")
     )
 
 
-def _season(shop_orders: Mapping[int, int], origin: int) -> list[float]:
-    """The shop's orders after an origin relative to its level there; last year's for the forecast."""
-    known = origin if origin < 0 else -_YEAR
-    level = sum(shop_orders.get(known - age, 0) / 2**age for age in range(1, _YEAR + 1))
-    swings = (shop_orders.get(known + step, 0) / level if level else 1.0 for step in range(HORIZON))
-    return [min(max(swing, 1 / _MAX_SEASONAL_SWING), _MAX_SEASONAL_SWING) for swing in swings]
-
-
-def _clamp(value: Column, lowest: float, highest: float) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+def _seasons(monthly: DataFrame) -> DataFrame:
+    """The shop's orders after each origin relative to its level there; last year's for the forecast."""
+    # One order is added to both, so that a month without any does not make every pace zero.
+    swing = ((F.col("orders") + 1) / (F.col("level") + 1)).alias("swing")
+    past = materialize(_cases(monthly).where("origin < 0").select("origin", "step", swing))
+    return past.union(past.where(F.col("origin") == -_YEAR).withColumn("origin", F.lit(0)))
 
 
 @job

@@ -1,32 +1,39 @@
-"""Families to suggest to each customer: what goes with their purchases, and what sells now.
+"""Families to suggest to each customer: what suits their purchases, and what sells now.
 
-Two families go together if customers bought them close to each other in their own history. That
-makes the work grow with the number of purchases, not with its square for a heavy buyer, and no
-customer is ever scored against all families.
+Implicit-feedback factors are learned from every pair of a customer and a family that they bought (Hu,
+Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets", 2008). No customer is
+scored against all families: customers with like factors form a taste, the families are ranked once per
+taste, and a customer's own factors then order the top of that ranking.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.models.families import with_family
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lacking_key, lookup
 from tillhouse.operators.ordering import sequence_all, sequence_within, top_per_key
 from tillhouse.registry import job
 from tillhouse.sources.scratch import materialize
 
 HISTORY_END = date(2025, 7, 1)
 LIST_LENGTH = 5
+FACTORS = 16
+TASTES = 32
 # A purchase counts half as much towards a family's heat after this many days.
-_HALF_LIFE_DAYS = 60
-# The distances, in purchases, at which two purchases of a customer are close.
-_CLOSE = (-3, -2, -1, 1, 2, 3)
-# A tie between two families is noise below this many customers or this share of a family's ties.
-_MIN_CUSTOMERS = 2
-_MIN_AFFINITY = 0.02
+HALF_LIFE_DAYS = 60
+# How much more a purchase says than its absence, and how much a customer's own liking counts beside heat.
+CONFIDENCE = 5.0
+LIKING_WEIGHT = 0.3
+
+_CUSTOMER, _FAMILY = "customer_email", "product_family_key"
 
 
 def recommend_families(
@@ -35,71 +42,62 @@ def recommend_families(
     """The `count` best families that each customer has not bought, from the sales `before` a day."""
     history = materialize(
         with_family(sales.where(F.col("order_date") < before), products)
-        .dropna(subset=["customer_email", "product_family_key"])
-        .groupBy("customer_email", F.col("product_family_key").alias("family"))
-        .agg(F.datediff(F.lit(before), F.max("order_date")).alias("age"))
-    )
-    # Purchases of one day are shuffled by a hash, since the alphabet would favour similar keys.
-    newest_first = ["age", F.xxhash64("customer_email", "family"), "family"]
-    purchases = sequence_within(history, ["customer_email"], newest_first, "step")
-    trends = materialize(_trends(history))
-
-    related = lookup(history, _affinities(purchases, trends), "family", how="inner")
-    # Whoever owns n families finds enough others among the first n + count of the trend ranking.
-    step = F.col("step")
-    ranks = F.explode(F.sequence(F.when(step == 1, step).otherwise(step + count), step + count))
-    trending = lookup(purchases.select("customer_email", ranks.alias("rank")), trends, "rank", how="inner")
-    candidates = (
-        related.select("customer_email", "partner", "affinity")
-        .union(trending.select("customer_email", "family", "heat_share"))
-        .toDF("customer_email", "product_family_key", "score")
-        .groupBy("customer_email", "product_family_key")
-        .agg(F.round(or_zero(F.sum("score")), 9).alias("score"))
-        .join(
-            history.withColumnRenamed("family", "product_family_key"),
-            ["customer_email", "product_family_key"],
-            "left_anti",
-        )
-    )
-    best_first = [F.desc("score"), "product_family_key"]
-    return top_per_key(candidates, ["customer_email"], best_first, count, "list_position").select(
-        "customer_email", "list_position", "product_family_key", "score"
+        .dropna(subset=[_CUSTOMER, _FAMILY])
+        .groupBy(_CUSTOMER, _FAMILY)
+        .agg(F.pow(0.5, F.datediff(F.lit(before), F.max("order_date")) / HALF_LIFE_DAYS).alias("warmth"))
     )
+    scored = history.withColumnRenamed("warmth", "score") if history.isEmpty() else _candidates(history, 3 * count)
+    best = top_per_key(scored, [_CUSTOMER], [F.desc("score"), _FAMILY], count, "list_position")
+    return best.select(_CUSTOMER, "list_position", _FAMILY, "score")
 
 
-def _trends(history: DataFrame) -> DataFrame:
-    """Families ranked by heat, with their share of all heat and their `freshness` per buyer."""
-    warmth = F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)
-    families = history.groupBy("family").agg(
-        F.sum(warmth).alias("heat"), F.avg(warmth).alias("freshness")
-    )
-    all_heat = history.agg(F.sum(warmth)).scalar()
-    ranked = sequence_all(families, [F.round("heat", 9).desc(), "family"], "rank")
-    return ranked.withColumn("heat_share", ratio("heat", all_heat))
-
-
-def _affinities(purchases: DataFrame, trends: DataFrame) -> DataFrame:
-    """For each family, the share of its ties that goes to each `partner`, fresh ones weighing more."""
-    spot = ("customer_email", "step")
-    nearby = purchases.withColumn("distance", F.explode(F.lit(list(_CLOSE)))).select(
-        "customer_email",
-        (F.col("step") + F.col("distance")).alias("step"),
-        F.col("family").alias("partner"),
-    )
-    pairs = lookup(nearby, purchases, *spot, how="inner").groupBy("family", "partner").count()
-    freshness = trends.select(F.col("family").alias("partner"), "freshness")
-    ties = materialize(
-        lookup(pairs.where(F.col("count") >= _MIN_CUSTOMERS), freshness, "partner").select(
-            "family", "partner", (F.col("count") * F.col("freshness")).alias("weight")
-        )
-    )
+def _candidates(history: DataFrame, count: int) -> DataFrame:
+    """At least `count` new families for each customer, as far as there are any, with their `score`."""
+    customers, families = _factorised(history)
+    customers = materialize(_with_taste(customers))
+
+    means = F.array(*(F.avg(F.col("likes")[factor]) for factor in range(FACTORS)))
+    tastes = dict(customers.groupBy("taste").agg(means).collect())
+    each_taste = F.explode(F.map_from_arrays(F.lit(list(tastes)), F.lit(list(tastes.values()))))
+    per_taste = families.select("*", each_taste.alias("taste", "likes")).withColumn("score", _score())
+    rankings = sequence_within(per_taste.drop("likes"), ["taste"], [F.desc("score"), _FAMILY], "rank")
+
+    # Whoever owns n families finds enough others among the first n + count of a ranking.
+    ranks = F.explode(F.sequence(F.lit(1), F.col("owned") + count)).alias("rank")
+    offered = lookup(customers.select(_CUSTOMER, "taste", "likes", ranks), rankings, "taste", "rank", how="inner")
+    return lacking_key(offered.withColumn("score", _score()), history, [_CUSTOMER, _FAMILY])
+
+
+def _factorised(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers with their `likes`, and families with their `traits`, share of all heat and heat per buyer."""
+    buyers = history.groupBy(_CUSTOMER).agg(F.count("*").alias("owned"))
+    sold = history.groupBy(_FAMILY).agg(F.sum("warmth").alias("heat"), F.avg("warmth").alias("freshness"))
+    sold = sold.withColumn("heat_share", or_zero(ratio("heat", history.agg(F.sum("warmth")).scalar())))
+    buyers = materialize(sequence_all(buyers, [_CUSTOMER], "user"))
+    sold = materialize(sequence_all(sold, [_FAMILY], "item"))
+
+    purchases = lookup(lookup(history, buyers, _CUSTOMER), sold, _FAMILY).withColumn("rating", F.lit(1.0))
+    blocks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    learner = ALS(rank=FACTORS, maxIter=6, implicitPrefs=True, alpha=CONFIDENCE, seed=1)
+    model = learner.setNumBlocks(blocks).fit(purchases)
     return (
-        lookup(ties, ties.groupBy("family").agg(F.sum("weight").alias("all_weight")), "family")
-        .select("family", "partner", ratio("weight", "all_weight").alias("affinity"))
-        .where(F.col("affinity") >= _MIN_AFFINITY)
+        buyers.join(model.userFactors.toDF("user", "likes"), "user"),
+        materialize(sold.join(model.itemFactors.toDF("item", "traits"), "item")),
     )
 
 
+def _with_taste(customers: DataFrame) -> DataFrame:
+    vectors = customers.withColumn("vector", array_to_vector(F.col("likes")))
+    directions = Normalizer(inputCol="vector", outputCol="features").transform(vectors)
+    clusters = KMeans(k=TASTES, maxIter=8, seed=1, predictionCol="taste").fit(directions)
+    return clusters.transform(directions).drop("vector", "features")
+
+
+def _score() -> Column:
+    liking = sum(F.col("likes")[factor] * F.col("traits")[factor] for factor in range(FACTORS))
+    return F.round(F.col("heat_share") + LIKING_WEIGHT * F.col("freshness") * liking, 9)
+
+
 @job
 def family_recommendations(spark: SparkSession, location: str) -> DataFrame:
     """Learn from purchase history which five families to suggest to each customer."""
