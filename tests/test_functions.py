@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import frame
 from tillhouse.functions import dates, money, parsing, products, text
+from tillhouse.functions.vocabulary import GENERIC_SKUS
 
 
 def evaluate(spark, schema, expression, inputs) -> dict:
@@ -48,6 +49,12 @@ def test_money_is_rounded_half_away_from_zero_to_nine_places(spark):
         "8.3333333335": "8.333333334",
         "-8.3333333335": "-8.333333334",
         "1e-400": "0",
+        "1e00002": "100",
+        "0e40": "0",
+        "1e-10000": "0",
+        "-1e-99999999999999999999": "0",
+        "5e-10": "0.000000001",
+        "0." + "0" * 20_000 + "7e20001": "7",
     }
     unreadable = ["$28.00", "1,234.50", "1.2.3", ".", "1e", "NaN", "١٢", "1e29", "1e2147483647", ""]
     cases = {raw: Decimal(value) for raw, value in readable.items()} | dict.fromkeys(unreadable)
@@ -87,6 +94,10 @@ def test_line_arithmetic_keeps_the_ninth_place(spark):
     cases = {
         (2, Decimal("0.000000001"), Decimal("0.5")): Decimal("-0.499999998"),
         (10**12 - 1, Decimal("1.000000001"), None): Decimal("1000000000998.999999999"),
+        (10**13, Decimal(1), None): Decimal(10**13),
+        (-(10**18), Decimal("0.000000001"), None): Decimal(-(10**9)),
+        (3, Decimal("1000000000000000000.000000001"), None): Decimal("3000000000000000000.000000003"),
+        (0, Decimal(10**28), None): Decimal(0),
         (None, Decimal("10.50"), Decimal(1)): None,
         (2**63 - 1, Decimal(10**28), None): None,
     }
@@ -125,7 +136,7 @@ def test_product_and_family_keys(spark):
     ]
     described = frame(spark, "sku string, product_name string", [case[:2] for case in cases])
     keyed = described.withColumn("product_key", products.product_key())
-    assert [tuple(row) for row in keyed.select("*", products.family_key()).collect()] == cases
+    assert [tuple(row) for row in keyed.select("*", products.family_key(GENERIC_SKUS)).collect()] == cases
 
 
 def test_generic_skus_are_a_parameter(spark):

@@ -16,7 +16,7 @@ ROWS_WITHOUT_DATA = {
     **{name: 1 for name in JOBS if name.startswith("validate_")},
     "order_field_conflicts": 26,
     "raw_column_profile": 87,
-    "warehouse_expectations": 15,
+    "warehouse_expectations": 16,
     "warehouse_full_refresh": 10,
     "warehouse_incremental_refresh": 4,
     "warehouse_refresh_restart": 10,

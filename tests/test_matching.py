@@ -5,11 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import frame, line, raw_frame, shop, values
+from tests.support.tables import frame, line, raw_frame, shop, values, write_source
 from tests.support.twins import twin
 from tillhouse.functions.text import slug
-from tillhouse.matching.customers import households
-from tillhouse.matching.products import name_only_product_matches, product_clusters
+from tillhouse.matching.customers import customer_identity_clusters, households
+from tillhouse.matching.products import name_only_product_matches, product_clusters, product_identity_clusters
+from tillhouse.models.families import with_family, with_product
+from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.components import cluster_members
 from tillhouse.operators.similarity import similar_texts
 
@@ -78,6 +80,31 @@ def test_renames_chain_but_generic_and_symbol_names_link_nothing(spark):
     assert values(product_clusters(lines)) == chained + alone
 
 
+def test_long_chains_are_one_cluster_in_both_jobs(spark, tmp_path):
+    # All contact details are made up for the test.
+    accounts = [
+        {"customer_id": str(n), "email": f"{n // 2}@x.example", "phone": f"555{(n + 1) // 2:07}"}
+        for n in range(600)
+    ]
+    lines = [line("#1", f"sku{n // 2}", f"name {(n + 1) // 2}") for n in range(1200)]
+    source = write_source(tmp_path, shopify_customers=accounts, shopify_orders=lines)
+    for job in (customer_identity_clusters, product_identity_clusters):
+        assert values(job(spark, source), "cluster_size") == [(600,)] * 600
+
+
+def test_families_and_clusters_follow_a_changed_key_rule(spark):
+    named = [("misc-xl", "Moon"), ("pin-xl", "Star"), ("a", "Misc"), ("b", "misc"), ("c", "Pin"), ("d", "pin")]
+    orders = raw_frame(spark, "shopify_orders", [line("#1", *pair) for pair in named])
+    warehouse = Warehouse.of(
+        {"shopify_orders": orders, "shopify_products": raw_frame(spark, "shopify_products", [])}, ["misc"]
+    )
+    lines, products = warehouse["priced_lines"], warehouse["dim_products_historical"]
+
+    for assigned in (with_family(lines, products), with_product(lines, products, "product_family_key")):
+        assert values(assigned, "sku", "product_family_key")[4:] == [("misc-xl", "moon"), ("pin-xl", "pin")]
+    assert values(product_clusters(lines).where("cluster_size > 1"), "product_key") == [("SKU|c",), ("SKU|d",)]
+
+
 def test_similar_texts_are_measured_exactly_and_rarely_missed(spark):
     rng = random.Random(11)
     right = ["".join(rng.choices("abcdefgh_", k=rng.randrange(8, 60))) for _ in range(300)]

@@ -9,9 +9,13 @@ from tests.support.awkward_shop import EXPORT_TIMES
 from tests.support.tables import line, raw_frame, values, write_source
 from tests.support.twins import assert_same_rows, twin
 from tillhouse.models.definitions import FAMILY_VIEW
+from tillhouse.models.jobs import family_order_lines
 from tillhouse.models.warehouse import Warehouse
+from tillhouse.operators.joins import lacking_key
 from tillhouse.plans import merges
+from tillhouse.plans.landing import land_later_export
 from tillhouse.plans.restatement import monthly_family_restatement
+from tillhouse.quality.validation import warehouse_expectations
 from tillhouse.sources.raw import CUSTOMER_FIELDS, ORDER_FIELDS
 from tillhouse.sources.tables import Table
 
@@ -37,16 +41,16 @@ def test_facts_take_exports_in_any_order(warehouse, name, merge):
     base = warehouse.table(name).version().base
     for export in one_by_one(warehouse["order_reexports"]):
         merge(warehouse, export)
-    assert_same_rows(warehouse[name], twin(warehouse.source, f"{name}_upsert"))
+    assert_same_rows(warehouse.with_hidden(name), twin(warehouse.source, f"{name}_upsert"))
     assert warehouse.table(name).version().base == base
     assert warehouse.table(name).last_change().isEmpty()
 
 
 def test_customers_take_exports_in_any_order(warehouse):
     for export in one_by_one(warehouse["customer_reexports"]):
-        merges.merge_customers(warehouse, export)
+        merges.merge_customers(warehouse, export, warehouse["stg_orders"])
     expected = twin(warehouse.source, "dim_customers_upsert")
-    assert_same_rows(warehouse["dim_customers"].drop("exported_at"), expected)
+    assert_same_rows(warehouse.with_hidden("dim_customers").drop("exported_at"), expected)
 
 
 def test_an_older_export_does_not_bring_a_removed_account_back(spark, tmp_path):
@@ -54,32 +58,88 @@ def test_an_older_export_does_not_bring_a_removed_account_back(spark, tmp_path):
     source = write_source(tmp_path / "source", shopify_customers=[account])
     warehouse = Warehouse.create(spark, source, str(tmp_path / "warehouse"))
     for row in ({**account, "email": " ", "exported_at": THIRD}, {**account, "exported_at": FIRST}):
-        merges.merge_customers(warehouse, raw_frame(spark, "customer_reexports", [row]))
+        merges.merge_customers(warehouse, raw_frame(spark, "customer_reexports", [row]), warehouse["stg_orders"])
     assert warehouse["dim_customers"].isEmpty()
 
 
 def test_products_take_exports_in_any_order_without_the_old_lines(spark, warehouse):
-    first, *others = one_by_one(warehouse["order_reexports"])
-    merges.merge_products(warehouse, first)
+    warehouse.store("dim_products_historical")
     without_source = Warehouse(spark, None, warehouse.root)
-    for export in others:
+    for export in one_by_one(warehouse["order_reexports"]):
         merges.merge_products(without_source, export)
     expected = twin(warehouse.source, "dim_products_historical_merge")
     assert_same_rows(warehouse["dim_products_historical"].select(*expected.column_names), expected)
 
 
+def write_inbox(folder, **exports) -> str:
+    for kind, rows in exports.items():
+        fields = {"orders": ORDER_FIELDS, "customers": CUSTOMER_FIELDS}[kind]
+        (folder / kind).mkdir(parents=True)
+        records = [fields, *([row.get(field) or "" for field in fields] for row in rows)]
+        (folder / kind / "export.csv").write_text("\n".join(map(",".join, records)))
+    return str(folder)
+
+
+def test_an_incremental_refresh_equals_a_rebuild_from_the_current_rows(spark, sample_source, tmp_path):
+    warehouse = Warehouse.create(spark, sample_source, str(tmp_path))
+    warehouse.store("dim_product_families")
+
+    merges.warehouse_incremental_refresh(spark, warehouse.root)
+
+    def current(table: str, newest, key: str):
+        return lacking_key(warehouse[table], newest, [key]).unionByName(newest.drop("exported_at"))
+
+    orders = merges.newest_rows(warehouse["order_reexports"], "name")
+    accounts = merges.newest_rows(warehouse["customer_reexports"], "customer_id").distinct()
+    rebuilt = Warehouse.of(
+        {
+            "shopify_orders": current("shopify_orders", orders, "name"),
+            "shopify_customers": current("shopify_customers", accounts, "customer_id"),
+            "dim_products_historical": warehouse["dim_products_historical"],
+        }
+    )
+    staging = ("stg_order_items", "stg_orders", "stg_customers")
+    for name in (*staging, "fct_order_items", "fct_orders", "dim_customers", "dim_product_families"):
+        assert_same_rows(warehouse[name], rebuilt[name])
+    assert_same_rows(spark.newSession().table(FAMILY_VIEW), rebuilt[FAMILY_VIEW])
+    assert warehouse_expectations(spark, warehouse.root).where("severity = 'error' AND NOT is_met").isEmpty()
+
+
+def test_an_inbox_of_orders_alone_moves_an_order_to_its_new_buyer_and_month(spark, tmp_path):
+    emails = {"1": "a@x.example", "2": "b@x.example"}
+    source = write_source(
+        tmp_path / "source",
+        shopify_orders=[line("#1", email=emails["1"])],
+        shopify_customers=[{"customer_id": number, "email": email} for number, email in emails.items()],
+    )
+    moved = line("#1", email=emails["2"], created_at="2024-03-05 12:00:00 +0000")
+    target = str(tmp_path / "warehouse")
+
+    merges.warehouse_incremental_refresh(spark, source, target, write_inbox(tmp_path, orders=[moved]), FIRST)
+
+    customers = Warehouse.open(spark, target)["dim_customers"]
+    assert values(customers, "shopify_customer_id", "lifetime_order_count_from_orders") == [(1, None), (2, 1)]
+    changes = values(monthly_family_restatement(spark, target), "order_month", "revenue_change")
+    assert changes == [(date(2024, 1, 1), -10), (date(2024, 3, 1), 10)]
+
+
+def test_merged_lines_find_their_products_in_a_stored_dimension(spark, tmp_path):
+    later = [line("#2", "CAP-XL", exported_at=FIRST)]
+    source = write_source(tmp_path / "source", shopify_orders=[line("#1")], order_reexports=later)
+    warehouse = Warehouse.create(spark, source, str(tmp_path / "warehouse"))
+    warehouse.store("dim_products_historical")
+
+    merges.fct_order_items_upsert(spark, warehouse.root)
+
+    families = values(family_order_lines(spark, warehouse.root), "order_number", "product_family_key")
+    assert families == [("#1", "tee"), ("#2", "cap")]
+
+
 def test_a_later_csv_export_reaches_all_marts_and_the_view(spark, tmp_path):
     source = write_source(tmp_path / "source", shopify_orders=[line("#1"), line("#2")])
-    later = {
-        "orders": (ORDER_FIELDS, [line("#2", "CAP"), line("#3", "CAP")]),
-        "customers": (CUSTOMER_FIELDS, [{"customer_id": "1", "email": "a@x.example"}]),
-    }
-    for kind, (fields, rows) in later.items():
-        (tmp_path / kind).mkdir()
-        records = [fields, *([row.get(field, "") for field in fields] for row in rows)]
-        (tmp_path / kind / "export.csv").write_text("\n".join(map(",".join, records)))
-
-    target, inbox = str(tmp_path / "warehouse"), str(tmp_path)
+    orders, customers = [line("#2", "CAP"), line("#3", "CAP")], [{"customer_id": "1", "email": "a@x.example"}]
+
+    target, inbox = str(tmp_path / "warehouse"), write_inbox(tmp_path, orders=orders, customers=customers)
     summary = merges.warehouse_incremental_refresh(spark, source, target, inbox, FIRST)
 
     expected = {"dim_customers": 1, "dim_products_historical": 2, "fct_order_items": 3, "fct_orders": 3}
@@ -113,3 +173,20 @@ def test_a_restatement_rewrites_only_the_months_that_change(spark, tmp_path):
     rewritten = {folder.name for folder in (path / table.version().change_sets[0]).glob("order_month=*")}
     assert rewritten == {f"order_month=2024-0{month}-01" for month in (3, 4, 6, 9)}
     assert monthly_family_restatement(spark, source, str(target)).isEmpty()
+
+    # A figure that is falsified for the test stays as it is, so its month is not computed again.
+    table.upsert(table.read().where("month(order_month) = 1").withColumn("units_sold", F.lit(2**40)), ["order_month"])
+    inbox = write_inbox(tmp_path / "inbox", orders=[sale(9, lineitem_quantity="3")])
+    land_later_export(Warehouse.open(spark, str(target)), "orders", f"{inbox}/orders", SECOND)
+    changes = monthly_family_restatement(spark, str(target))
+    assert values(changes, "order_month", "revenue_change") == [(date(2024, 9, 1), 20)]
+
+
+def test_a_renamed_vague_product_takes_its_past_months_along(spark, tmp_path):
+    renamed = line("#2", "pin-xl", "Star", created_at="2024-08-01 12:00:00 +0000", exported_at=FIRST)
+    source = write_source(tmp_path, shopify_orders=[line("#1", "pin-xl", "Moon")], order_reexports=[renamed])
+
+    changes = monthly_family_restatement(spark, source)
+
+    figures = changes.select(F.month("order_month"), "product_family_key", "revenue_change")
+    assert values(figures) == [(1, "moon", -10), (1, "star", 10), (8, "star", 10)]

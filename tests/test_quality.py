@@ -11,6 +11,8 @@ from tillhouse.plans.refresh import MARTS, STAGING
 from tillhouse.quality import measures, product_audits, validation
 from tillhouse.quality.profiling import profile_columns
 
+OF_LOSSES = {"null_title_rows", "null_catalog_product_name_rows", "unmatched_fact_rows", "lines_with_lost_product"}
+
 
 @pytest.fixture(scope="module")
 def clean(spark) -> dict:
@@ -39,8 +41,7 @@ def test_a_clean_warehouse_meets_every_expectation(clean):
 def test_repeated_rows_are_noticed_in_every_mart(clean):
     doubled = clean | {name: clean[name].union(clean[name]) for name in MARTS}
     every_figure = {figure for figures in validation.EXPECTATIONS.values() for figure in figures}
-    unaffected = {"null_title_rows", "null_catalog_product_name_rows", "unmatched_fact_rows"}
-    assert missed(doubled) == every_figure - unaffected
+    assert missed(doubled) == every_figure - OF_LOSSES
     assert {row.model for row in validation.duplicate_keys(Warehouse.of(doubled)).collect()} == set(MARTS)
 
 
@@ -51,8 +52,21 @@ def test_lost_products_and_titles_are_noticed(clean):
         "dim_products": clean["dim_products"].withColumn("title", no_text),
         "dim_products_historical": listed.withColumn("product_name", no_text),
     }
-    expected = {"null_title_rows", "null_catalog_product_name_rows", "unmatched_fact_rows"}
-    assert missed(clean | damaged) == expected
+    assert missed(clean | damaged) == OF_LOSSES
+
+
+def test_rounding_is_allowed_but_a_lost_family_is_an_error(spark):
+    def errors(warehouse: Warehouse) -> list:
+        result = {"validate_family_performance": validation.measure_family_report(warehouse)}
+        outcomes = validation.compare_with_expectations(result)
+        return values(outcomes.where("severity = 'error' AND NOT is_met"), "figure")
+
+    lines = [line("#1", sku, lineitem_price="0.005") for sku in "abcd"] + [line("#1", lineitem_price="0.06")]
+    warehouse = shop(spark, shopify_orders=lines)
+    incomplete = warehouse[FAMILY_VIEW].where("product_family_key != 'tee'")
+
+    assert errors(warehouse) == []
+    assert errors(warehouse.standing_in({FAMILY_VIEW: incomplete})) == [("actual_gross_revenue",)]
 
 
 def test_coverage_counts_a_left_join_in_which_null_matches_nothing(spark):

@@ -53,8 +53,14 @@ def test_validation_results_are_kept(spark, restarted, awkward_source, name):
     assert_same_rows(stored, twin(awkward_source, name))
 
 
-def test_the_summary_counts_rows_and_non_null_keys(restarted, awkward_source):
-    summary = {row.model: tuple(row)[1:] for row in summarize(restarted[0]).collect()}
+def test_a_sound_build_of_dirty_exports_misses_only_warnings(restarted):
+    outcomes = restarted[0].table("expectations", "validation").read()
+    assert set(values(outcomes.where("NOT is_met"), "severity")) == {("warning",)}
+
+
+@pytest.mark.parametrize("validated", [False, True])
+def test_the_summary_counts_rows_and_non_null_keys(restarted, awkward_source, validated):
+    summary = {row.model: tuple(row)[1:] for row in summarize(restarted[0], validated=validated).collect()}
     for name, layer, key in [
         ("stg_customers", "staging", "customer_email"),
         ("dim_products_historical", "marts", "product_key"),
@@ -107,6 +113,21 @@ def test_new_input_is_never_taken_for_finished_work_and_the_view_follows(spark,
     assert values(spark.table(FAMILY_VIEW), "product_family_key", "units_sold") == [("cap", 2)]
 
 
+def test_every_session_sees_the_view_follow_another_sessions_rebuild(spark, tmp_path):
+    target = str(tmp_path / "warehouse")
+    old = write_source(tmp_path / "old", shopify_orders=[line("#1")])
+    new = write_source(tmp_path / "new", shopify_orders=[line("#1", "CAP")])
+    report = jobs.product_performance_by_family(spark, old, target)
+    assert all("/marts/" in file for file in report.inputFiles())
+    assert_same_rows(spark.table(FAMILY_VIEW), report)
+
+    for rebuild in (jobs.dim_products_historical, jobs.fct_order_items):
+        rebuild(spark.newSession(), new, target)
+
+    for session in (spark, spark.newSession()):
+        assert values(session.table(FAMILY_VIEW), "product_family_key") == [("cap",)]
+
+
 def test_a_new_key_rule_splits_products_and_renumbers_no_line(spark, tmp_path):
     lines = [line("#1", "Misc", "Cat"), line("#1", "misc", "Dog"), line("#2", "misc", None), line("#2")]
     source, target = write_source(tmp_path / "source", shopify_orders=lines), str(tmp_path / "warehouse")

@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled, normalized, slug
@@ -17,6 +17,8 @@ from tillhouse.functions.vocabulary import GENERIC_NAMES, GENERIC_SKUS, NAME_SIZ
 SKU_PREFIX = "SKU|"
 NAME_PREFIX = "NAME|"
 
+_KEY_RULE = "generic_skus"
+
 
 def ending(separator: str, sizes: Sequence[str]) -> str:
     """A pattern for the longest of the sizes at the very end of a text; group 1 is the size."""
@@ -33,6 +35,16 @@ def product_key(generic_skus: Sequence[str] = GENERIC_SKUS) -> Column:
     return _product_key(normalized_words(generic_skus))
 
 
+def with_key_rule(rows: DataFrame, generic_skus: Sequence[str]) -> DataFrame:
+    """Note on the `product_key` column which SKUs were generic when it was made."""
+    return rows.withMetadata("product_key", {_KEY_RULE: list(normalized_words(generic_skus))})
+
+
+def key_rule_of(rows: DataFrame) -> tuple[str, ...]:
+    """The generic SKUs that are noted on the `product_key` column, or else the usual ones."""
+    return tuple(rows.schema["product_key"].metadata.get(_KEY_RULE, GENERIC_SKUS))
+
+
 @cache
 def key_text(prefix: str) -> Column:
     """What follows the prefix in a product key, or null for a key of the other kind."""
@@ -41,7 +53,7 @@ def key_text(prefix: str) -> Column:
 
 
 @cache
-def family_key() -> Column:
+def family_key(generic_skus: tuple[str, ...]) -> Column:
     """The style that a product is one size of.
 
     That is its SKU without the size or, failing that, its name without the size. A product that
@@ -49,19 +61,19 @@ def family_key() -> Column:
     """
     stem = _sku_stem()
     return F.coalesce(
-        F.when(~stem.isin(*GENERIC_SKUS), stem),
+        F.when(~stem.isin(*generic_skus), stem),
         F.when(~normalized("product_name").isin("", *GENERIC_NAMES), _unsized(slug("product_name"))),
         normalized("product_key"),
     )
 
 
 @cache
-def is_vague_key() -> Column:
+def is_vague_key(generic_skus: tuple[str, ...]) -> Column:
     """Whether a key is only a generic word, so that its family depends on how the product is named.
 
     The word lists allow fewer than 400 such keys, however many products there are.
     """
-    skus = rf"{_any_of(GENERIC_SKUS)}(-{_any_of(SKU_SIZES)})?"
+    skus = rf"{_any_of(generic_skus)}(-{_any_of(SKU_SIZES)})?"
     names = rf"{_any_of(word.replace(' ', '_') for word in GENERIC_NAMES)}?"
     return F.col("product_key").rlike(rf"\A({re.escape(SKU_PREFIX)}{skus}|{re.escape(NAME_PREFIX)}{names})\z")
 
@@ -96,4 +108,4 @@ def _unsized(name_slug: Column) -> Column:
 
 
 def _any_of(words: Iterable[str]) -> str:
-    return f"({'|'.join(words)})"
+    return f"({'|'.join(map(re.escape, words))})"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.products import key_rule_of
 from tillhouse.functions.text import normalized, slug
-from tillhouse.functions.vocabulary import GENERIC_SKUS
 from tillhouse.models.families import assign_families
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.components import cluster_members
@@ -33,7 +33,7 @@ def product_clusters(lines: DataFrame) -> DataFrame:
     Generic names, and names without a Latin letter or digit, link nothing.
     """
     name = slug("product_name")
-    is_telling = ~name.isin("", "_") & ~normalized("product_name").isin(*GENERIC_SKUS)
+    is_telling = ~name.isin("", "_") & ~normalized("product_name").isin(*key_rule_of(lines))
     namings = materialize(
         lines.groupBy(F.col("product_key").alias("member"), "product_name")
         .count()

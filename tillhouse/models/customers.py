@@ -23,9 +23,9 @@ _ACCOUNT_ATTRIBUTES = (
 )
 
 
-def customer_dimension(accounts: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_dimension(accounts: DataFrame, orders: DataFrame, *kept: str) -> DataFrame:
     """One row per staged account that has an email. Accounts that share an email all stay."""
-    return describe_accounts(accounts.where(is_filled("customer_email")), order_history(orders))
+    return describe_accounts(accounts.where(is_filled("customer_email")), order_history(orders), *kept)
 
 
 def order_history(orders: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ class Model:
     `keeps_rows`: it must have as many rows as its first input, or it is not published.
     `uses_key_rule`: `build` takes the list of generic SKUs.
     `served_by`: a stored table that has all its rows and is read in its place.
+    `hidden`: columns that merges need and readers do not see. `build` passes on those of its first input.
     """
 
     layer: str
@@ -29,24 +30,34 @@ class Model:
     keeps_rows: bool = False
     uses_key_rule: bool = False
     served_by: str | None = None
+    hidden: Sequence[str] = ()
 
 
 FAMILY_VIEW = "product_performance_by_family"
 FAMILY_VIEW_MARTS = ("fct_order_items", "fct_orders", "dim_products_historical")
 
+_OF_ORDERS = ("exported_at",)
+_OF_ACCOUNTS = ("customer_id", "exported_at")
+
 MODELS = {
-    "stg_order_items": Model("staging", type_order_lines, ["shopify_orders"], keeps_rows=True),
-    "stg_orders": Model("staging", roll_up_orders, ["stg_order_items"]),
+    "stg_order_items": Model(
+        "staging", type_order_lines, ["shopify_orders"], keeps_rows=True, hidden=_OF_ORDERS
+    ),
+    "stg_orders": Model("staging", roll_up_orders, ["stg_order_items"], hidden=_OF_ORDERS),
     "stg_products": Model("staging", type_variants, ["shopify_products"]),
-    "stg_customers": Model("staging", type_accounts, ["shopify_customers"]),
+    "stg_customers": Model("staging", type_accounts, ["shopify_customers"], hidden=_OF_ACCOUNTS),
     "dim_products": Model("marts", current_catalog, ["stg_products"]),
     "dim_products_historical": Model(
-        "marts", historical_products, ["dim_products", "stg_order_items"], uses_key_rule=True
+        "marts",
+        historical_products,
+        ["dim_products", "stg_order_items"],
+        uses_key_rule=True,
+        hidden=["last_sold_at"],
     ),
     "dim_product_families": Model("marts", family_dimension, ["dim_products_historical"]),
-    "dim_customers": Model("marts", customer_dimension, ["stg_customers", "stg_orders"]),
-    "fct_order_items": Model("marts", line_fact, ["stg_order_items"], uses_key_rule=True),
-    "fct_orders": Model("marts", order_fact, ["stg_orders"]),
+    "dim_customers": Model("marts", customer_dimension, ["stg_customers", "stg_orders"], hidden=_OF_ACCOUNTS),
+    "fct_order_items": Model("marts", line_fact, ["stg_order_items"], uses_key_rule=True, hidden=_OF_ORDERS),
+    "fct_orders": Model("marts", order_fact, ["stg_orders"], hidden=_OF_ORDERS),
     "catalog_version_history": Model("marts", catalog_versions, ["shopify_products", "catalog_snapshots"]),
     # Views, never stored. Reports need no line numbers, so on raw tables they skip that sort.
     "priced_lines": Model(

@@ -3,17 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import mean_in_cents, to_cents
-from tillhouse.functions.products import family_in_key, family_key, family_name, is_vague_key
+from tillhouse.functions.products import family_in_key, family_key, family_name, is_vague_key, key_rule_of
 from tillhouse.functions.text import empty_as_null, normalized
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.views import select_list
 
 FAMILY = ("product_family_key", "product_family_name")
 
 
 def assign_families(products: DataFrame) -> DataFrame:
     """The historical products with their family key and name."""
-    return products.withColumns(dict(zip(FAMILY, (family_key(), family_name()))))
+    return products.withColumns(_family_columns(products))
+
+
+def vague_products(products: DataFrame) -> DataFrame:
+    """The few products whose family does not follow from their key, with what it does follow from."""
+    return products.where(is_vague_key(key_rule_of(products))).select("product_key", "sku", "product_name")
+
+
+def _family_columns(products: DataFrame) -> dict[str, Column]:
+    return dict(zip(FAMILY, (family_key(key_rule_of(products)), family_name())))
 
 
 def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
@@ -28,8 +39,9 @@ def with_family(rows: DataFrame, products: DataFrame) -> DataFrame:
     Nearly every key spells out its family. Only the vague ones are looked up, and the word lists
     bound their number, so they are safe to broadcast.
     """
-    vague = assign_families(products.where(is_vague_key())).select("product_key", "product_family_key")
-    family = F.when(is_vague_key(), F.col("product_family_key")).otherwise(family_in_key())
+    vague = assign_families(vague_products(products)).select("product_key", "product_family_key")
+    is_vague = is_vague_key(key_rule_of(products))
+    family = F.when(is_vague, F.col("product_family_key")).otherwise(family_in_key())
     return rows.join(F.broadcast(vague), "product_key", "left").withColumn("product_family_key", family)
 
 
@@ -78,6 +90,22 @@ def family_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     return with_product(sales, products, *FAMILY).groupBy(*FAMILY).agg(*performance_figures())
 
 
+def family_performance_sql(sales: DataFrame, products: DataFrame) -> str:
+    """`family_performance` over the views of the marts, made from the same column expressions."""
+    family = (column.alias(name) for name, column in _family_columns(products).items())
+    return f"""
+        WITH orders AS (
+            SELECT order_number AS sold_in, {select_list(sales, utc_date("created_at_ts").alias("order_date"))}
+            FROM fct_orders WHERE cancelled_at_ts IS NULL
+        ), families AS (
+            SELECT product_key, {select_list(products, *family)} FROM dim_products_historical
+        )
+        SELECT /*+ MERGE(orders) */ {", ".join(FAMILY)}, {select_list(sales, *performance_figures())}
+        FROM fct_order_items JOIN orders ON order_number <=> sold_in LEFT JOIN families USING (product_key)
+        GROUP BY ALL
+    """
+
+
 def performance_figures() -> list[Column]:
     """Aggregates over sold lines: orders, units, gross revenue, its mean per line, and the dates."""
     revenue = F.sum("gross_item_revenue")

@@ -8,7 +8,7 @@ raw tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.catalog_history import catalog_changes
-from tillhouse.models.definitions import FAMILY_VIEW
+from tillhouse.models.definitions import FAMILY_VIEW, FAMILY_VIEW_MARTS
 from tillhouse.models.families import FAMILY, assign_families, family_lines
 from tillhouse.models.orders import sold_lines
 from tillhouse.models.products import map_product_keys
@@ -112,6 +112,9 @@ def family_order_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 @job
-def product_performance_by_family(spark: SparkSession, location: str) -> DataFrame:
+def product_performance_by_family(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Report orders, units and gross revenue per family, and publish that as a view on the marts."""
-    return Warehouse.open(spark, location).publish_view(FAMILY_VIEW)
+    warehouse = Warehouse.create(spark, location, target)
+    warehouse.store_missing(*FAMILY_VIEW_MARTS)
+    warehouse.follow_changes(*FAMILY_VIEW_MARTS)
+    return warehouse[FAMILY_VIEW]

@@ -25,14 +25,10 @@ _DESCRIPTION = ("sku", "product_name", *(name for name in ATTRIBUTES if name !=
 def historical_products(
     catalog: DataFrame, lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SKUS
 ) -> DataFrame:
-    """One row per product key, from the catalog dimension and the staged order lines."""
-    return mergeable_products(catalog, lines, generic_skus).drop("last_sold_at")
+    """One row per product key, from the catalog dimension and the staged order lines.
 
-
-def mergeable_products(
-    catalog: DataFrame, lines: DataFrame, generic_skus: Sequence[str] = GENERIC_SKUS
-) -> DataFrame:
-    """The dimension with the `last_sold_at` of unlisted products, which later lines compete with."""
+    An unlisted product keeps its `last_sold_at`, which the lines of later exports compete with.
+    """
     listings = catalog.withColumnRenamed("title", "product_name").withColumn(
         "product_key", product_key(generic_skus)
     )

@@ -8,15 +8,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.products import normalized_words
+from tillhouse.functions.products import normalized_words, with_key_rule
 from tillhouse.functions.vocabulary import GENERIC_SKUS
 from tillhouse.models.definitions import FAMILY_VIEW, FAMILY_VIEW_MARTS, MODELS
+from tillhouse.models.families import family_performance_sql
+from tillhouse.operators.joins import lacking_key
+from tillhouse.session import in_parallel
 from tillhouse.sources import files
-from tillhouse.sources.csv_exports import accepted
-from tillhouse.sources.raw import SCHEMAS, read_raw
+from tillhouse.sources.csv_exports import EXPORT_TABLES, LATER_EXPORT_TABLES, accepted
+from tillhouse.sources.raw import SCHEMAS, raw_path, read_raw
 from tillhouse.sources.records import add_record, newest_record
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
+from tillhouse.sources.views import publish_views, table_sql
 
 
 class Warehouse:
@@ -36,7 +40,8 @@ class Warehouse:
         self.source = source
         self.root = root
         self.generic_skus = normalized_words(generic_skus)
-        self._unstored: dict[str, DataFrame] = {}
+        self._given: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Warehouse":
@@ -62,19 +67,39 @@ class Warehouse:
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame], generic_skus: Sequence[str] = GENERIC_SKUS) -> "Warehouse":
         """A warehouse without storage, whose models derive from the given raw tables or models."""
-        warehouse = cls(next(iter(tables.values())).sparkSession, None, None, generic_skus)
-        warehouse._unstored.update(tables)
+        return cls(next(iter(tables.values())).sparkSession, None, None, generic_skus).standing_in(tables)
+
+    def standing_in(self, tables: Mapping[str, DataFrame]) -> "Warehouse":
+        """This warehouse with the given rows in place of the tables of those names."""
+        warehouse = Warehouse(self.spark, self.source, self.root, self.generic_skus)
+        served = {name: tables[model.served_by] for name, model in MODELS.items() if model.served_by in tables}
+        warehouse._given = {**self._given, **served, **tables}
         return warehouse
 
     def __getitem__(self, name: str) -> DataFrame:
         """The rows of a raw table or a model, as they are now."""
+        rows = self.with_hidden(name)
+        return rows.drop(*MODELS[name].hidden) if name in MODELS else rows
+
+    def with_hidden(self, name: str) -> DataFrame:
+        """The same rows with the columns that only merges need."""
+        if name in (known := self._given | self._derived):
+            return known[name]
+        model = MODELS.get(name)
+        is_stored = model and self.holds(stored := model.served_by or name)
+        rows = self.table(stored).read() if is_stored else self._derive(name)
+        if model and model.uses_key_rule:
+            rows = with_key_rule(rows, self.generic_skus)
         if self.root is None:
-            if name not in self._unstored:
-                self._unstored[name] = self._derive(name)
-            return self._unstored[name]
-        if name in MODELS and self.holds(stored := MODELS[name].served_by or name):
-            return self.table(stored).read()
-        return self._derive(name)
+            self._derived[name] = rows
+        return rows
+
+    def before_merges(self, *names: str) -> "Warehouse":
+        """This warehouse or, if later exports have reached a named table, one derived from its raw tables."""
+        versions = filter(None, (self.table(name).version() for name in names))
+        if not any(version.key or "exported_at" in version.struct.names for version in versions):
+            return self
+        return Warehouse.of({name: self[name] for name in EXPORT_TABLES.values()}, self.generic_skus)
 
     def table(self, name: str, layer: str | None = None) -> Table:
         """Where a table is stored. Models and loaded exports have a layer of their own."""
@@ -94,11 +119,15 @@ class Warehouse:
         expected_rows = self[model.inputs[0]].count() if model.keeps_rows else None
         self.table(name).replace(self._derive(name), stamp, expected_rows=expected_rows)
 
+    def store_missing(self, *names: str) -> None:
+        """Store those of the models that are not stored yet, side by side."""
+        in_parallel(self.spark, self.store, [name for name in names if not self.holds(name)])
+
     def rebuild(self, name: str) -> DataFrame:
         """Store one model, let the family view follow, and return the stored rows."""
         self.store(name)
         self.follow_changes(name)
-        return self.table(name).read()
+        return self[name]
 
     def keep_check(self, name: str, result: DataFrame) -> DataFrame:
         """Store the result of a check in the validation layer, and return the stored rows."""
@@ -106,16 +135,15 @@ class Warehouse:
         table.replace(result)
         return table.read()
 
-    def publish_view(self, name: str) -> DataFrame:
-        """Register a table or model under its name in this session, for use from SQL."""
-        rows = self[name]
-        rows.createOrReplaceTempView(name)
-        return rows
-
     def follow_changes(self, *names: str) -> None:
-        """Point the family view at the stored marts, if one of them is among the named tables."""
+        """Publish the family report and its three marts as views, if one of those is a named table.
+
+        They go to the session's current database, where every session with the same catalog finds them.
+        """
         if set(names) & set(FAMILY_VIEW_MARTS) and all(map(self.holds, FAMILY_VIEW_MARTS)):
-            self.publish_view(FAMILY_VIEW)
+            marts = {name: table_sql(self.table(name), MODELS[name].hidden) for name in FAMILY_VIEW_MARTS}
+            report = family_performance_sql(*(self[name] for name in MODELS[FAMILY_VIEW].inputs))
+            publish_views(self.spark, {**marts, FAMILY_VIEW: report})
 
     def record_settings(self, generic_skus: Sequence[str]) -> None:
         """Record the source and key rule, so later jobs key products as the stored tables do."""
@@ -127,10 +155,25 @@ class Warehouse:
             add_record(self.spark, folder, {**settings, "number": recorded["number"] + 1})
 
     def _derive(self, name: str) -> DataFrame:
+        if name in LATER_EXPORT_TABLES.values():
+            return self._later_exports(name)
         if name in SCHEMAS and self.source:
             return read_raw(self.spark, self.source, name)
         if name in SCHEMAS:
             return accepted(self.table(name).read())
         model = MODELS[name]
+        inputs = [self.with_hidden(upstream) for upstream in model.inputs]
+        passed_on = (column for column in model.hidden if column in inputs[0].columns)
         options = {"generic_skus": self.generic_skus} if model.uses_key_rule else {}
-        return model.build(*(self[upstream] for upstream in model.inputs), **options)
+        return model.build(*inputs, *passed_on, **options)
+
+    def _later_exports(self, name: str) -> DataFrame:
+        """The source's later exports and those landed here, which replace any of the same time."""
+        if self.source and files.exists(self.spark, raw_path(self.source, name)):
+            given = read_raw(self.spark, self.source, name)
+        else:
+            given = self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+        if not self.holds(name):
+            return given
+        landed = self.table(name).read()
+        return lacking_key(given, landed, ["exported_at"]).unionByName(accepted(landed))

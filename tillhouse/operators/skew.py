@@ -19,14 +19,14 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     and are stored so that every use sees the same estimate.
     """
     rate = min(1.0, _PROBES_PER_GROUP / limit)
-    large = (
+    large = materialize(
         rows.select(*keys)
         .sample(fraction=rate, seed=1)
         .groupBy(*keys)
         .agg((F.count("*") / rate).alias("estimated_rows"))
         .where(F.col("estimated_rows") > limit)
     )
-    return None if large.isEmpty() else materialize(large)
+    return None if large.isEmpty() else large
 
 
 def tiled_join(

@@ -1,7 +1,11 @@
 """Merging later exports into the stored marts, between full refreshes.
 
 Each merge takes any number of exports, in any order, and writes only the rows that change, in one
-atomic upsert. So a stopped merge can simply be run again, and a repeated one changes nothing.
+atomic upsert. So a stopped merge can simply be run again, and a repeated one changes nothing. Staging
+is merged along with the marts, so the two can still be checked against each other.
+
+A table that sums up another is written first, from the rows that the other is about to get. Once the
+other is written, nothing tells any more which sums its old rows were part of.
 """
 
 from datetime import datetime
@@ -9,20 +13,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.products import with_key_rule
 from tillhouse.functions.text import is_filled
 from tillhouse.models.customers import describe_accounts, order_history
 from tillhouse.models.definitions import FAMILY_VIEW_MARTS
+from tillhouse.models.families import assign_families, family_dimension
 from tillhouse.models.orders import line_fact, order_fact, roll_up_orders
-from tillhouse.models.products import LINE_ATTRIBUTES, mergeable_products, product_sightings, resolve_products
+from tillhouse.models.products import LINE_ATTRIBUTES, product_sightings, resolve_products
 from tillhouse.models.staging import type_accounts, type_order_lines
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.joins import having_key, lookup
+from tillhouse.operators.joins import having_key, lacking_key, lookup
 from tillhouse.plans.landing import land_later_export
-from tillhouse.plans.refresh import summarize
+from tillhouse.plans.refresh import MARTS, STAGING, build_models, summarize
 from tillhouse.registry import job
+from tillhouse.session import in_parallel
+from tillhouse.sources import files
 from tillhouse.sources.csv_exports import LATER_EXPORT_TABLES
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table
+
+_PRODUCTS, _FAMILIES = "dim_products_historical", "dim_product_families"
+_ACCOUNT_VERSION = ("customer_id", "exported_at")
 
 
 def newest_rows(exports: DataFrame, key: str, applied: DataFrame | None = None) -> DataFrame:
@@ -40,63 +50,113 @@ def newest_rows(exports: DataFrame, key: str, applied: DataFrame | None = None)
 
 
 def merge_orders(warehouse: Warehouse, exports: DataFrame) -> None:
-    """Insert new orders into the order fact, and replace changed ones as a whole."""
-    lines = _fresh_lines(warehouse, "fct_orders", exports)
-    orders = order_fact(roll_up_orders(lines, "exported_at"), "exported_at")
+    """Insert new orders into the order fact, and replace changed ones as a whole.
+
+    A stored customer dimension gets new order figures for the emails that those orders had and have.
+    """
+    for name in ("stg_orders", "fct_orders"):
+        warehouse.store_missing(name)
+
+    def fresh_orders(name: str) -> DataFrame:
+        return roll_up_orders(_fresh_lines(warehouse, name, exports), "exported_at")
+
+    warehouse.table("stg_orders").upsert(fresh_orders("stg_orders"), ["order_number"])
+    orders = materialize(order_fact(fresh_orders("fct_orders"), "exported_at"))
+    if warehouse.holds("dim_customers"):
+        _recount_buyers(warehouse, orders.drop("exported_at"))
     _upsert(warehouse, "fct_orders", orders, "order_number")
 
 
 def merge_order_lines(warehouse: Warehouse, exports: DataFrame) -> None:
-    """Replace the lines of each changed order as a set, since lines have no id to match by."""
-    lines = _fresh_lines(warehouse, "fct_order_items", exports)
-    numbered = line_fact(lines, "exported_at", generic_skus=warehouse.generic_skus)
+    """Replace the lines of each changed order as a set, since lines have no id to match by.
+
+    A stored product dimension is extended first, so that every line finds its product.
+    """
+    for name in ("stg_order_items", "fct_order_items"):
+        warehouse.store_missing(name)
+    if warehouse.holds(_PRODUCTS):
+        merge_products(warehouse, exports)
+    staged, fresh = (_fresh_lines(warehouse, name, exports) for name in ("stg_order_items", "fct_order_items"))
+    warehouse.table("stg_order_items").upsert(staged, ["order_number"])
+    numbered = line_fact(fresh, "exported_at", generic_skus=warehouse.generic_skus)
     _upsert(warehouse, "fct_order_items", numbered, "order_number")
 
 
-def merge_customers(warehouse: Warehouse, exports: DataFrame) -> None:
-    """Insert and update accounts, with the orders of their current email, and remove those without one.
+def merge_customers(warehouse: Warehouse, exports: DataFrame, orders: DataFrame) -> None:
+    """Insert and update accounts, with their current email's `orders`, and remove those without an email.
 
-    Accounts are followed by their raw `customer_id`, so the first merge stores the dimension with
-    it. A removed account stays as a hidden row, so that no older export brings it back.
+    Accounts are followed by their raw `customer_id`. A removed account stays as a hidden row, so that
+    no older export brings it back.
     """
-    table = warehouse.table("dim_customers")
-    history = materialize(order_history(warehouse["stg_orders"]))
-    if not warehouse.holds("dim_customers", "customer_id"):
-        accounts = type_accounts(warehouse["shopify_customers"], "customer_id")
-        table.replace(describe_accounts(accounts.where(is_filled("customer_email")), history, "customer_id"))
-    fresh = newest_rows(exports, "customer_id", _applied_exports(table, "customer_id"))
-    kept = ("customer_id", "exported_at")
-    changed = describe_accounts(type_accounts(fresh.distinct(), *kept), history, *kept)
-    table.upsert(changed, ["customer_id"], removed=~is_filled("customer_email"))
+    for name in ("stg_customers", "dim_customers"):
+        warehouse.store_missing(name)
+
+    def fresh_accounts(name: str) -> DataFrame:
+        fresh = newest_rows(exports, "customer_id", _applied_exports(warehouse, name, "customer_id"))
+        return type_accounts(fresh.distinct(), *_ACCOUNT_VERSION)
+
+    warehouse.table("stg_customers").upsert(fresh_accounts("stg_customers"), ["customer_id"])
+    _upsert_accounts(warehouse, fresh_accounts("dim_customers"), orders)
 
 
 def merge_products(warehouse: Warehouse, exports: DataFrame) -> None:
     """Add the products of new order lines, and let later lines describe unlisted ones anew.
 
-    The first merge stores the dimension with `last_sold_at`. From then on a stored product stands
-    for all the lines seen so far, and those are not read again.
+    A stored product stands for all the lines seen so far, and those are not read again. A stored
+    family dimension follows, for the families that these products leave and join.
     """
-    name, generic_skus = "dim_products_historical", warehouse.generic_skus
-    if not warehouse.holds(name, "last_sold_at"):
-        catalog, lines = warehouse["dim_products"], warehouse["stg_order_items"]
-        warehouse.table(name).replace(mergeable_products(catalog, lines, generic_skus))
-    sightings = materialize(product_sightings(type_order_lines(exports), generic_skus))
-    stored = having_key(warehouse[name], sightings, ["product_key"])
+    warehouse.store_missing(_PRODUCTS)
+    sightings = materialize(product_sightings(type_order_lines(exports), warehouse.generic_skus))
+    stored = having_key(warehouse.with_hidden(_PRODUCTS), sightings, ["product_key"])
     earlier = stored.where("seen_in_orders").select("product_key", "last_sold_at", *LINE_ATTRIBUTES)
     products = resolve_products(stored.where("in_catalog_export"), sightings.unionByName(earlier))
-    _upsert(warehouse, name, products, "product_key")
+    if warehouse.holds(_FAMILIES):
+        products = materialize(products)
+        _regroup_families(warehouse, products.drop("last_sold_at"))
+    _upsert(warehouse, _PRODUCTS, products, "product_key")
+
 
+def _overlay(stored: DataFrame, changed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """A table as it will be after an upsert, and the old and new rows of the keys that change."""
+    after = lacking_key(stored, changed, [key]).unionByName(changed)
+    return after, having_key(stored, changed, [key]).unionByName(changed)
 
-def _fresh_lines(warehouse: Warehouse, fact: str, exports: DataFrame) -> DataFrame:
-    """The staged lines of the order versions that a fact lacks, which is built if it is not stored."""
-    if not warehouse.holds(fact):
-        warehouse.store(fact)
-    fresh = newest_rows(exports, "name", _applied_exports(warehouse.table(fact), "order_number"))
+
+def _recount_buyers(warehouse: Warehouse, changed_orders: DataFrame) -> None:
+    orders, touched = _overlay(warehouse["fct_orders"], changed_orders, "order_number")
+    accounts = warehouse.with_hidden("dim_customers")
+    buyers = having_key(accounts, touched, ["customer_email"])
+    _upsert_accounts(warehouse, having_key(accounts, buyers, ["customer_id"]), orders)
+
+
+def _upsert_accounts(warehouse: Warehouse, accounts: DataFrame, orders: DataFrame) -> None:
+    accounts = materialize(accounts)
+    history = order_history(having_key(orders, accounts, ["customer_email"]))
+    version = (name for name in _ACCOUNT_VERSION if name in accounts.columns)
+    described = describe_accounts(accounts, history, *version)
+    warehouse.table("dim_customers").upsert(described, ["customer_id"], removed=~is_filled("customer_email"))
+
+
+def _regroup_families(warehouse: Warehouse, changed_products: DataFrame) -> None:
+    key = "product_family_key"
+    products, touched = (
+        with_key_rule(rows, warehouse.generic_skus)
+        for rows in _overlay(warehouse[_PRODUCTS], changed_products, "product_key")
+    )
+    families = materialize(assign_families(touched).select(key).distinct())
+    members = having_key(assign_families(products), families, [key])
+    regrouped = lookup(families, family_dimension(members), key)
+    warehouse.table(_FAMILIES).upsert(regrouped, [key], removed=F.isnull("product_count"))
+
+
+def _fresh_lines(warehouse: Warehouse, name: str, exports: DataFrame) -> DataFrame:
+    """The staged lines of the order versions that a stored table lacks."""
+    fresh = newest_rows(exports, "name", _applied_exports(warehouse, name, "order_number"))
     return type_order_lines(fresh, "exported_at")
 
 
-def _applied_exports(table: Table, key: str) -> DataFrame | None:
-    stored = table.read(with_removed=True)
+def _applied_exports(warehouse: Warehouse, name: str, key: str) -> DataFrame | None:
+    stored = warehouse.table(name).read(with_removed=True)
     return stored.select(key, "exported_at") if "exported_at" in stored.columns else None
 
 
@@ -110,7 +170,7 @@ def fct_orders_upsert(spark: SparkSession, location: str, target: str | None = N
     """Merge later order exports into the order fact, so that new orders and refunds reach it."""
     warehouse = Warehouse.create(spark, location, target)
     merge_orders(warehouse, warehouse["order_reexports"])
-    return warehouse["fct_orders"]
+    return warehouse.with_hidden("fct_orders")
 
 
 @job
@@ -118,15 +178,19 @@ def fct_order_items_upsert(spark: SparkSession, location: str, target: str | Non
     """Merge later order exports into the line fact, so that added and removed lines reach it."""
     warehouse = Warehouse.create(spark, location, target)
     merge_order_lines(warehouse, warehouse["order_reexports"])
-    return warehouse["fct_order_items"]
+    return warehouse.with_hidden("fct_order_items")
 
 
 @job
 def dim_customers_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Merge later customer exports into the customer dimension, following changes of email."""
+    """Merge later customer exports into the customer dimension, following changes of email.
+
+    Changed accounts get their order figures from the first order export alone.
+    """
     warehouse = Warehouse.create(spark, location, target)
-    merge_customers(warehouse, warehouse["customer_reexports"])
-    return warehouse["dim_customers"].drop("exported_at")
+    orders = warehouse.before_merges("stg_order_items", "stg_orders")["stg_orders"]
+    merge_customers(warehouse, warehouse["customer_reexports"], orders)
+    return warehouse.with_hidden("dim_customers").drop("exported_at")
 
 
 @job
@@ -161,17 +225,23 @@ def warehouse_incremental_refresh(
     """Merge later exports into all four marts that they affect, and summarize those.
 
     The exports are the raw tables of later exports or, with an `inbox`, the CSV files in its
-    subfolders `orders` and `customers`, taken at `exported_at`. Lines are merged after their
-    products and orders, so they find both wherever the run stops.
+    subfolders `orders` and `customers`, either of which may be absent, taken at `exported_at`. Lines
+    are merged after their products and orders, so they find both wherever the run stops.
     """
     if bool(inbox) != bool(exported_at):
         raise ValueError("an inbox and the time of its export must be given together")
+    if inbox and not files.exists(spark, inbox):
+        raise FileNotFoundError(inbox)
     warehouse = Warehouse.create(spark, location, target)
     exports = {
         kind: land_later_export(warehouse, kind, f"{inbox}/{kind}", exported_at) if inbox else warehouse[name]
         for kind, name in LATER_EXPORT_TABLES.items()
     }
-    merge_customers(warehouse, exports["customers"])
-    for merge in (merge_products, merge_orders, merge_order_lines):
-        merge(warehouse, exports["orders"])
+    build_models(warehouse, [name for name in (*STAGING, *MARTS) if not warehouse.holds(name)])
+    merge_orders(warehouse, exports["orders"])
+    merges = {
+        "lines": lambda: merge_order_lines(warehouse, exports["orders"]),
+        "customers": lambda: merge_customers(warehouse, exports["customers"], warehouse["fct_orders"]),
+    }
+    in_parallel(spark, lambda name: merges[name](), merges)
     return summarize(warehouse, ("dim_customers", *FAMILY_VIEW_MARTS))

@@ -15,8 +15,9 @@ from tillhouse import __version__
 from tillhouse.models.definitions import FAMILY_VIEW, MODELS
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.quality.measures import count_rows, grain
-from tillhouse.quality.validation import MART_KEYS, VALIDATIONS, compare_with_expectations
+from tillhouse.quality.validation import MART_KEYS, SUPPORTING_FIGURES, VALIDATIONS, compare_with_expectations
 from tillhouse.registry import job
+from tillhouse.session import in_parallel
 from tillhouse.sources import files
 from tillhouse.sources.raw import raw_path
 
@@ -36,6 +37,13 @@ _SUMMARY_KEYS = {
     **MART_KEYS,
     FAMILY_VIEW: "product_family_key",
 }
+# Mart -> the validation that counts its rows and keys, and the names of those two figures.
+_COUNTED_BY = {
+    "dim_customers": ("validate_dim_customers", "row_count", "distinct_emails"),
+    "dim_products": ("validate_dim_products", "row_count", "distinct_skus"),
+    "dim_products_historical": ("validate_dim_products_historical", "row_count", "distinct_product_keys"),
+    "fct_order_items": ("validate_family_performance", "fact_rows", "distinct_order_item_keys"),
+}
 
 
 def refresh(warehouse: Warehouse, resume: bool = False) -> dict[str, str]:
@@ -50,7 +58,7 @@ def build_models(warehouse: Warehouse, names: Sequence[str], resume: bool = Fals
 
     With `resume`, a complete table that was built from the same raw files and key rule is kept.
     """
-    stamps = _stamps(warehouse, names)
+    stamps = input_stamps(warehouse, names)
 
     @inheritable_thread_target(warehouse.spark)
     def build(name: str, upstream: list[Future]) -> str:
@@ -63,7 +71,7 @@ def build_models(warehouse: Warehouse, names: Sequence[str], resume: bool = Fals
         return "built"
 
     builds: dict[str, Future] = {}
-    with ThreadPoolExecutor(len(names)) as pool:
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
         for name in names:
             upstream = [builds[table] for table in MODELS[name].inputs if table in builds]
             builds[name] = pool.submit(build, name, upstream)
@@ -72,7 +80,7 @@ def build_models(warehouse: Warehouse, names: Sequence[str], resume: bool = Fals
     return actions
 
 
-def _stamps(warehouse: Warehouse, names: Sequence[str]) -> dict[str, str]:
+def input_stamps(warehouse: Warehouse, names: Sequence[str]) -> dict[str, str]:
     """For each model, a digest of the raw files, key rule and release that it would be built with."""
 
     @cache
@@ -91,33 +99,37 @@ def _stamps(warehouse: Warehouse, names: Sequence[str]) -> dict[str, str]:
 def validate(warehouse: Warehouse) -> DataFrame:
     """Run all validations, store their results, and return how they compare with expectations.
 
-    A missed expectation is logged and does not raise: real exports always miss a few.
+    A missed expectation is logged at the level of its severity, and does not raise.
     """
 
-    @inheritable_thread_target(warehouse.spark)
     def run(name: str) -> DataFrame:
-        return warehouse.keep_check(name, VALIDATIONS[name](warehouse))
+        figures = warehouse.spark.createDataFrame(VALIDATIONS[name](warehouse).toArrow())
+        warehouse.keep_check(name, figures.drop(*SUPPORTING_FIGURES))
+        return figures
 
-    with ThreadPoolExecutor(len(VALIDATIONS)) as pool:
-        results = dict(zip(VALIDATIONS, pool.map(run, VALIDATIONS)))
+    results = in_parallel(warehouse.spark, run, VALIDATIONS)
     outcomes = warehouse.keep_check("expectations", compare_with_expectations(results))
-    for missed in outcomes.where(~outcomes.is_met).drop("is_met").collect():
-        log.warning("%s: %s is %s, expected %s", *missed)
+    for *missed, severity in outcomes.where(~outcomes.is_met).drop("is_met").collect():
+        (log.error if severity == "error" else log.warning)("%s: %s is %s, expected %s", *missed)
     return outcomes
 
 
-def summarize(warehouse: Warehouse, names: Sequence[str] = (*STAGING, *MARTS, FAMILY_VIEW)) -> DataFrame:
-    """The layer, row count and distinct keys of the named models, read back from storage."""
-    summaries = (
-        grain(warehouse[name], _SUMMARY_KEYS[name]).select(
-            F.lit(name).alias("model"),
-            F.lit(MODELS[name].layer).alias("layer"),
-            "row_count",
-            "distinct_keys",
-        )
-        for name in names
-    )
-    return reduce(DataFrame.union, summaries)
+def summarize(
+    warehouse: Warehouse, names: Sequence[str] = (*STAGING, *MARTS, FAMILY_VIEW), validated: bool = False
+) -> DataFrame:
+    """The layer, row count and distinct keys of the named models, read back from storage.
+
+    If the warehouse has just been `validated`, the counts that this took are not taken again.
+    """
+
+    def counts(name: str) -> DataFrame:
+        if validated and name in _COUNTED_BY:
+            check, *figures = _COUNTED_BY[name]
+            return warehouse.table(check, "validation").read().select(*figures)
+        return grain(warehouse[name], _SUMMARY_KEYS[name]).select("row_count", "distinct_keys")
+
+    summaries = (counts(name).select(F.lit(name), F.lit(MODELS[name].layer), "*") for name in names)
+    return reduce(DataFrame.union, summaries).toDF("model", "layer", "row_count", "distinct_keys")
 
 
 @job
@@ -127,7 +139,7 @@ def warehouse_full_refresh(
     """Rebuild and validate the whole warehouse from the three raw tables, and summarize it."""
     warehouse = Warehouse.create(spark, location, target)
     refresh(warehouse, resume)
-    return summarize(warehouse)
+    return summarize(warehouse, validated=True)
 
 
 @job

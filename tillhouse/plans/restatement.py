@@ -1,53 +1,104 @@
 """Restating the stored monthly family report after late orders, edits and cancellations.
 
-One changed line can rename a product with a vague key and so move all its past sales to another family.
-That is why every month is computed again, although only the months that differ are written.
+Only some months are computed again: those that a changed order was or is in, and those with sales of
+a product that has moved to another family, which one changed line can cause for a vague key. Two
+small tables beside the report say which order versions and vague families it reflects. They are
+written last, so a stopped restatement is simply done again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_of, utc_date
 from tillhouse.functions.money import or_zero
+from tillhouse.functions.products import is_vague_key, with_key_rule
+from tillhouse.models.definitions import FAMILY_VIEW_MARTS
+from tillhouse.models.families import assign_families, vague_products
+from tillhouse.models.orders import price_lines, roll_up_orders, sold_lines
+from tillhouse.models.products import historical_products
+from tillhouse.models.staging import type_order_lines
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import having_key, lacking_key
 from tillhouse.plans.merges import newest_rows
+from tillhouse.plans.refresh import input_stamps
 from tillhouse.registry import job
-from tillhouse.reports.products import monthly_family_revenue
+from tillhouse.reports.products import monthly_family_revenue, with_previous_month
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 _CELL = ("order_month", "product_family_key")
+_ORDER = ["order_number"]
+_HEAD = ("order_number", "created_at_ts", "cancelled_at_ts", "customer_email")
+_LINE = (*_HEAD, "product_key", "sku", "product_name", "vendor", "tags", "quantity", "gross_item_revenue")
+_PRODUCTS = "dim_products_historical"
 
 
-def current_order_rows(raw_orders: DataFrame, exports: DataFrame) -> DataFrame:
-    """The raw order export with every order that was exported again in its newest version."""
-    untouched = lacking_key(raw_orders, exports, ["name"])
-    return untouched.unionByName(newest_rows(exports, "name").drop("exported_at"))
-
-
-def store_by_month(table: Table, report: DataFrame) -> None:
-    """Store a monthly report with one partition per month."""
-    table.replace(report.hint("rebalance", "order_month"), partition_by=["order_month"])
-
+def restate_report(warehouse: Warehouse) -> DataFrame:
+    """Bring the report up to the later exports, and list the changes. A missing report is stored first."""
+    report, known_orders, known_families = (
+        warehouse.table(name, "analysis")
+        for name in ("product_revenue_monthly_by_family", "restated_orders", "restated_vague_families")
+    )
+    stamp = input_stamps(warehouse, [_PRODUCTS])[_PRODUCTS]
+    exported = type_order_lines(newest_rows(warehouse["order_reexports"], "name"))
+    new_lines = materialize(price_lines(exported, warehouse.generic_skus).select(*_LINE))
+    new_orders = materialize(_heads(new_lines))
+    versions = new_orders.select("order_number", "digest", _order_month())
+    if report.version() is None:
+        first = warehouse.before_merges("stg_order_items", "stg_orders", *FAMILY_VIEW_MARTS)
+        vague = materialize(vague_products(first[_PRODUCTS]))
+        known_families.replace(_families(vague))
+        known_orders.replace(versions.limit(0), stamp)
+        by_month = monthly_family_revenue(first["sold_lines"], vague).hint("rebalance", "order_month")
+        report.replace(by_month, partition_by=["order_month"])
+
+    lines = lacking_key(warehouse["priced_lines"].select(*_LINE), new_orders, _ORDER).union(new_lines)
+    orders = lacking_key(warehouse["fct_orders"].select(*_HEAD), new_orders, _ORDER)
+    orders = orders.union(new_orders.select(*_HEAD)).select("*", _order_month())
+    vague = materialize(_vague_products(warehouse, lines))
+    if known_orders.stamp() == stamp:
+        months = _months_of_changes(warehouse, known_orders.read(), versions)
+        moved = materialize(_families(vague).exceptAll(known_families.read()))
+        if not moved.isEmpty():
+            of_moved = having_key(orders, having_key(lines, moved, ["product_key"]), _ORDER)
+            months = months.union(of_moved.select("order_month"))
+    else:
+        # The raw tables or the key rule are no longer those that the report was made from.
+        months = orders.select("order_month").union(report.read().select("order_month"))
+    months = materialize(months.distinct())
+
+    affected = materialize(having_key(orders, months, ["order_month"]))
+    sales = sold_lines(having_key(lines, affected, _ORDER), affected)
+    changes = restate(report, months, monthly_family_revenue(sales, vague))
+    known_families.replace(_families(vague))
+    known_orders.replace(versions, stamp)
+    return changes
+
+
+def restate(table: Table, months: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Put the `recomputed` rows in place of some `months`, and list the changes in units or revenue.
+
+    The month after each gets its `previous_month_revenue` anew. Only months that differ are written.
+    """
 
-def restate(table: Table, report: DataFrame) -> DataFrame:
-    """Replace the stored months that differ from `report`, and list the changes in units or revenue.
+    def shifted(*steps: int) -> DataFrame:
+        each = months.select("order_month", F.explode(F.lit(list(steps))).alias("step"))
+        return each.select(F.add_months("order_month", "step").alias("order_month"))
 
-    The files of all other months stay as they are.
-    """
+    nearby = having_key(table.read(), shifted(-1, 0, 1), ["order_month"])
+    report = with_previous_month(lacking_key(nearby, months, ["order_month"]).unionByName(recomputed))
     figures = F.struct(*(name for name in report.columns if name not in _CELL))
+    both = nearby.select(*_CELL, figures.alias("before")).unionByName(
+        report.select(*_CELL, figures.alias("after")), allowMissingColumns=True
+    )
     cells = materialize(
-        table.read()
-        .select(*_CELL, figures.alias("before"))
-        .unionByName(report.select(*_CELL, figures.alias("after")), allowMissingColumns=True)
+        having_key(both, shifted(0, 1), ["order_month"])
         .groupBy(*_CELL)
         .agg(F.max("before").alias("before"), F.max("after").alias("after"))
     )
     changed = cells.where(~F.equal_null("before", "after"))
-    months = having_key(cells, changed, ["order_month"]).select(*_CELL, "after.*")
-    table.upsert(
-        months.hint("rebalance", "order_month"), ["order_month"], removed=F.isnull("order_count")
-    )
+    rewritten = having_key(cells, changed, ["order_month"]).select(*_CELL, "after.*")
+    table.upsert(rewritten.hint("rebalance", "order_month"), ["order_month"], removed=F.isnull("order_count"))
 
     listed = changed.select(
         *_CELL,
@@ -62,19 +113,36 @@ def restate(table: Table, report: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_report(warehouse: Warehouse) -> DataFrame:
-    return monthly_family_revenue(warehouse["sold_lines"], warehouse["dim_products_historical"])
+def _order_month() -> Column:
+    return month_of(utc_date("created_at_ts")).alias("order_month")
+
+
+def _heads(lines: DataFrame) -> DataFrame:
+    """What the report needs of each order, and a digest of its lines that ignores their order."""
+    digest = F.sum(F.xxhash64(F.to_json(F.struct(*_LINE)), "created_at_ts").cast("decimal(38,0)"))
+    return lines.groupBy(*_ORDER).agg(*(F.max(name).alias(name) for name in _HEAD[1:]), digest.alias("digest"))
+
+
+def _vague_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    rule = warehouse.generic_skus
+    products = historical_products(warehouse["dim_products"], lines.where(is_vague_key(rule)), rule)
+    return vague_products(with_key_rule(products, rule))
+
+
+def _families(products: DataFrame) -> DataFrame:
+    return assign_families(products).select("product_key", "product_family_key")
+
+
+def _months_of_changes(warehouse: Warehouse, known: DataFrame, versions: DataFrame) -> DataFrame:
+    """The old and new months of the orders whose exported version is not the one that is `known`."""
+    first_exported = having_key(
+        type_order_lines(warehouse["shopify_orders"]), lacking_key(versions, known, _ORDER), _ORDER
+    )
+    differing = versions.exceptAll(known).union(known.exceptAll(versions))
+    return differing.select("order_month").union(roll_up_orders(first_exported).select(_order_month()))
 
 
 @job
 def monthly_family_restatement(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Bring the stored monthly family report up to the later order exports, and list what changed."""
-    warehouse = Warehouse.create(spark, location, target)
-    table = warehouse.table("product_revenue_monthly_by_family", "analysis")
-    if table.version() is None:
-        store_by_month(table, _monthly_report(warehouse))
-    orders = current_order_rows(warehouse["shopify_orders"], warehouse["order_reexports"])
-    current = Warehouse.of(
-        {"shopify_orders": orders, "dim_products": warehouse["dim_products"]}, warehouse.generic_skus
-    )
-    return restate(table, _monthly_report(current))
+    return restate_report(Warehouse.create(spark, location, target))

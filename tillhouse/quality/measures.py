@@ -31,12 +31,12 @@ def grain(table: DataFrame, key: str, **conditions: Column) -> DataFrame:
     )
 
 
-def coverage(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def coverage(facts: DataFrame, dimension: DataFrame, key: str, blank: str | None = None) -> DataFrame:
     """One row on the left join of facts to a dimension, in which null matches nothing.
 
     `joined_rows` is the join's size, `unmatched_rows` counts the facts without a partner, and
-    `unmatched_rows_with_key` those of them that have a key. The figures come from row counts per
-    key, so a key that is frequent on both sides is never multiplied out.
+    `unmatched_rows_with_key` those of them that have a key other than `blank`. The figures come from
+    row counts per key, so a key that is frequent on both sides is never multiplied out.
     """
     tagged = facts.select(key, F.lit(True).alias("is_fact")).union(
         dimension.where(F.isnotnull(key)).select(key, F.lit(False))
@@ -45,10 +45,11 @@ def coverage(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
         F.count_if("is_fact").alias("facts"), F.count_if(~F.col("is_fact")).alias("partners")
     )
     unmatched = F.when(per_key.partners == 0, per_key.facts)
+    has_key = F.isnotnull(F.nullif(key, F.lit(blank)))
     return per_key.agg(
         _total(per_key.facts * F.greatest("partners", F.lit(1))).alias("joined_rows"),
         _total(unmatched).alias("unmatched_rows"),
-        _total(F.when(F.isnotnull(key), unmatched)).alias("unmatched_rows_with_key"),
+        _total(F.when(has_key, unmatched)).alias("unmatched_rows_with_key"),
     )
 
 

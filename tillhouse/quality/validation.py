@@ -1,21 +1,26 @@
 """Validation of the marts: grain, row preservation, join coverage and the revenue tie-out.
 
 Each validation measures the tables as they are and returns one row of figures. `EXPECTATIONS`
-says which of those figures should agree on a clean warehouse.
+says which of those figures should agree. An error means that the build is broken; a warning, that the
+exports are dirty in a way that a correct build passes on.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import CENTS, times, to_cents
+from tillhouse.functions.products import NAME_PREFIX
 from tillhouse.functions.text import is_filled
-from tillhouse.models.definitions import FAMILY_VIEW
+from tillhouse.models.definitions import FAMILY_VIEW, FAMILY_VIEW_MARTS
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.quality.measures import count_rows, coverage, grain, key_frequencies, side_by_side
 from tillhouse.registry import job
+from tillhouse.session import in_parallel
+from tillhouse.sources.scratch import materialize
 
 MART_KEYS = {
     "dim_customers": "customer_email",
@@ -25,6 +30,24 @@ MART_KEYS = {
     "fct_orders": "order_number",
 }
 
+# The columns of each mart that validations read, besides its key.
+_MEASURED = {
+    "dim_customers": (),
+    "dim_products_historical": ("sku", "product_name", "source_type"),
+    "fct_order_items": (
+        "order_number",
+        "customer_email",
+        "product_key",
+        "quantity",
+        "lineitem_price",
+        "gross_item_revenue",
+    ),
+    "fct_orders": ("customer_email", "created_at_ts", "cancelled_at_ts", "refunded_amount"),
+}
+
+# Figures that only expectations use, and that are not reported with their validation.
+SUPPORTING_FIGURES = ("lines_with_lost_product", "rounding_allowance")
+
 
 def measure_customers(warehouse: Warehouse) -> DataFrame:
     """The customer dimension's grain, and the staged orders whose email finds no customer."""
@@ -87,7 +110,7 @@ def measure_orders(warehouse: Warehouse) -> DataFrame:
 def measure_family_report(warehouse: Warehouse) -> DataFrame:
     """The family report's revenue against the facts', and the keys and coverage that it rests on."""
     products, lines = warehouse["dim_products_historical"], warehouse["fct_order_items"]
-    line_revenue = to_cents(F.sum(times("quantity", "lineitem_price")))
+    revenue = times("quantity", "lineitem_price")
     figures = side_by_side(
         grain(products, "product_key").selectExpr(
             "row_count AS product_rows", "distinct_keys AS distinct_product_keys"
@@ -97,11 +120,19 @@ def measure_family_report(warehouse: Warehouse) -> DataFrame:
             "row_count AS fact_rows", "distinct_keys AS distinct_order_item_keys"
         ),
         _product_coverage(lines, products),
-        warehouse["sold_lines"].agg(line_revenue.alias("expected_gross_revenue")),
-        warehouse[FAMILY_VIEW].agg(F.sum("gross_family_revenue").alias("actual_gross_revenue")),
+        warehouse["sold_lines"].agg(
+            to_cents(F.sum(revenue)).alias("expected_gross_revenue"),
+            F.count_if(revenue % F.lit("0.01").cast("decimal(2,2)") != 0).alias("unround_lines"),
+        ),
+        warehouse[FAMILY_VIEW].agg(
+            F.sum("gross_family_revenue").alias("actual_gross_revenue"), F.count("*").alias("report_rows")
+        ),
     )
+    # Half a cent for the total, and for each report row that a fraction of a cent can be in.
+    allowance = (F.least("unround_lines", "report_rows") + 1) / 200
     difference = figures.expected_gross_revenue - figures.actual_gross_revenue
-    return figures.withColumn("difference", difference)
+    compared = figures.withColumns({"difference": difference, "rounding_allowance": allowance})
+    return compared.drop("unround_lines", "report_rows")
 
 
 VALIDATIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -113,41 +144,66 @@ VALIDATIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "validate_family_performance": measure_family_report,
 }
 
-# Validation -> figure -> the figure or number that it should equal.
-EXPECTATIONS: dict[str, dict[str, str | int]] = {
-    "validate_dim_customers": {"distinct_emails": "row_count", "duplicate_emails": 0},
+
+@dataclass(frozen=True)
+class Expectation:
+    """A figure should be within `tolerance` of `target`. Each is a number or names another figure."""
+
+    severity: str
+    target: str | int = 0
+    tolerance: str | int = 0
+
+
+EXPECTATIONS = {
+    # Accounts may share an email.
+    "validate_dim_customers": {
+        "distinct_emails": Expectation("warning", "row_count"),
+        "duplicate_emails": Expectation("warning"),
+    },
     "validate_dim_products": {
-        "distinct_skus": "row_count",
-        "duplicate_skus": 0,
-        "null_title_rows": 0,
+        "distinct_skus": Expectation("error", "row_count"),
+        "duplicate_skus": Expectation("error"),
+        "null_title_rows": Expectation("warning"),
     },
+    # One product may have a null key.
     "validate_dim_products_historical": {
-        "distinct_product_keys": "row_count",
-        "duplicate_product_keys": 0,
-        "null_catalog_product_name_rows": 0,
+        "distinct_product_keys": Expectation("error", "row_count", tolerance=1),
+        "duplicate_product_keys": Expectation("error"),
+        "null_catalog_product_name_rows": Expectation("warning"),
     },
+    # Line keys repeat from an order's 1,000th line, and a line may name no product at all.
     "validate_fct_order_items": {
-        "fact_rows": "staging_rows",
-        "duplicate_order_item_keys": 0,
-        "unmatched_fact_rows": 0,
+        "fact_rows": Expectation("error", "staging_rows"),
+        "duplicate_order_item_keys": Expectation("warning"),
+        "unmatched_fact_rows": Expectation("warning"),
+        "lines_with_lost_product": Expectation("error"),
+    },
+    "validate_fct_orders": {
+        "fact_rows": Expectation("error", "staging_rows"),
+        "duplicate_order_numbers": Expectation("error"),
     },
-    "validate_fct_orders": {"fact_rows": "staging_rows", "duplicate_order_numbers": 0},
     "validate_family_performance": {
-        "distinct_order_item_keys": "fact_rows",
-        "actual_gross_revenue": "expected_gross_revenue",
+        "distinct_order_item_keys": Expectation("warning", "fact_rows"),
+        "actual_gross_revenue": Expectation("error", "expected_gross_revenue", "rounding_allowance"),
     },
 }
 
 
 def compare_with_expectations(results: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per expectation on the given validation results, with whether it `is_met`."""
+    """One row per expectation on the given validation results, with its `severity` and whether it `is_met`."""
+
+    def value(figure: str | int) -> Column:
+        return F.col(figure) if isinstance(figure, str) else F.lit(figure)
 
-    def outcome(figure: str, target: str | int):
-        expected = F.col(target) if isinstance(target, str) else F.lit(target)
+    def outcome(figure: str, expectation: Expectation) -> Column:
+        observed, expected = value(figure).cast(CENTS), value(expectation.target).cast(CENTS)
+        is_close = F.abs(observed - expected) <= value(expectation.tolerance)
         return F.struct(
             F.lit(figure).alias("figure"),
-            F.col(figure).cast(CENTS).alias("observed"),
-            expected.cast(CENTS).alias("expected"),
+            observed.alias("observed"),
+            expected.alias("expected"),
+            F.lit(expectation.severity).alias("severity"),
+            F.coalesce(is_close, F.equal_null(observed, expected)).alias("is_met"),
         )
 
     outcomes = (
@@ -157,7 +213,7 @@ def compare_with_expectations(results: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, result in results.items()
     )
-    return reduce(DataFrame.union, outcomes).withColumn("is_met", F.equal_null("observed", "expected"))
+    return reduce(DataFrame.union, outcomes)
 
 
 def duplicate_keys(warehouse: Warehouse) -> DataFrame:
@@ -170,8 +226,20 @@ def duplicate_keys(warehouse: Warehouse) -> DataFrame:
     return repeated.orderBy("model", F.desc("row_count"), "key_value")
 
 
+def _with_built(spark: SparkSession, location: str, *marts: str) -> Warehouse:
+    """The warehouse at a location. Of the named marts, it builds once what it does not hold."""
+    warehouse = Warehouse.open(spark, location)
+
+    def build(name: str) -> DataFrame:
+        return materialize(warehouse[name].select(MART_KEYS[name], *_MEASURED[name]))
+
+    return warehouse.standing_in(in_parallel(spark, build, [name for name in marts if not warehouse.holds(name)]))
+
+
 def _product_coverage(lines: DataFrame, products: DataFrame) -> DataFrame:
-    return coverage(lines, products, "product_key").selectExpr("unmatched_rows AS unmatched_fact_rows")
+    return coverage(lines, products, "product_key", blank=NAME_PREFIX).selectExpr(
+        "unmatched_rows AS unmatched_fact_rows", "unmatched_rows_with_key AS lines_with_lost_product"
+    )
 
 
 def _customer_coverage(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -202,19 +270,19 @@ def validate_dim_products_historical(spark: SparkSession, location: str) -> Data
 @job
 def validate_fct_order_items(spark: SparkSession, location: str) -> DataFrame:
     """Check that the line fact keeps every row, has unique keys, and finds products and customers."""
-    return measure_lines(Warehouse.open(spark, location))
+    return measure_lines(_with_built(spark, location, "fct_order_items")).drop(*SUPPORTING_FIGURES)
 
 
 @job
 def validate_fct_orders(spark: SparkSession, location: str) -> DataFrame:
     """Check the order fact's rows, key and customers, and profile its emails and refunds."""
-    return measure_orders(Warehouse.open(spark, location))
+    return measure_orders(_with_built(spark, location, "fct_orders"))
 
 
 @job
 def validate_family_performance(spark: SparkSession, location: str) -> DataFrame:
     """Tie the family report's revenue back to the facts. Only rounding may set the two apart."""
-    return measure_family_report(Warehouse.open(spark, location))
+    return measure_family_report(_with_built(spark, location, *FAMILY_VIEW_MARTS)).drop(*SUPPORTING_FIGURES)
 
 
 @job
@@ -226,5 +294,5 @@ def duplicate_key_report(spark: SparkSession, location: str) -> DataFrame:
 @job
 def warehouse_expectations(spark: SparkSession, location: str) -> DataFrame:
     """Run all validations and say for each expectation whether the warehouse meets it."""
-    warehouse = Warehouse.open(spark, location)
+    warehouse = _with_built(spark, location, *_MEASURED)
     return compare_with_expectations({name: run(warehouse) for name, run in VALIDATIONS.items()})

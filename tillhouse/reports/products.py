@@ -48,9 +48,7 @@ def whole_family_performance(sales: DataFrame, products: DataFrame, families: Da
 
 def monthly_family_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and gross revenue per month and family, with the calendar month before."""
-    months = Window.partitionBy("product_family_key").orderBy("order_month")
-    follows_directly = F.lag("order_month").over(months) == F.add_months("order_month", -1)
-    return (
+    return with_previous_month(
         with_family(sales, products)
         .groupBy(month_of("order_date").alias("order_month"), "product_family_key")
         .agg(
@@ -58,12 +56,17 @@ def monthly_family_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
             F.sum("quantity").alias("units_sold"),
             to_cents(F.sum("gross_item_revenue")).alias("gross_revenue"),
         )
-        .withColumn(
-            "previous_month_revenue", F.when(follows_directly, F.lag("gross_revenue").over(months))
-        )
     )
 
 
+def with_previous_month(monthly: DataFrame) -> DataFrame:
+    """Set each family's `previous_month_revenue`, which is null without a row for that month."""
+    months = Window.partitionBy("product_family_key").orderBy("order_month")
+    follows_directly = F.lag("order_month").over(months) == F.add_months("order_month", -1)
+    previous = F.when(follows_directly, F.lag("gross_revenue").over(months))
+    return monthly.withColumn("previous_month_revenue", previous)
+
+
 def variant_shares(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sold product of a family, with its share of the family's units and its rank in it.
 

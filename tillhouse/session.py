@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit the warehouse. Results do not depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -24,3 +26,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def in_parallel(spark: SparkSession, work: Callable, names: Collection[str]) -> dict:
+    """Run Spark work for each name side by side, so that small jobs share the cluster."""
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+    return {name: outcome.result() for name, outcome in running.items()}

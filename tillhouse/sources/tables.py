@@ -21,7 +21,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources import files
 from tillhouse.sources.records import add_record, newest_record
 
-_REMOVED = "_removed"
+REMOVED = "_removed"
 _VERSIONS = "_versions"
 
 
@@ -80,8 +80,8 @@ class Table:
         version = self.published()
         rows = self._resolve(version, version.folders)
         if not with_removed:
-            rows = rows.where(~F.col(_REMOVED).eqNullSafe(True))
-        return rows.drop(_REMOVED)
+            rows = rows.where(~F.col(REMOVED).eqNullSafe(True))
+        return rows.drop(REMOVED)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one already."""
@@ -125,7 +125,7 @@ class Table:
             raise ValueError(f"{self.path} is keyed by {previous.key}, not by {key}")
         if len(previous.change_sets) >= self.max_change_sets:
             previous = self._compacted(previous)
-        marked = rows if removed is None else rows.withColumn(_REMOVED, removed)
+        marked = rows if removed is None else rows.withColumn(REMOVED, removed)
         version = dataclasses.replace(
             previous,
             number=previous.number + 1,
@@ -143,7 +143,7 @@ class Table:
     def last_change(self) -> DataFrame:
         """The rows of the latest upsert or append, from which a table further downstream can be updated."""
         version = self.published()
-        return self._scan(version, version.change_sets[-1]).drop(_REMOVED)
+        return self._scan(version, version.change_sets[-1]).drop(REMOVED)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, to remove while no job uses the table."""
@@ -161,7 +161,7 @@ class Table:
         return name
 
     def _scan(self, version: Version, name: str) -> DataFrame:
-        schema = version.struct.add(_REMOVED, BooleanType())
+        schema = version.struct.add(REMOVED, BooleanType())
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         return rows.select(*schema.names) if version.partition_by else rows
 
