@@ -6,9 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward_shop import EXPORT_TIMES
+from tests.support.plans import rows_scanned
 from tests.support.tables import line, raw_frame, values, write_source
+from tests.support.twins import assert_same_rows, twin
+from tillhouse.operators.skipping import rows_of_keys
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import orders, products
+from tillhouse.streaming.feeds import Feed
 
 FIRST, SECOND, _ = EXPORT_TIMES
 LATER = "2024-02-01 12:00:00 +0000"
@@ -115,3 +119,43 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_alone(spark, awkw
     orders.stream_order_rollup(spark, awkward_source, str(tmp_path))
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        orders.stream_order_items_ingest,
+        orders.stream_order_rollup,
+        orders.stream_latest_order_state,
+        products.stream_daily_family_revenue,
+        products.stream_uncatalogued_products,
+    ],
+)
+def test_a_backfill_that_fails_midway_goes_on_when_called_again(spark, awkward_source, tmp_path, monkeypatch, job):
+    catch_up = Feed.catch_up
+
+    def catch_up_then_fail(*arguments):
+        catch_up(*arguments)
+        raise ConnectionError("stopped before the last delivery")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Feed, "catch_up", catch_up_then_fail)
+        job(spark, awkward_source, str(tmp_path))
+
+    assert_same_rows(job(spark, awkward_source, str(tmp_path)), twin(awkward_source, job.__name__))
+
+
+def test_a_batch_of_one_order_reads_only_its_part_of_the_ledger(deliver, monkeypatch):
+    job, scans = products.stream_daily_family_revenue, []
+    deliver(job, *(line(f"#{number}") for number in range(1000, 2000)))
+    deliver(job, *(line(f"#{number}") for number in range(2000, 2010)))
+
+    def measured(*arguments):
+        scans.append(rows_scanned(rows_of_keys(*arguments)))
+        return rows_of_keys(*arguments)
+
+    monkeypatch.setattr(products, "rows_of_keys", measured)
+    daily = deliver(job, line("#2005", cancelled_at=LATER))
+
+    assert values(daily, "line_count") == [(1009,)]
+    assert 0 < max(scans) < 20

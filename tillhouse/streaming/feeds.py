@@ -1,5 +1,6 @@
 """Reading the arriving files of a raw table as a stream."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.sources import files
 from tillhouse.sources.raw import SCHEMAS, raw_path, read_raw
+from tillhouse.sources.records import add_record, newest_record
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
 
@@ -67,22 +69,34 @@ class Feed:
         """Backfill a new stream from a whole raw table, and prove on the way that it can resume.
 
         The rows are dealt over several deliveries regardless of order or export, which is the
-        worst arrival order. The stream stops before the last delivery and starts again for it.
+        worst arrival order. The stream stops before the last delivery and starts again for it. A backfill
+        that is called again goes on with the deliveries that have not arrived yet.
         """
-        spark, outbox, inbox = self.spark, f"{self.folder}/outbox", f"{self.folder}/inbox"
-        rows = read_raw(spark, source, self.raw_table)
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet(outbox)
-
-        names = [name for name in files.list_names(spark, outbox) if name.startswith("delivery=")]
-        files_per_batch = max((self._count_files(f"{outbox}/{name}") for name in names), default=1)
+        spark, inbox = self.spark, f"{self.folder}/inbox"
+        dealt = newest_record(spark, f"{self.folder}/_dealt") or self._deal(source, deliveries)
+        outbox = f"{self.folder}/{dealt['outbox']}"
+        names = self._deliveries(outbox)
         size = files.size_in_bytes(spark, raw_path(source, self.raw_table))
         partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
         files.make_folder(spark, inbox)
         for arriving in (names[:-1], names[-1:]):
             for name in arriving:
                 files.move(spark, f"{outbox}/{name}", f"{inbox}/{name}")
-            self.catch_up(consumer, inbox, files_per_batch, partitions)
+            self.catch_up(consumer, inbox, dealt["files_per_batch"], partitions)
+
+    def _deal(self, source: str, deliveries: int) -> dict:
+        """Write the deliveries to a new outbox, which is recorded only once it is complete."""
+        name = f"outbox-{uuid.uuid4().hex}"
+        outbox, rows = f"{self.folder}/{name}", read_raw(self.spark, source, self.raw_table)
+        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
+        dealt.write.partitionBy("delivery").parquet(outbox)
+        most_files = max((self._count_files(f"{outbox}/{each}") for each in self._deliveries(outbox)), default=1)
+        record = {"number": 1, "outbox": name, "files_per_batch": most_files}
+        add_record(self.spark, f"{self.folder}/_dealt", record)
+        return record
+
+    def _deliveries(self, outbox: str) -> list[str]:
+        return [name for name in files.list_names(self.spark, outbox) if name.startswith("delivery=")]
 
     def _count_files(self, folder: str) -> int:
         return sum(name.endswith(".parquet") for name in files.list_names(self.spark, folder))

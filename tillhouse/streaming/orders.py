@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.models.orders import order_aggregates
 from tillhouse.models.staging import type_order_lines
-from tillhouse.operators.joins import having_key
+from tillhouse.operators.skipping import rows_of_keys
 from tillhouse.registry import job
 from tillhouse.sources.raw import SCHEMAS
 from tillhouse.sources.tables import Table
@@ -49,7 +49,10 @@ def maintain_order_rollup(raw_orders: DataFrame, table: Table) -> DataStreamWrit
 
 
 def maintain_order_states(exports: DataFrame, versions: Table, states: Table) -> DataStreamWriter:
-    """Keep one row per order and export in `versions`, and each order's newest in `states`."""
+    """Keep one row per order and export in `versions`, and each order's newest in `states`.
+
+    Versions are stored in the order of their order numbers, so a batch reads only those near its own.
+    """
     key = ["order_number", "exported_at"]
     lines = type_order_lines(exports, "exported_at")
     rolled_up = lines.groupBy(*key).agg(*order_aggregates(STATE_FIELDS))
@@ -57,8 +60,8 @@ def maintain_order_states(exports: DataFrame, versions: Table, states: Table) ->
     states.create_if_absent(newest_states(rolled_up).schema)
 
     def apply(changed: DataFrame, _: int) -> None:
-        versions.upsert(changed, key)
-        touched = having_key(versions.read(), versions.last_change(), ["order_number"])
+        versions.upsert(changed.sortWithinPartitions("order_number"), key)
+        touched = rows_of_keys(versions.read(), versions.last_change(), ["order_number"])
         states.upsert(newest_states(touched), ["order_number"])
 
     return rolled_up.writeStream.outputMode("update").foreachBatch(apply)

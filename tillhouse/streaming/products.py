@@ -13,15 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import or_zero, to_cents
-from tillhouse.functions.products import is_vague_key
 from tillhouse.functions.vocabulary import GENERIC_SKUS
-from tillhouse.models.families import with_family
+from tillhouse.models.families import vague_products, with_family
 from tillhouse.models.orders import price_lines
 from tillhouse.models.staging import type_order_lines
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.joins import having_key, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.skipping import rows_of_keys
 from tillhouse.registry import job
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.feeds import Feed, upsert_updates
 
@@ -43,7 +43,8 @@ def maintain_daily_revenue(
     A later line can cancel its whole order or move it to another day, which a streaming aggregate
     cannot take back. So `ledger` keeps what each batch brought per order and family, and a batch
     withdraws all that its orders contributed so far and books them anew. Each table is stamped with
-    the last batch that it took, so a batch that is repeated after a failure counts once.
+    the last batch that it took, so a batch that is repeated after a failure counts once. The ledger is
+    stored in the order of its order numbers and the totals by day, so a batch reads only what is near its own.
     """
     priced = price_lines(type_order_lines(raw_orders), generic_skus)
     lines = with_family(priced, products).select(
@@ -60,13 +61,16 @@ def maintain_daily_revenue(
     def apply(batch: DataFrame, batch_id: int) -> None:
         stamp = f"batch {batch_id}"
         if ledger.stamp() != stamp:
-            ledger.append(_entries(batch, batch_id), stamp)
+            ledger.append(_entries(batch, batch_id).sortWithinPartitions("order_number"), stamp)
         if daily.stamp() != stamp:
-            touched = having_key(ledger.read(), ledger.last_change(), ["order_number"])
+            touched = rows_of_keys(ledger.read(), ledger.last_change(), ["order_number"])
             is_change = " OR ".join(f"{name} != 0" for name in _AMOUNTS)
             changes = _totals(_movements(_before_and_after(touched, batch_id))).where(is_change)
-            totals = _totals(having_key(daily.read(), changes, _CELL).unionByName(changes))
-            daily.upsert(totals, _CELL, removed=totals.line_count == 0, stamp=stamp)
+            with temporary_folder(daily.spark, "changes") as folder:
+                changes = materialize(changes, folder)
+                totals = _totals(rows_of_keys(daily.read(), changes, _CELL).unionByName(changes))
+                by_day = totals.sortWithinPartitions("order_date")
+                daily.upsert(by_day, _CELL, removed=totals.line_count == 0, stamp=stamp)
 
     return lines.writeStream.foreachBatch(apply)
 
@@ -138,7 +142,7 @@ def stream_daily_family_revenue(
     products, daily = warehouse["dim_products_historical"], feed.table("daily_family_revenue")
     consumer = partial(
         maintain_daily_revenue,
-        products=materialize(products.where(is_vague_key()).select("product_key", "sku", "product_name")),
+        products=materialize(vague_products(products)),
         ledger=feed.table("order_family_ledger"),
         daily=daily,
         generic_skus=warehouse.generic_skus,
