@@ -89,7 +89,8 @@ def _factorised(history: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _with_taste(customers: DataFrame) -> DataFrame:
     vectors = customers.withColumn("vector", array_to_vector(F.col("likes")))
     directions = Normalizer(inputCol="vector", outputCol="features").transform(vectors)
-    clusters = KMeans(k=TASTES, maxIter=8, seed=1, predictionCol="taste").fit(directions)
+    # The block solver fails where there are fewer distinct customers than tastes.
+    clusters = KMeans(k=TASTES, maxIter=8, solver="row", seed=1, predictionCol="taste").fit(directions)
     return clusters.transform(directions).drop("vector", "features")
 
 
