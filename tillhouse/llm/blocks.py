@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm import arrays
 from tillhouse.llm.tasks import Columns, arrow_schema, as_table, sized_tables, store
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # The most rows that one block is split into at once. More buckets are reached in several shuffles,
 # so that rows do not shrink as the corpus grows.

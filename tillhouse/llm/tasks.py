@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over the rows of a DataFrame in bounded memory, and storing steps."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -41,18 +42,22 @@ def carrying(rows: DataFrame, added: str, *inputs: str | Column) -> tuple[DataFr
     """Prepare rows for a task that reads `inputs` and adds the columns that `added` declares.
 
     Gives the task's rows, in which the columns to keep have numbered names that clash with nothing,
-    and the schema of its result.
+    and the schema of its result. A kept column that is also an input is only mentioned, not sent twice.
     """
     new = StructType.fromDDL(added)
     replaced = {name.lower() for name in new.names}
     kept = [field for field in rows.schema if field.name.lower() not in replaced]
-    numbered = (named(field.name).alias(f"_{number}") for number, field in enumerate(kept))
+    sent = [name for name in inputs if isinstance(name, str)]
+    numbered = (
+        F.lit(True).alias(f"_{number}_{name}") if name in sent else named(name).alias(f"_{number}")
+        for number, name in enumerate(field.name for field in kept)
+    )
     return rows.select(*inputs, *numbered), StructType([*kept, *new]).toNullable()
 
 
 def carried(table: pa.Table) -> list[pa.ChunkedArray]:
     """The columns that `carrying` sent along."""
-    return [table[name] for name in table.column_names if name.startswith("_")]
+    return [table[re.sub(r"^_\d+_", "", name)] for name in table.column_names if name.startswith("_")]
 
 
 def add_columns(
