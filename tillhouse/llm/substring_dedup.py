@@ -29,7 +29,9 @@ _FREQUENT_IN_BLOCK = 4
 _FREQUENT_GRAMS = 1 << 17
 _FREQUENT_SLOTS = 1 << 21
 
-_WINDOWS_SORTED_AT_ONCE = 100_000
+# A bucket is worked through in lanes, which further bits of the minimiser choose.
+_LANES = 8
+_WINDOWS_SORTED_AT_ONCE = 30_000
 
 
 def remove_repeated_windows(
@@ -56,7 +58,7 @@ def remove_repeated_windows(
 
     def send(block: pa.Table) -> tuple[Columns, np.ndarray]:
         runs = runs_of(block)
-        return (runs.distinct, np.bincount(runs.codes) > 1), runs.buckets
+        return (runs.distinct, np.bincount(runs.codes) > 1, runs.lanes), runs.buckets
 
     def remove(block: pa.Table, replies: pa.Table) -> Columns:
         runs = runs_of(block)
@@ -66,7 +68,7 @@ def remove_repeated_windows(
         removed = words.count_within(*spans)
         return *carried(block), words.counts, removed, texts.span_lists(*spans), texts.without(*spans)
 
-    sent = blocks.scatter(send, "words binary, repeated boolean", buckets, corpus)
+    sent = blocks.scatter(send, "words binary, repeated boolean, lane tinyint", buckets, corpus)
     replies = blocks.reply(partial(_repeats, window), "repeats bigint", corpus.count, sent).stored()
     return blocks.to_rows(remove, schema, corpus, replies)
 
@@ -106,7 +108,7 @@ class _Runs:
         encoded = words.phrases(self.starts, ends + window - 1).dictionary_encode()
         self.words, self.codes, self.distinct = words, encoded.indices.to_numpy(), encoded.dictionary
         shared = minimisers[self.starts[arrays.first_uses(self.codes)]]
-        self.buckets = blocks.buckets_of(arrays.mix(shared), buckets)
+        self.buckets, self.lanes = np.divmod(blocks.buckets_of(arrays.mix(shared), buckets * _LANES), _LANES)
 
     def flagged_windows(self, flags: np.ndarray) -> np.ndarray:
         """The first word of every window whose bit is set in its distinct super-k-mer's flags."""
@@ -117,16 +119,24 @@ class _Runs:
 
 def _repeats(window: int, bucket: pa.Table) -> Columns:
     """For each super-k-mer in a bucket, a bit for every window that occurs more than once."""
-    data, offsets = arrays.array_bytes(bucket["words"])
+    bucket, flags = bucket.combine_chunks(), np.zeros(len(bucket), np.int64)
+    for lane in range(_LANES):
+        own = bucket["lane"].to_numpy() == lane
+        flags[own] = _repeats_in_lane(window, bucket.filter(own))
+    return [flags]
+
+
+def _repeats_in_lane(window: int, lane: pa.Table) -> np.ndarray:
+    data, offsets = arrays.array_bytes(lane["words"])
     word_starts = np.concatenate([[0], np.flatnonzero(data == SPACE) + 1])
     first_words = np.searchsorted(word_starts, offsets)
     runs, numbers = arrays.expand(np.diff(first_words) - window + 1)
     first_words = first_words[runs] + numbers
     repeated = _occur_again(data, word_starts[first_words], word_starts[first_words + window])
-    repeated |= bucket["repeated"].to_numpy()[runs]
-    bits = np.zeros((len(bucket), _RUN_WINDOWS), bool)
+    repeated |= lane["repeated"].to_numpy()[runs]
+    bits = np.zeros((len(lane), _RUN_WINDOWS), bool)
     bits[runs[repeated], numbers[repeated]] = True
-    return [np.packbits(bits).view("<i8")]
+    return np.packbits(bits).view("<i8")
 
 
 def _occur_again(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
