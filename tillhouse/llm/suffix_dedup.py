@@ -103,8 +103,8 @@ class _Anchors:
 
 
 def _lowest_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """For every string, the lowest hash among its substrings of about half its length."""
-    anchor_bytes = 8 * max(length // 16, 1)
+    """For every string, the lowest hash among its substrings of about two thirds its length."""
+    anchor_bytes = 8 * max(length // 12, 1)
     chunks = arrays.eight_bytes(data) * arrays.GOLDEN
     chunks ^= chunks >> 32
     hashes = np.zeros(len(data) - anchor_bytes + 1, np.uint64)
