@@ -33,6 +33,7 @@ _RUNS = "piece_id binary, first bigint, strings bigint, earliest bigint"
 _ROUTE_BYTES = 256
 _PIECE_STRINGS = 512
 
+_SMALL_SHARD_BYTES = 1 << 17
 _HASHED_AT_ONCE = 1 << 15
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
@@ -160,15 +161,15 @@ def _with_earliest(
     distinct = pieces.groupBy("piece_id", "route", "piece").agg(F.min("doc_id").alias("doc_id"))
     distinct = store(distinct, folder)
     size = F.length("piece")
-    loads = distinct.groupBy("route").agg(F.sum(size).alias("bytes"), F.max(size).alias("longest"))
-    too_large = (F.col("bytes") > shard_bytes) & (F.col("longest") > length)
-    total, crowded_routes = loads.agg(F.sum("bytes"), F.count_if(too_large)).first()
-    crowded = loads.where(too_large) if crowded_routes else loads.limit(0)
+    total = distinct.agg(F.sum(size)).first()[0] or 0
+    shards = max(total // shard_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    fair_share = min(max(total // shards, _SMALL_SHARD_BYTES), shard_bytes)
+    loads = distinct.where(size > length).groupBy("route").agg(F.sum(size).alias("bytes"))
+    crowded = store(loads.where(F.col("bytes") > fair_share), folder)
 
-    shards = max((total or 0) // shard_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sharded = lacking_key(distinct, crowded, ["route"]).repartition(shards, "route")
     runs = sharded.mapInArrow(partial(_sort_shard, length, memory, arrow_schema(_RUNS)), _RUNS)
-    if crowded_routes:
+    if not crowded.isEmpty():
         # A passage in very many surroundings: its strings are routed one by one, by all their bytes.
         start = F.explode(F.sequence(F.lit(0), size - length)).alias("start")
         string = F.substring("piece", F.col("start") + 1, F.lit(length))
