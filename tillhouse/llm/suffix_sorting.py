@@ -8,14 +8,14 @@ size (Nong, Zhang and Chan, "Two Efficient Algorithms for Linear Time Suffix Arr
 and Osipov, "Inducing Suffix and LCP Arrays in External Memory", 2013).
 
 A queued tuple is a suffix's position and its common prefix with the suffix before it. Prefixes are
-induced together with the order, from those of the sorted minima, which are measured directly.
+induced together with the order at every level, and each level's give those of the minima above it.
 """
 
 import heapq
 import os
 import tempfile
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -142,9 +142,9 @@ class _Level:
         self._windows = sliding_window_view(text, PADDING // text.itemsize)
 
     def suffixes(self, depth: int) -> Sorted:
-        """Like `sorted_suffixes`. At depth zero, common prefixes are left out."""
+        """Like `sorted_suffixes`."""
         if self.size:
-            for positions, prefixes, _ in self._induce(self._sorted_minima(), depth):
+            for positions, prefixes, _ in self._induce(self._sorted_minima(depth), depth):
                 yield positions, prefixes
 
     def _minima(self) -> np.ndarray:
@@ -161,8 +161,8 @@ class _Level:
         minima[count] = self.size
         return minima[: count + 1]
 
-    def _sorted_minima(self) -> Iterator[np.ndarray]:
-        """The positions of the minima, from the greatest suffix to the least."""
+    def _sorted_minima(self, depth: int) -> Sorted:
+        """The suffixes that start at a minimum, from the greatest to the least."""
         memory, minima = self.memory, self._minima()
         count = len(minima) - 1
         number_type = np.min_scalar_type(count)
@@ -175,9 +175,17 @@ class _Level:
             splitters.extend(given[-done % spacing :: spacing].tolist())
             name, done = given[-1], done + len(numbers)
         if name == 0:
-            return (minima[ranked[part]] for part in memory.chunks(count))
-        reduced = _Level(names, count, np.unique(splitters), memory)
-        return (minima[numbers] for numbers, _ in reduced.suffixes(depth=0))
+            by_names = ((ranked[part], 0) for part in memory.chunks(count))
+        else:
+            by_names = _Level(names, count, np.unique(splitters), memory).suffixes((depth + 1) // 2)
+
+        previous = count
+        for numbers, common_names in by_names:
+            # Equal names are equal stretches, so only the symbols after those are compared.
+            own, other = (minima[each + common_names] for each in (numbers, np.append(previous, numbers[:-1])))
+            known = np.minimum(own - minima[numbers], depth)
+            yield minima[numbers], known + self._measure(own, other, depth - known)
+            previous = numbers[-1]
 
     def _sorted_stretches(self, minima: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The stretches from each minimum to the next, descending: their numbers, and which are new."""
@@ -186,7 +194,8 @@ class _Level:
         for part in self.memory.chunks(count):
             number_at[minima[part] // 2] = np.arange(part.start, part.stop)
         unsorted = (minima[part] for part in self.memory.chunks(count))
-        seeds = (some[np.argsort(self.groups[text[some]], kind="stable")] for some in unsorted)
+        grouped = (some[np.argsort(self.groups[text[some]], kind="stable")] for some in unsorted)
+        seeds = ((some, np.zeros_like(some)) for some in grouped)
         last_position, last_length = 0, 0
         for positions, _, induced in self._induce(seeds, depth=0):
             positions = positions[induced & (positions > 0)]
@@ -199,11 +208,11 @@ class _Level:
                 yield numbers, common < lengths
                 last_position, last_length = positions[-1], lengths[-1]
 
-    def _induce(self, minima: Iterable[np.ndarray], depth: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """All suffixes in the descending order that the descending `minima` imply."""
+    def _induce(self, minima: Sorted, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """All suffixes in the descending order that the descending `minima` imply. Depth zero skips prefixes."""
         upwards, downwards = _Queue(self.memory), _Queue(self.memory)
-        for positions in minima:
-            self._seed(upwards, True, positions, np.full(len(positions), _UNMEASURED))
+        for positions, prefixes in minima:
+            self._seed(upwards, True, positions, prefixes)
         last = np.array([self.size - 1])
         upwards.push(self._priorities(self.text[last], True), last << _PREFIX_BITS)
         for positions, prefixes, induced in self._sweep(upwards, True, depth):
