@@ -119,7 +119,7 @@ def scatter(
 
     parcels = _per_block(send, _PARCELS, inputs)
     for stops, next_stops in zip(relays, onward):
-        lanes = parcels.withColumn("sender", F.col("sender") % (inputs[0].count // stops + 1))
+        lanes = parcels.withColumn("sender", F.pmod(F.xxhash64("sender"), F.lit(inputs[0].count // stops + 1)))
         parcels = lanes.groupBy("block", "sender").applyInArrow(relay_to(next_stops), _PARCELS)
     return Blocks(parcels, count, records.append(pa.field("sender", pa.int64())), gathered=False)
 

@@ -106,7 +106,7 @@ def arrow_schema(schema: str | StructType) -> pa.Schema:
 def as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
     """Columns under the names and types of a schema."""
     typed = [
-        values.cast(field.type)
+        values.cast(options=pc.CastOptions(field.type, allow_invalid_utf8=True))
         if isinstance(values, pa.Array | pa.ChunkedArray)
         else pa.array(values, field.type)
         for values, field in zip(columns, schema, strict=True)
