@@ -69,7 +69,8 @@ class _Layout:
         story = headline + self._inset(0.03) + body + self._inset(0.1)
         if self._style != "landmarks":
             return self._wrapped("content", story)
-        return rng.choice(["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>"]).format(story)
+        landmark = rng.choice(["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>"])
+        return landmark.format(story)
 
     def _passage(self) -> str:
         rng = self._rng

@@ -187,7 +187,8 @@ class _View:
             return np.bincount(rows, values, texts.count)
 
         kinds = _BYTE_KINDS.take(texts.data)
-        symbols, stops, capitals = (np.diff(np.flatnonzero(kinds == kind).searchsorted(texts.offsets)) for kind in (1, 2, 3))
+        places = (np.flatnonzero(kinds == kind) for kind in (1, 2, 3))
+        symbols, stops, capitals = (np.diff(own.searchsorted(texts.offsets)) for own in places)
         top_uses = np.zeros(texts.count, np.int64)
         np.maximum.at(top_uses, self._word_keys // FEATURE_SLOTS, uses)
         abusive = _among(hashes, Words(Texts(pa.array(abusive_terms, pa.string())), letter_or_digit, True).hashes())
