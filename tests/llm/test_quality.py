@@ -34,7 +34,7 @@ def test_held_out_labels_agree(spark, large_source):
 
     judged = classify_quality(docs, classifier).join(labels.where(held_out), "doc_id").drop("text").toPandas()
 
-    assert ((judged.quality_score >= 0.5) == judged.quality).mean() > 0.97
+    assert (judged.eval("prose_score >= 0.5 and variety_score >= 0.5") == judged.quality).mean() > 0.97
     assert judged.query("quality == 1 and toxic == 0").keep.mean() > 0.98
     assert judged.query("quality == 0").keep.mean() < 0.1
     assert judged.query("toxic == 1").keep.mean() < 0.25
@@ -48,7 +48,7 @@ def test_odd_texts_and_a_corpus_without_junk(spark):
     result = classify_quality(docs, train_quality_classifier(docs)).collect()
 
     assert len(result) == len(sound) + 5
-    assert {row.text: row.quality_score for row in result if not row.keep} == {None: 0, "": 0, " ?! ": 0}
+    assert {row.text: row.prose_score for row in result if not row.keep} == {None: 0, "": 0, " ?! ": 0}
 
 
 def test_mined_terms_are_those_of_reported_texts_only(spark):

@@ -47,17 +47,22 @@ class Labeller:
         return np.select([badness <= 0, badness >= 1], [ACCEPT, REJECT], ABSTAIN).astype(np.int8)
 
 
-# A text has to pass in each of these respects.
+# A text has to pass in each of these respects. Each has a label model of its own, since labellers that
+# look for different faults would otherwise seem to contradict each other.
 ASPECTS = {
-    "quality": (
+    "prose": (
         Labeller("symbols_per_word", good=0.1, bad=0.3),
+        Labeller("symbol_share", good=0.02, bad=0.05),
+        Labeller("wide_gap_share", good=0.15, bad=0.35),
         Labeller("letter_share", good=0.74, bad=0.68),
         Labeller("capital_share", good=0.15, bad=0.35),
         Labeller("short_word_share", good=0.15, bad=0.06),
         Labeller("stops_per_word", good=0.04, bad=0.015),
+    ),
+    "variety": (
         Labeller("echo_share", good=0.1, bad=0.3),
         Labeller("top_word_share", good=0.2, bad=0.4),
-        Labeller("variety", good=0.78, bad=0.68),
+        Labeller("vocabulary_growth", good=0.78, bad=0.68),
     ),
     "civility": (
         Labeller("abusive_words", good=0, bad=2),
@@ -189,6 +194,7 @@ class _View:
         kinds = _BYTE_KINDS.take(texts.data)
         places = (np.flatnonzero(kinds == kind) for kind in (1, 2, 3))
         symbols, stops, capitals = (np.diff(own.searchsorted(texts.offsets)) for own in places)
+        wide_gaps = (words.starts[1:] - words.ends[:-1] > len(", ")) & (rows[1:] == rows[:-1])
         top_uses = np.zeros(texts.count, np.int64)
         np.maximum.at(top_uses, self._word_keys // FEATURE_SLOTS, uses)
         abusive = _among(hashes, Words(Texts(pa.array(abusive_terms, pa.string())), letter_or_digit, True).hashes())
@@ -197,13 +203,15 @@ class _View:
         letters = np.where(words.counts >= _FEWEST_WORDS, per_text(rows, lengths), np.nan)
         self.measures = {
             "symbols_per_word": symbols / count,
+            "symbol_share": symbols / (symbols + letters),
+            "wide_gap_share": per_text(rows[1:][wide_gaps]) / count,
             "letter_share": letters / self.sizes,
             "capital_share": capitals / letters,
             "short_word_share": per_text(rows[lengths <= 3]) / count,
             "stops_per_word": stops / count,
             "echo_share": per_text(rows[~arrays.changes(keys)]) / count,
             "top_word_share": top_uses / count,
-            "variety": np.log1p(per_text(self._word_keys // FEATURE_SLOTS)) / np.log1p(count),
+            "vocabulary_growth": np.log1p(per_text(self._word_keys // FEATURE_SLOTS)) / np.log1p(count),
             "abusive_words": per_text(rows[abusive]),
             "distinct_abusive_words": per_text(np.unique(keys[abusive]) // FEATURE_SLOTS),
             "abusive_share": per_text(rows[abusive]) / count,

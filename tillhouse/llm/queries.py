@@ -61,7 +61,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be sound and civil prose, and whether to keep it."""
     docs = _texts(spark, folder)
     terms = mine_abusive_terms(docs, read_table(spark, folder, "labels"))
-    return classify_quality(docs, train_quality_classifier(docs, terms))
+    quality = F.least("prose_score", "variety_score").alias("quality_score")
+    scored = classify_quality(docs, train_quality_classifier(docs, terms))
+    return scored.select("doc_id", quality, "civility_score", "keep")
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
