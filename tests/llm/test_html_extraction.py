@@ -31,6 +31,10 @@ LAYOUTS = [
     '<p style="display: none">{side}</p><div>{4}</div></div><div role="contentinfo">{side}</div>',
     '<div class="x1">{side}</div><article><h1>{0}</h1><section><p>{1}<p>{2}</section><section><pre>{3}</pre>{4}'
     '</section></article><div class="x2"><p>{side}<p>{side}<p>{side}<p>{side}<p>{side}</div>',
+    '<article class="post topic-social"><h1>{0}</h1><p>{1}</p><p><a href="/x">{2}</a></p><figure><figcaption>{3}'
+    '</figure><div aria-label="Advertisement">{side}</div><p>{4}</p><footer>{side}</footer><div id="comments">'
+    "<h3>Comments</h3><p>{side}<p>{side}</div></article><aside><p>{side}<p>{side}<p>{side}<p>{side}<p>{side}"
+    "<p>{side}<p>{side}<p>{side}<p>{side}</aside>",
 ]
 
 

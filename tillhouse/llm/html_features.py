@@ -87,7 +87,7 @@ def _of_element(tag: str, attributes: str) -> int:
     bits, names = BIT.get(f"in {tag}", 0), [tag] if "-" in tag else []
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role"):
+        if name in ("class", "id", "role", "aria-label"):
             names.append(value)
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             bits |= BIT["hidden"]
@@ -101,7 +101,7 @@ def _inherited(page: Page) -> list[int]:
     """The bits of each element and its ancestors.
 
     A frame around the whole page, such as a form or a body of class `has-sidebar`, is no side matter.
-    It is told by holding most of the text together with a main heading or the main element.
+    It holds a main heading or the main element, and is a landmark or holds most of the text.
     """
     sizes, leads = [0] * len(page.elements), [tag in ("h1", "main") for tag, _, _ in page.elements]
     for text, element, _ in page.blocks:
@@ -113,7 +113,8 @@ def _inherited(page: Page) -> list[int]:
 
     inherited = [0] * len(sizes)
     for element, (tag, attributes, parent) in enumerate(page.elements):
-        frames_page = tag == "body" or tag != "header" and leads[element] and 2 * sizes[element] > sizes[0]
+        holds_most = tag != "header" and 2 * sizes[element] > sizes[0]
+        frames_page = tag == "body" or leads[element] and (holds_most or tag in ("article", "main"))
         inherited[element] = inherited[parent] | _of_element(tag, attributes) & ~(_SIDE_BITS if frames_page else 0)
     return inherited
 

@@ -36,9 +36,8 @@ def bootstrap_labels(pages: DataFrame, sample_pages: int = 300, layouts: int = 9
 def _labelled(html: str, variants: int) -> Iterator[tuple[str, list[str]]]:
     page = parse_page(html)
     texts = [text for text, _, _ in page.blocks]
-    marked = [(text, bits) for text, bits in zip(texts, block_features(page)) if bits & BIT["in landmark"]]
-    if marked:
-        yield html, [text for text, bits in marked if bits & BIT["headline"] or not bits & BIT["links 3"]]
+    if marked := [text for text, bits in zip(texts, block_features(page)) if bits & BIT["in landmark"]]:
+        yield html, marked
     words, rng = " ".join(texts).split(), random.Random(zlib.crc32(html.encode()))
     for _ in range(variants if words else 0):
         layout = _Layout(words, rng)
@@ -75,6 +74,8 @@ class _Layout:
     def _passage(self) -> str:
         rng = self._rng
         kind = rng.choices(["long", "short", "linked", "heading", "items"], [10, 3, 2, 2, 2])[0]
+        if kind == "linked" and self._style != "plain" and rng.random() < 0.4:
+            return f'<p><a href="/">{self._main(1, 12)}</a></p>'
         if kind == "linked":
             before, link, after = self._phrase(3, 30), self._phrase(1, 5), self._phrase(3, 30)
             self.main_lines.append(f"{before} {link} {after}")
