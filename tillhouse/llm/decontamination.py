@@ -1,6 +1,7 @@
 """Finding benchmark passages in training text with a broadcast set of normalised word n-grams."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -36,7 +37,8 @@ def find_contamination(
     """
     marked = docs.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
     for number, items in enumerate(_parts(benchmark, broadcast_bytes)):
-        windows = docs.sparkSession.sparkContext.broadcast(_WindowSet(items, window))
+        # Only the arrays are broadcast, since executors may not have the class.
+        windows = docs.sparkSession.sparkContext.broadcast(vars(_WindowSet.of(items, window)))
         earlier = store(marked.drop("clean_text")) if number else marked
         marked = add_columns(earlier, partial(_scan, windows), _FINDINGS, "text", "hit_spans", "item_ids")
     return marked
@@ -74,36 +76,45 @@ def _words(texts: pa.ChunkedArray) -> Words:
     return Words(Texts(texts), letter_or_digit, lower=True)
 
 
+@dataclass(frozen=True)
 class _WindowSet:
-    """The distinct windows of some items, ordered by hash, and the items that hold each."""
+    """The distinct windows of some items, ordered by hash, and the items that hold each.
 
-    def __init__(self, items: pa.Table, window: int):
+    `occupied` marks the low bits of those hashes, and rules out most other windows in one step.
+    """
+
+    widths: list[int]
+    hashes: np.ndarray
+    phrases: pa.Array
+    items: pa.Array
+    occupied: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, window: int) -> "_WindowSet":
         words = _words(items["text"])
         widths = np.minimum(words.counts, window)
         item, number = arrays.expand(np.where(widths > 0, words.counts - widths + 1, 0))
         starts, widths = words.first[item] + number, widths[item]
-        self.widths = np.unique(widths).tolist()
         hashes, word_hashes = np.zeros(len(starts), np.uint64), words.hashes()
-        for width in self.widths:
+        for width in (distinct_widths := np.unique(widths).tolist()):
             hashes[widths == width] = arrays.window_hashes(word_hashes, width)[starts[widths == width]]
 
         encoded = words.phrases(starts, starts + widths).dictionary_encode()
         codes = encoded.indices.to_numpy()
         hashes = hashes[arrays.first_uses(codes)]
         by_hash, by_code = np.argsort(hashes), np.argsort(codes)
-        self.hashes, self.phrases = hashes[by_hash], encoded.dictionary.take(by_hash)
-        holders = arrays.whole(items["item_id"].take(item[by_code]))
-        self.items = arrays.lists_of(holders, codes[by_code], len(hashes)).take(by_hash)
-        self._occupied = np.zeros(16 << len(hashes).bit_length(), bool)
-        self._occupied[self._slots(hashes)] = True
+        holders = arrays.lists_of(arrays.whole(items["item_id"].take(item[by_code])), codes[by_code], len(hashes))
+        occupied = np.zeros(16 << len(hashes).bit_length(), bool)
+        occupied[hashes % len(occupied)] = True
+        return cls(distinct_widths, hashes[by_hash], encoded.dictionary.take(by_hash), holders.take(by_hash), occupied)
 
     def occurrences(self, words: Words) -> np.ndarray:
         """Three rows: the first word of every occurrence, the word after its last, and its window."""
         found, word_hashes = [np.zeros((3, 0), np.int64)], words.hashes()
         for width in self.widths:
             hashes = arrays.window_hashes(word_hashes, width)
-            likely = self._occupied[self._slots(hashes)] & words.window_starts(width)[: len(hashes)]
-            starts = np.flatnonzero(likely)
+            likely = self.occupied[hashes.view(np.int64) & (len(self.occupied) - 1)]
+            starts = np.flatnonzero(likely & words.window_starts(width)[: len(hashes)])
             first = np.searchsorted(self.hashes, hashes[starts])
             hit, number = arrays.expand(np.searchsorted(self.hashes, hashes[starts], "right") - first)
             found.append(np.stack([starts[hit], starts[hit] + width, first[hit] + number]))
@@ -111,15 +122,12 @@ class _WindowSet:
         verified = pc.equal(words.phrases(starts, ends), self.phrases.take(windows))
         return hits[:, verified.to_numpy(zero_copy_only=False)]
 
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.view(np.int64) & (len(self._occupied) - 1)
-
 
-def _scan(windows: Broadcast, docs: pa.Table) -> Columns:
+def _scan(broadcast: Broadcast, docs: pa.Table) -> Columns:
     """The findings of one set of windows, joined with those that the rows already hold."""
-    words = _words(docs["text"])
+    windows, words = _WindowSet(**broadcast.value), _words(docs["text"])
     texts = words.texts
-    first_words, end_words, found = windows.value.occurrences(words)
+    first_words, end_words, found = windows.occurrences(words)
 
     starts, ends = words.byte_spans(first_words, end_words)
     earlier = arrays.whole(docs["hit_spans"])
@@ -131,7 +139,7 @@ def _scan(windows: Broadcast, docs: pa.Table) -> Columns:
 
     item_ids = [set(ids) for ids in docs["item_ids"].to_pylist()]
     rows, found = np.unique(np.stack([words.rows_at(first_words), found]), axis=1)
-    for row, ids in zip(rows, windows.value.items.take(found).to_pylist()):
+    for row, ids in zip(rows, windows.items.take(found).to_pylist()):
         item_ids[row].update(ids)
     listed = [sorted(ids - {None}) for ids in item_ids]
     return words.counts, words.count_within(*spans), texts.span_lists(*spans), listed, texts.without(*spans)
