@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.models.orders import order_aggregates
 from tillhouse.models.staging import type_order_lines
+from tillhouse.operators.ordering import first_per_key
 from tillhouse.operators.skipping import rows_of_keys
 from tillhouse.registry import job
 from tillhouse.sources.raw import SCHEMAS
@@ -49,9 +50,10 @@ def maintain_order_rollup(raw_orders: DataFrame, table: Table) -> DataStreamWrit
 
 
 def maintain_order_states(exports: DataFrame, versions: Table, states: Table) -> DataStreamWriter:
-    """Keep one row per order and export in `versions`, and each order's newest in `states`.
+    """Keep each order's newest version in `states`.
 
-    Versions are stored in the order of their order numbers, so a batch reads only those near its own.
+    `versions` gets a row whenever lines of a version arrive, and the one with the most lines counts. It
+    is stored in the order of its order numbers, so a batch reads only the rows near its own.
     """
     key = ["order_number", "exported_at"]
     lines = type_order_lines(exports, "exported_at")
@@ -60,9 +62,10 @@ def maintain_order_states(exports: DataFrame, versions: Table, states: Table) ->
     states.create_if_absent(newest_states(rolled_up).schema)
 
     def apply(changed: DataFrame, _: int) -> None:
-        versions.upsert(changed.sortWithinPartitions("order_number"), key)
+        versions.append(changed.sortWithinPartitions("order_number"))
         touched = rows_of_keys(versions.read(), versions.last_change(), ["order_number"])
-        states.upsert(newest_states(touched), ["order_number"])
+        current = first_per_key(touched, key, [F.desc("line_item_count")])
+        states.upsert(newest_states(current), ["order_number"])
 
     return rolled_up.writeStream.outputMode("update").foreachBatch(apply)
 
