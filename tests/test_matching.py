@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import frame, line, raw_frame, shop, values, write_source

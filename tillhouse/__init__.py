@@ -1,3 +1,3 @@
 """A retail order warehouse on Spark: from all-text shop exports to marts, checks and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
