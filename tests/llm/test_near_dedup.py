@@ -69,7 +69,8 @@ def test_classes_equal_those_of_all_pairs(spark):
     twins = [edited(rng, text, 1) for text in crowd[:10] + sharers[:10]]
     at_threshold = ["a b c d e f g h", "a b c d e f g h i"]
     odd = [None, "", " ", "short one", "Short  ONE", "short two", crowd[0], "la " * 2000, "la " * 7]
-    texts = chain + crowd + sharers + twins + at_threshold + odd
+    refrains = [f"{text[rng.randrange(80) :]} {f'{original[:60]} ' * rng.randrange(9)}" for text in crowd[10:30]]
+    texts = chain + crowd + sharers + twins + refrains + at_threshold + odd
     rows = list(zip(rng.sample(range(999), len(texts)), texts))
     rows += [rows[0], (rows[1][0], prose(rng, 50)), (None, chain[3]), (None, prose(rng, 50))]
 

@@ -23,6 +23,7 @@ from tillhouse.sources.scratch import temporary_folder
 _ROUNDING = 1e-9
 _SIGNED_AT_ONCE = 200
 _PIVOT_GROWTH = 32
+_BOUNDS = ("slack", "total", "rest", "excess")
 
 
 def near_duplicate_classes(
@@ -115,16 +116,19 @@ class _Linker:
         # from outside its class, since a shingle is done once only one class is left in it.
         pivots, order = 1, ["slack", "node"]
         while not (entries := store(self._linkable(entries, classes), self._folder)).isEmpty():
-            chosen = top_per_key(entries, ["shingle"], order, pivots, "rank").select("shingle", "node", "root", "slack")
+            chosen = top_per_key(entries, ["shingle"], order, pivots, "rank")
+            rivals = chosen.select("shingle", F.struct("node", "root", *_BOUNDS).alias("rival"))
+            own, rival = F.struct(*_BOUNDS), F.col("rival")
             pairs = (
-                lookup(entries, chosen.toDF("shingle", "pivot", "pivot_root", "pivot_slack"), "shingle", how="inner")
-                .where((F.col("root") != F.col("pivot_root")) & (F.col("slack") + F.col("pivot_slack") <= self._most_slack))
-                .select("node", "pivot", "root", "pivot_root")
+                lookup(entries, rivals, "shingle", how="inner")
+                .where(F.col("root") != rival.root)
+                .where(_slack_beside(own, rival) + _slack_beside(rival, own) <= self._most_slack)
+                .select("node", rival.node.alias("pivot"), "root", rival.root.alias("pivot_root"))
                 .distinct()
             )
             merged = component_roots(self._verified(pairs, "root", "pivot_root"), "one", "other")
             classes = store(with_root(classes.toDF("node", "class"), merged, "class").drop("class"), self._folder)
-            entries = lacking_key(entries, chosen, ["shingle", "node"]).select("node", "shingle", "slack")
+            entries = lacking_key(entries, chosen, ["shingle", "node"]).select("node", "shingle", *_BOUNDS)
             pivots, order = pivots * _PIVOT_GROWTH, ["in_best_class", "slack", "node"]
         return classes
 
@@ -143,42 +147,53 @@ class _Linker:
         return map_tables(lookup(with_pivot, self._texts, "node"), verify, "one bigint, other bigint")
 
     def _rare_shingles(self, texts: DataFrame) -> DataFrame:
-        """(node, shingle, slack) for the shingles that can be the rarest one shared with a similar text.
+        """An entry for each shingle of a text that can be the rarest one it shares with a similar text.
 
-        A shingle's slack is the weight of the text's rarer shingles over that of the rest. Texts whose
-        rarest shared shingle has slacks a and b have a similarity of at most 1 / (1 + a + b).
+        Its `slack` is the weight of the text's rarer shingles over that of the rest. Texts whose rarest
+        shared shingle has slacks a and b have a similarity of at most 1 / (1 + a + b). An entry also has
+        the text's `total` weight, the number of shingles in the `rest`, and their `excess` weight over that.
         """
         width = self._shingle_words
 
         def explode(table: pa.Table) -> Columns:
             shingles = Shingles.of(table["text"], width)
-            return table["node"].take(shingles.rows), shingles.ids.view(np.int64), shingles.weights
+            rows = shingles.rows
+            return table["node"].take(rows), shingles.ids.view(np.int64), shingles.weights, shingles.totals[rows]
 
-        shingles = map_tables(store(texts, self._folder), explode, "node bigint, shingle bigint, weight double")
+        schema = "node bigint, shingle bigint, weight double, total double"
+        shingles = map_tables(store(texts, self._folder), explode, schema)
         counted = lookup(shingles, shingles.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
-        by_rarity = Window.partitionBy("node").orderBy("holders", "shingle").rowsBetween(Window.unboundedPreceding, 0)
-        rarer = F.col("so_far") - F.col("weight")
-        return (
-            counted.withColumn("so_far", F.sum("weight").over(by_rarity))
-            .where((F.col("holders") > 1) & (rarer <= 1 - self._threshold))
-            .select("node", "shingle", (rarer / (1 - rarer)).alias("slack"))
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+        share = F.col("share")
+        entries = (
+            counted.withColumn("share", F.sum("weight").over(commonest_first))
+            .withColumn("rest", F.row_number().over(commonest_first))
+            .where((F.col("holders") > 1) & (share >= self._threshold))
+            .withColumns({"slack": 1 / share - 1, "excess": share * F.col("total") - F.col("rest")})
         )
+        return store(entries.select("node", "shingle", *_BOUNDS), self._folder)
 
     def _linkable(self, entries: DataFrame, classes: DataFrame) -> DataFrame:
-        """The entries whose shingle also has one of another class with little enough slack."""
+        """The entries that would be similar enough to the best that other classes have under their shingle."""
         entries = lookup(entries, classes, "node")
-        per_class = entries.groupBy("shingle", "root").agg(F.min("slack").alias("slack"))
+        best = F.min("slack").alias("slack"), F.min("total").alias("total"), F.max("excess").alias("excess")
+        per_class = store(entries.groupBy("shingle", "root").agg(*best), self._folder)
         two_best = (
             top_per_key(per_class, ["shingle"], ["slack", "root"], 2, "rank")
             .groupBy("shingle")
-            .agg(F.min_by("root", "rank"), F.min("slack"), F.max("slack"), F.count("*"))
-            .toDF("shingle", "best_root", "best", "second", "classes")
-            .where("classes = 2")
+            .agg(F.min_by("root", "rank").alias("best_root"), F.max("slack").alias("second"), F.count("*").alias("n"))
+            .where("n = 2")
+            .join(per_class.groupBy("shingle").agg(F.struct(*best).alias("best")), "shingle")
         )
         in_best_class = F.col("root") == F.col("best_root")
-        rival = F.when(in_best_class, F.col("second")).otherwise(F.col("best"))
+        rival = F.when(in_best_class, F.col("best").withField("slack", F.col("second"))).otherwise(F.col("best"))
         return (
             lookup(entries, two_best, "shingle", how="inner")
-            .where(F.col("slack") + rival <= self._most_slack)
-            .select("node", "shingle", "slack", "root", in_best_class.alias("in_best_class"))
+            .where(F.col("slack") + _slack_beside(rival, F.struct(*_BOUNDS)) <= self._most_slack)
+            .select("node", "shingle", *_BOUNDS, "root", in_best_class.alias("in_best_class"))
         )
+
+
+def _slack_beside(entry: Column, other: Column) -> Column:
+    """An entry's slack, raised if the other has too few shingles left to share all of its rest."""
+    return F.greatest(entry.slack, entry.total / (other.rest + entry.excess) - 1)

@@ -18,12 +18,16 @@ _ID_BITS = 44
 
 @dataclass(frozen=True)
 class Shingles:
-    """The distinct shingles of some texts, ordered by text and id. A text's weights add up to one."""
+    """The distinct shingles of some texts, ordered by text and id.
+
+    A text's weights are divided by their total, which is in `totals`. Before that, each is at least one.
+    """
 
     rows: np.ndarray
     ids: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
+    totals: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray, width: int) -> "Shingles":
@@ -40,8 +44,8 @@ class Shingles:
 
         keys, counts = np.unique(rows.astype(np.uint64) << _ID_BITS | hashes >> 64 - _ID_BITS, return_counts=True)
         rows, weights = (keys >> _ID_BITS).astype(np.int64), 1 + np.log(counts)
-        shares = weights / np.bincount(rows, weights)[rows]
-        return cls(rows, keys & (1 << _ID_BITS) - 1, shares, np.searchsorted(rows, np.arange(count + 1)))
+        offsets, totals = np.searchsorted(rows, np.arange(count + 1)), np.bincount(rows, weights)
+        return cls(rows, keys & (1 << _ID_BITS) - 1, weights / totals[rows], offsets, totals)
 
     def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self.offsets[row], self.offsets[row + 1])
