@@ -46,8 +46,8 @@ def near_duplicate_classes(
         )
         distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()), folder)
         buckets = store(_shared_buckets(distinct), folder)
-        candidates = having_key(distinct, buckets, ["node"]).select("text_digest", "node")
-        texts = lookup(docs.select(_digest(), "text"), candidates, "text_digest", how="inner")
+        candidates = having_key(distinct, buckets, ["node"]).selectExpr("first_id AS doc_id", "text_digest", "node")
+        texts = lookup(docs.select("doc_id", _digest(), "text"), candidates, "doc_id", "text_digest", how="inner")
         texts = store(first_per_key(texts, ["node"], ["node"]).select("node", "text"), folder)
 
         linker = _Linker(texts, threshold - _ROUNDING, shingle_words, folder)
