@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, blocks
@@ -179,11 +179,20 @@ def _with_earliest(
             .withColumns({"piece": string, "route": F.xxhash64(string)})
         )
         dated = _with_earliest(strings, length, shard_bytes, memory, folder)
-        runs = runs.union(dated.select("whole_id", "start", "strings", "earliest"))
+        runs = runs.union(_as_runs(dated))
     dated = lookup(pieces.drop("route", "piece"), runs, "piece_id", how="inner")
     return dated.withColumn("start", F.col("start") + F.col("first")).drop("piece_id", "first")
 
 
+def _as_runs(strings: DataFrame) -> DataFrame:
+    """Join the single strings of each piece into runs again, before they meet all the piece's copies."""
+    gap = F.col("start") - F.row_number().over(Window.partitionBy("whole_id", "earliest").orderBy("start"))
+    runs = strings.withColumn("gap", gap).groupBy("whole_id", "earliest", "gap")
+    return runs.agg(F.min("start").alias("first"), F.count("*").alias("strings")).select(
+        "whole_id", "first", "strings", "earliest"
+    )
+
+
 def _sort_shard(
     length: int, memory: Memory, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
