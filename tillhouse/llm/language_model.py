@@ -116,11 +116,16 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
     without_text = docs.withColumn("score", F.col("text")).drop("text")
     rows, schema = carrying(without_text, _SCORES, F.col("score").alias("text"))
     corpus = blocks.cut(rows, block_bytes, _tokenised)
-    found = []
-    for counts, weights in zip(model.counts, model.weights):
-        found.append(_look_up(corpus, found, f"id bigint, count bigint, {_WEIGHTS}", counts, weights).stored())
-    found.append(_look_up(corpus, found, "count bigint", model.counts[-1]).stored())
-    return blocks.to_rows(partial(_score, model.discounts, model.counts[0].count), schema, corpus, *found)
+    *shorter, longest = model.counts
+    ids = []
+    for counts in shorter:
+        ids.append(_look_up(corpus, ids, "id bigint", counts).stored())
+    found = [_look_up(corpus, ids, "count bigint", longest).stored()]
+    # Weights are fetched last, so that they are not carried through the lookups of longer n-grams.
+    for order in reversed(range(len(shorter))):
+        weights = _look_up(corpus, ids[:order], f"count bigint, {_WEIGHTS}", shorter[order], model.weights[order])
+        found = [weights.stored(), ids[order], *found]
+    return blocks.to_rows(partial(_score, model.discounts, longest.count), schema, corpus, *found)
 
 
 def _tokenised(table: pa.Table) -> pa.Table:
@@ -143,7 +148,7 @@ class _Grams:
     """The n-grams that end at each token of a block, given what was found for the shorter ones.
 
     `keys` are the distinct n-grams of the next order, `buckets` where they belong, and `codes` tells
-    for each token which of them ends there, or -1.
+    for each token which of them ends there, or -1. Each table of ids that is `found` leads one order on.
     """
 
     def __init__(self, buckets: int, block: pa.Table, *found: pa.Table):
@@ -154,10 +159,11 @@ class _Grams:
         self._orders = []
         for replies in found:
             entries = blocks.in_asked_order(replies, self.buckets)
-            self._orders.append((entries, self.codes))
             if "id" in entries:
                 self._lengthen(entries["id"])
                 self.buckets = _buckets_of(self.keys, buckets)
+            else:
+                self._orders.append((entries, self.codes))
 
     def at_tokens(self, order: int, field: str) -> np.ndarray:
         """A field of the n-gram that ends at each token, or zero where the model has none."""
@@ -333,4 +339,4 @@ def _score(discounts: list[Discounts], buckets: int, block: pa.Table, *found: pa
     words, counts = discounts[0], grams.at_tokens(1, "count")
     base = per_text(np.log10((counts + 0.5) / (words.tokens + 0.5 * (words.kinds + 1))))
     known = per_text(np.sign(counts))
-    return *carried(block), np.diff(grams.offsets) - 1, known, base, per_text(log_probabilities(len(found)))
+    return *carried(block), np.diff(grams.offsets) - 1, known, base, per_text(log_probabilities(len(discounts)))
