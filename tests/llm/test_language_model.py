@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import DOCUMENTS, overlapping_documents, prose, split, with_clashing_columns, write_tables
 from tests.support.tables import frame
-from tillhouse.llm.language_model import score_texts, train_katz
+from tillhouse.llm.language_model import KatzModel, score_texts, train_katz
 from tillhouse.llm.queries import language_model_scores
 
 
@@ -65,12 +65,13 @@ def test_the_plain_model_sums_to_one_in_every_kind_of_context():
         assert total == pytest.approx(1, abs=1e-9)
 
 
-def test_trigram_scores_equal_the_plain_models(spark):
+def test_a_saved_trigram_model_scores_like_the_plain_one(spark, tmp_path):
     known = overlapping_documents(seed=6)
     rows = known + [(1000 + n, prose(random.Random(n), 80) + " Zyx ÉCOLE la la") for n in range(10)]
     plain = PlainKatz([text for _, text in known], order=3)
 
-    model = train_katz(frame(spark, DOCUMENTS, known), order=3, block_bytes=10_000)
+    train_katz(frame(spark, DOCUMENTS, known), order=3, block_bytes=10_000).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     docs = frame(spark, DOCUMENTS, rows).selectExpr("text", "text AS copy")
     result = score_texts(docs, model, block_bytes=25_000).collect()
 

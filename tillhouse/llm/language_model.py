@@ -16,12 +16,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, blocks
 from tillhouse.llm.blocks import Blocks
-from tillhouse.llm.tasks import Columns, carried, carrying
+from tillhouse.llm.tasks import Columns, arrow_schema, carried, carrying
+from tillhouse.sources.records import add_record, newest_record
 from tillhouse.sources.scratch import temporary_folder
 
 BLOCK_BYTES = 8 << 20
@@ -80,14 +81,40 @@ class KatzModel:
         """How many tokens it learned from."""
         return self.discounts[0].tokens
 
+    def save(self, folder: str) -> None:
+        """Write the tables to a new folder. A record, added last, marks the model as complete."""
+        for name, tables in (("counts", self.counts), ("weights", self.weights)):
+            for order, table in enumerate(tables, 1):
+                table.parcels.write.parquet(f"{folder}/{name}-{order}")
+        discounts = [(each.frequencies.tolist(), each.tokens, each.kinds) for each in self.discounts]
+        record = {"number": 1, "buckets": self.counts[0].count, "discounts": discounts}
+        add_record(self.counts[0].parcels.sparkSession, folder, record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """The model that was saved in a folder."""
+        record = newest_record(spark, folder)
+        if record is None:
+            raise FileNotFoundError(f"no model has been saved at {folder}")
+
+        def table(name: str, order: int, schema: str) -> Blocks:
+            return Blocks(spark.read.parquet(f"{folder}/{name}-{order}"), record["buckets"], arrow_schema(schema))
+
+        orders = range(1, len(record["discounts"]) + 1)
+        return cls(
+            [table("counts", order, _count_schema(order)) for order in orders],
+            [Discounts(np.array(frequencies), *totals) for frequencies, *totals in record["discounts"]],
+            [table("weights", order, _WEIGHTS) for order in orders[:-1]],
+        )
+
 
 def train_katz(
     docs: DataFrame, order: int = 2, largest_discounted: int = 5, block_bytes: int = BLOCK_BYTES
 ) -> KatzModel:
     """Learn from every `text`. Null texts are empty, and repeated rows count each time.
 
-    The model's tables lie in the shared checkpoint folder. Without any text, all tokens are unknown
-    and have probability one.
+    Until it is saved, the model's tables lie in the shared checkpoint folder. Without any text, all
+    tokens are unknown and have probability one.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -202,9 +229,13 @@ def _buckets_of(keys: Columns, count: int) -> np.ndarray:
     return blocks.buckets_of(arrays.mix(prefixes * arrays.GOLDEN + suffixes), count)
 
 
+def _count_schema(order: int) -> str:
+    return f"{_WORD_KEY if order == 1 else _GRAM_KEY}, count bigint"
+
+
 def _count(corpus: Blocks, found: list[Blocks]) -> Blocks:
     """The n-grams of the next order and their counts."""
-    schema, buckets = f"{_GRAM_KEY if found else _WORD_KEY}, count bigint", corpus.count
+    schema, buckets = _count_schema(len(found) + 1), corpus.count
 
     def send(block: pa.Table, *replies: pa.Table) -> tuple[Columns, np.ndarray]:
         grams = _Grams(buckets, block, *replies)
