@@ -3,8 +3,9 @@
 Exact copies are collapsed first. Texts that share a band of their signatures are each verified
 against one pivot of that bucket, never against each other. That settles every bucket whose texts
 end up in one class. The texts of the other buckets may still hide a link, which an exact search
-over their rarest shingles finds or rules out. So no bucket is capped, and none is expanded into its
-pairs.
+over their rarest shingles finds or rules out, so no bucket is capped. That search compares only texts of
+different classes that bounds on their similarity cannot tell apart. It is slow only for a large crowd
+of texts that all lie just below the threshold from each other.
 """
 
 import numpy as np
