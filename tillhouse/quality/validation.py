@@ -270,7 +270,8 @@ def validate_dim_products_historical(spark: SparkSession, location: str) -> Data
 @job
 def validate_fct_order_items(spark: SparkSession, location: str) -> DataFrame:
     """Check that the line fact keeps every row, has unique keys, and finds products and customers."""
-    return measure_lines(_with_built(spark, location, "fct_order_items")).drop(*SUPPORTING_FIGURES)
+    warehouse = _with_built(spark, location, "fct_order_items", "dim_products_historical")
+    return measure_lines(warehouse).drop(*SUPPORTING_FIGURES)
 
 
 @job
