@@ -105,6 +105,16 @@ def test_line_arithmetic_keeps_the_ninth_place(spark):
     assert evaluate(spark, schema, net, cases) == cases
 
 
+def test_sums_and_differences_are_null_only_if_they_do_not_fit(spark):
+    largest, least = Decimal("9" * 29 + "." + "9" * 9), Decimal("0.000000001")
+    next_largest = Decimal("9" * 29 + "." + "9" * 8 + "8")
+    sums = {(largest, -least): next_largest, (largest, least): None, (least, least): 2 * least, (None, least): None}
+    differences = {(largest, least): next_largest, (largest, -least): None, (largest, largest): Decimal(0)}
+    schema = "a decimal(38,9), b decimal(38,9)"
+    assert evaluate(spark, schema, money.plus("a", "b"), sums) == sums
+    assert evaluate(spark, schema, money.minus("a", "b"), differences) == differences
+
+
 def test_mean_is_rounded_only_once(spark):
     cases = {
         (Decimal("0.25"), 2): Decimal("0.13"),

@@ -4,6 +4,8 @@ Spark gives up fractional digits when a decimal result would need more than 38 d
 helpers narrow their operands first, so that all nine places survive.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,13 +25,13 @@ def times(quantity: ColumnOrName, amount: ColumnOrName) -> Column:
 
 
 def plus(amount: ColumnOrName, addition: ColumnOrName) -> Column:
-    """The sum of two amounts; null if either is null or reaches 10^28."""
-    return _summand(amount) + _summand(addition)
+    """The sum of two amounts; null if either is null or the sum is too large for an amount."""
+    return _exactly(F.try_add, amount, addition)
 
 
 def minus(amount: ColumnOrName, deduction: ColumnOrName) -> Column:
-    """Amount less deduction; null if either is null or reaches 10^28."""
-    return _summand(amount) - _summand(deduction)
+    """Amount less deduction; null if either is null or the difference is too large for an amount."""
+    return _exactly(F.try_subtract, amount, deduction)
 
 
 def or_zero(value: ColumnOrName) -> Column:
@@ -66,8 +68,10 @@ def _shifted(number: Column, places: int, result_type: str) -> Column:
     return F.concat(number.try_cast("string"), F.lit(f"e{places}")).try_cast(result_type)
 
 
-def _summand(amount: ColumnOrName) -> Column:
-    return _column(amount).try_cast("decimal(37,9)")
+def _exactly(operation: Callable[[Column, Column], Column], *amounts: ColumnOrName) -> Column:
+    usual = operation(*(_column(amount).try_cast("decimal(37,9)") for amount in amounts))
+    billionths = operation(*(_shifted(_column(amount), 9, "decimal(38,0)") for amount in amounts))
+    return F.coalesce(usual, _shifted(billionths, -9, MONEY))
 
 
 def _column(value: ColumnOrName) -> Column:
