@@ -35,6 +35,23 @@ LAYOUTS = [
     '</figure><div aria-label="Advertisement">{side}</div><p>{4}</p><footer>{side}</footer><div id="comments">'
     "<h3>Comments</h3><p>{side}<p>{side}</div></article><aside><p>{side}<p>{side}<p>{side}<p>{side}<p>{side}"
     "<p>{side}<p>{side}<p>{side}<p>{side}</aside>",
+    "<div>{menu}</div><div><div><h2>{0}</h2><p>{1}<p>{2}<p>{3}<p>{4}</div><div><h3>More</h3>{menu}</div></div>",
+    '<article><h1>{0}</h1><p>{1} <span hidden>{side}</span><p>{2}</p><span class="ad">{side}</span><p>{3}</p>'
+    '<div aria-hidden="true">{side}</div><p>{4}<label>Your mail <input></label></article>',
+    "<main><article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</article><section><h2>3 Comments</h2>"
+    "<article><p>{side}</article><article><p>{side}</article></section></main>",
+    "<article><header><h2>{0}</h2></header><p>{1}<p>{2}<p>{3}<p>{4}</article><footer>{side}</footer>",
+    '<div class="page with-sidebar"><div class="post"><h2>{0}</h2><p>{1}<p>{2}<p>{3}<p>{4}</div>'
+    '<div class="sidebar"><p>{side}</div></div>',
+    '<main><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</main><article><h3><a href="/x">Other</a></h3><p>Read it.</article>',
+    '<div class="navmenu">{menu}</div><div class="maincontent"><h1>{0}</h1><p>{1}<p>{2}<div class="adbox">{side}</div>'
+    '<p>{3}<p>{4}<div class="commentlist"><p>{side}<p>{side}</div></div><div class="sitefooter">{side}</div>',
+    '<div class="layout-sidebar"><article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</article></div><div id="comments">'
+    + "<p>{side}" * 30,
+    '<div><h1>Site</h1></div><article><h1>{0}</h1><p>{1}<h2 id="feedback" class="section-header">{2}</h2><p>{3}'
+    "<form><p>{side}<button>Go</button></form><p>{4}</article>",
+    "<div>{menu}</div><div><h1>{0}</h1><div><p>{1}</div><div><p>{2}</div><div><p>{3}</div><div><p>{4}</div></div>",
+    "<div>{menu}</div><h1>{0}</h1><article><p>{1}<p>{2}<p>{3}<p>{4}</article><div>{side}</div>",
 ]
 
 
@@ -57,8 +74,11 @@ def model(pages):
         ("a<style>never closed", ["a"]),
         ("a<p class='never closed", ["a"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["\ufffdA"]),
+        ("<button>word " * 50_000, [" ".join(["word"] * 50_000)]),
+        ("a<svg><svg/><svg>x</svg>y</svg>b<span hidden><span>x</span>y</span>c<span hidden>d", ["abcd"]),
     ],
-    ids=range(6),
+    ids=range(9),
 )
 def test_blocks_of_broken_markup(html, blocks):
     assert [text for text, _, _ in parse_page(html).blocks] == blocks
@@ -67,13 +87,31 @@ def test_blocks_of_broken_markup(html, blocks):
 def test_decoding_and_marginals_equal_brute_force():
     rng = np.random.default_rng(1)
     model, chains = ChainModel(np.zeros(0), rng.normal(size=(2, 2))), [rng.normal(size=n) for n in (6, 1, 4)]
-    marginals, _ = model.expectations(np.concatenate(chains), np.array([6, 1, 4]))
+    marginals, _, log_partition = model.expectations(np.concatenate(chains), np.array([6, 1, 4]))
 
+    partition_sums = []
     for scores, found in zip(chains, np.split(marginals, [6, 7])):
         paths = np.array(list(product([0, 1], repeat=len(scores))))
         odds = np.exp(paths @ scores + model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
         assert model.decode(scores.tolist()) == paths[odds.argmax()].tolist()
         assert found == pytest.approx(odds @ paths / odds.sum())
+        partition_sums.append(odds.sum() * np.exp(-scores.sum() / 2))
+    assert log_partition == pytest.approx(np.log(partition_sums).sum())
+
+
+def test_training_recovers_the_model_that_drew_the_labels():
+    rng = np.random.default_rng(2)
+    truth = ChainModel(np.array([2.0, -1.5, 0.5]), np.array([[0.8, -0.4], [-0.4, 0.3]]))
+    features, lengths = rng.integers(0, 2, (4000, 5, 3)), np.full(4000, 5)
+    paths = np.array(list(product([0, 1], repeat=5)))
+    log_odds = features @ truth.weights @ paths.T + truth.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+    labels = paths[(log_odds + rng.gumbel(size=log_odds.shape)).argmax(axis=1)]
+    features = features.reshape(-1, 3)
+
+    fitted = ChainModel.fit(features, labels.ravel(), lengths)
+
+    found, wanted = (model.expectations(features @ model.weights, lengths)[0] for model in (fitted, truth))
+    assert np.abs(found - wanted).max() < 0.03
 
 
 def test_held_out_pages_give_their_articles(pages, model):

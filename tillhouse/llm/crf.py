@@ -1,15 +1,17 @@
 """A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
 
-from collections.abc import Iterable
+from collections import deque
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 from tillhouse.llm import arrays
 
-_STEPS = 150
-_STEP_SIZE = 1.0
-_SHRINKAGE = 0.3
+_MOST_STEPS = 150
+_REMEMBERED_STEPS = 30
+_TOLERANCE = 1e-5
+_SHRINKAGE = 0.1
 
 
 @dataclass(frozen=True)
@@ -21,35 +23,42 @@ class ChainModel:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) -> "ChainModel":
-        """Maximise the penalised likelihood of labelled chains, which are given end to end, by RMSProp."""
+        """Maximise the penalised likelihood of labelled chains, which are given end to end."""
         features, labels = features.astype(np.float32), labels.astype(np.int64)
         follows = np.flatnonzero(arrays.expand(lengths)[1])
         observed = np.bincount(2 * labels[follows - 1] + labels[follows], minlength=4)
-        parameters, history = np.zeros((2, features.shape[1] + 4))
-        model = cls(parameters[:-4], parameters[-4:].reshape(2, 2))
-        for _ in range(_STEPS):
-            marginals, expected = model.expectations(features @ model.weights.astype(np.float32), lengths)
-            surprise = (labels - marginals).astype(np.float32)
-            gradient = np.concatenate([surprise @ features, observed - expected.ravel()]) - _SHRINKAGE * parameters
-            history = 0.9 * history + gradient**2
-            parameters += _STEP_SIZE * gradient / np.sqrt(history + 100)
-        return model
-
-    def expectations(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each item's probability of label 1, and the expected count of each transition."""
+
+        def model_of(parameters: np.ndarray) -> "ChainModel":
+            return cls(parameters[:-4], parameters[-4:].reshape(2, 2))
+
+        def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+            scores = (features @ parameters[:-4].astype(np.float32)).astype(float)
+            marginals, expected, log_partition = model_of(parameters).expectations(scores, lengths)
+            likelihood = (labels - 0.5) @ scores + observed @ parameters[-4:] - log_partition
+            surprise = np.concatenate([(labels - marginals).astype(np.float32) @ features, observed - expected.ravel()])
+            return _SHRINKAGE * parameters @ parameters / 2 - likelihood, _SHRINKAGE * parameters - surprise
+
+        return model_of(_minimised(loss, np.zeros(features.shape[1] + 4)))
+
+    def expectations(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Each item's probability of label 1, the expected count of each transition, and the log partition sum.
+
+        In that sum, half of an item's score counts for label 1 and half against label 0.
+        """
         starts = arrays.offsets_of(lengths)[:-1]
         steps = [starts[lengths > step] + step for step in range(1, lengths.max(initial=0))]
         moves, emits = np.exp(self.transitions), np.exp(np.outer(scores, [-0.5, 0.5]))
-        forward, backward = _normalised(emits), np.ones_like(emits)
+        forward, backward = emits.copy(), np.ones_like(emits)
         for items in steps:
-            forward[items] = _normalised(forward[items - 1] @ moves * emits[items])
+            forward[items] *= _normalised(forward[items - 1]) @ moves
+        log_partition, forward = np.log(forward @ np.ones(2)).sum(), _normalised(forward)
         expected = np.zeros((2, 2))
         for items in reversed(steps):
             before, after = forward[items - 1], emits[items] * backward[items]
             onward = after @ moves.T
             expected += moves * (before.T @ (after / ((before * onward) @ np.ones((2, 1)))))
             backward[items - 1] = _normalised(onward)
-        return _normalised(forward * backward)[:, 1], expected
+        return _normalised(forward * backward)[:, 1], expected, log_partition
 
     def decode(self, scores: Iterable[float]) -> list[bool]:
         """The likeliest labels of one chain, by the Viterbi algorithm. Ties go to label 0."""
@@ -68,5 +77,32 @@ class ChainModel:
         return labels[::-1]
 
 
+def _minimised(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+    """The lowest point of a convex loss, which gives its value and gradient, by L-BFGS (Nocedal, 1980)."""
+    (value, gradient), history = loss(point), deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(_MOST_STEPS):
+        step, shares = gradient.copy(), []
+        for moved, turned in reversed(history):
+            shares.append(moved @ step / (moved @ turned))
+            step -= shares[-1] * turned
+        if history:
+            moved, turned = history[-1]
+            step *= moved @ turned / (turned @ turned)
+        for moved, turned in history:
+            step += moved * (shares.pop() - turned @ step / (moved @ turned))
+
+        step /= max(np.abs(step).max(), 1)
+        while (promised := gradient @ step) > _TOLERANCE * max(value, 1):
+            new_value, new_gradient = loss(point - step)
+            if new_value <= value - promised / 100:
+                break
+            step /= 2
+        else:
+            break
+        history.append((-step, new_gradient - gradient))
+        point, value, gradient = point - step, new_value, new_gradient
+    return point
+
+
 def _normalised(pairs: np.ndarray) -> np.ndarray:
     return pairs / (pairs @ np.ones((2, 1)))

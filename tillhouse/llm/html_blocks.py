@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cache, partial
 from html import unescape
 
 # HTML's block-level elements, those of them without content, and the elements whose content is not prose.
@@ -13,7 +14,10 @@ BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset(["hr"])
 _RAW_TEXT_TAGS = frozenset("script style textarea".split())
-_EMBEDDED_TAGS = frozenset("audio button canvas iframe noscript object select svg template title video".split())
+_EMBEDDED_TAGS = frozenset("audio button canvas iframe label noscript object select svg template title video".split())
+
+# The inline elements that pages hide, or use in place of a block.
+_BOX_TAGS = frozenset("a ins small span".split())
 
 # The open elements that a start tag ends without an end tag, besides a paragraph.
 _ENDED_BY = {
@@ -31,7 +35,13 @@ _MARKUP = re.compile(
     | <[!?][^>]*(?:>|\Z)""",
     re.DOTALL | re.VERBOSE,
 )
-_END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in _RAW_TEXT_TAGS | _EMBEDDED_TAGS}
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in _RAW_TEXT_TAGS}
+_BLOCK_EDGE = re.compile(rf"\s*(?:</?(?:{'|'.join(sorted(BLOCK_TAGS))})\b|\Z)", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
@@ -47,18 +57,26 @@ class Page:
 
 
 def parse_page(html: str | None) -> Page:
-    """Read a whole page. Character references are decoded, and white space becomes single spaces."""
+    """Read a whole page. Character references are decoded, and white space becomes single spaces.
+
+    Hidden inline text is left out. An inline element that is all of a block counts as that block's element.
+    """
     html, page = html or "", Page()
     stack, open_tags = [0], Counter()
-    pieces, linked, link_depth, position = [], 0, None, 0
+    pieces, linked, link_depth, box, position = [], 0, None, None, 0
+    ends_of = cache(partial(_element_ends, html))
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, box
         raw = "".join(pieces)
         if text := " ".join(raw.split()):
-            page.blocks.append((text, stack[-1], linked / len(raw.strip())))
+            page.blocks.append((text, add(*box) if box else stack[-1], linked / len(raw.strip())))
         pieces.clear()
-        linked = 0
+        linked, box = 0, None
+
+    def add(tag: str, attributes: str) -> int:
+        page.elements.append((tag, attributes, stack[-1]))
+        return len(page.elements) - 1
 
     def close() -> str:
         nonlocal link_depth
@@ -70,7 +88,7 @@ def parse_page(html: str | None) -> Page:
 
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
-            pieces.append(unescape(html[position : markup.start()]))
+            pieces.append(_decoded(html[position : markup.start()]))
             linked += len(pieces[-1].strip()) if link_depth else 0
         position = markup.end()
         closing, tag, attributes = markup.groups("")
@@ -84,18 +102,49 @@ def parse_page(html: str | None) -> Page:
             while page.elements[stack[-1]][0] in ("p", *_ENDED_BY.get(tag, ())):
                 close()
             if tag not in _VOID_TAGS:
-                page.elements.append((tag, attributes, stack[-1]))
-                stack.append(len(page.elements) - 1)
+                stack.append(add(tag, attributes))
                 open_tags[tag] += 1
-        elif tag == "a":
-            link_depth = len(stack) if not closing and "href" in attributes.lower() else None
+        elif tag in _BOX_TAGS:
+            end = ends_of(tag).get(markup.start()) if attributes else None
+            if end and is_hidden(attribute_values(attributes)):
+                position = end
+                continue
+            if end and _BLOCK_EDGE.match(html, end) and not open_tags["pre"] and not any(map(str.strip, pieces)):
+                box = tag, attributes
+            if tag == "a":
+                link_depth = len(stack) if not closing and "href" in attributes.lower() else None
         elif tag == "br":
             pieces.append(" ")
-        elif tag in _END_TAGS and not closing and not attributes.endswith("/"):
-            if end := _END_TAGS[tag].search(html, position):
-                position = end.end()
-            elif tag in _RAW_TEXT_TAGS:
-                position = len(html)
-    pieces.append(unescape(html[position:]))
+        elif tag in _EMBEDDED_TAGS:
+            position = ends_of(tag).get(markup.start(), position)
+        elif tag in _RAW_TEXT_TAGS and not closing and not attributes.endswith("/"):
+            end_tag = _RAW_TEXT_ENDS[tag].search(html, position)
+            position = end_tag.end() if end_tag else len(html)
+    pieces.append(_decoded(html[position:]))
     end_block()
     return page
+
+
+def attribute_values(attributes: str) -> dict[str, str]:
+    """The attributes of a start tag by their names in lower case, without quotes."""
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def is_hidden(values: dict[str, str]) -> bool:
+    """Whether a browser leaves out an element with these attributes."""
+    return "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _element_ends(html: str, tag: str) -> dict[int, int]:
+    """Where each closed element of one tag ends, by where it starts. One pass serves all, however they nest."""
+    starts, ends = [], {}
+    for mark in re.finditer(rf"<(/?){tag}(?=[\s/>])[^<>]*>?", html, re.IGNORECASE):
+        if mark[1] and starts:
+            ends[starts.pop()] = mark.end()
+        elif not mark[1] and not mark[0].endswith("/>"):
+            starts.append(mark.start())
+    return ends

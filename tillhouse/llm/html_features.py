@@ -2,8 +2,10 @@
 
 import re
 from bisect import bisect
+from collections.abc import Iterable
+from itertools import pairwise, repeat
 
-from tillhouse.llm.html_blocks import BLOCK_TAGS, Page
+from tillhouse.llm.html_blocks import BLOCK_TAGS, Page, attribute_values, is_hidden
 
 # Words that web authors commonly put in the class, id or role of each part of a page.
 PART_NAMES = {
@@ -15,7 +17,7 @@ PART_NAMES = {
     "notice": "alert consent cookie cookies dialog gdpr modal notice overlay paywall popup",
     "advert": "ad ads adsense advert advertisement adverts promo promotion sponsor sponsored",
     "form": "login newsletter search share sharing signup social subscribe",
-    "comments": "comment comments discussion disqus feedback replies reply responses",
+    "comments": "comment comments discussion disqus feedback replies reply respond responses",
 }
 _PART_OF = {word: part for part, words in PART_NAMES.items() for word in words.split()}
 _SIDE_TAGS = ("aside", "dialog", "footer", "form", "header", "menu", "nav")
@@ -24,16 +26,24 @@ _WRAPPER_TAGS = ("blockquote", "dl", "figure", "li", "ol", "ul")
 _WORD_COUNTS = (3, 6, 13, 30)
 _LINK_SHARES = (0.05, 0.4, 0.8)
 
+# In the search for the core, prose beside the headline counts this many times.
+_HEADLINE_BONUS = 3
+
 FEATURES = (
     *(f"in {tag}" for tag in sorted(BLOCK_TAGS)),
     *(f"named {part}" for part in PART_NAMES),
     *(f"words {size}" for size in range(len(_WORD_COUNTS) + 1)),
     *(f"links {share}" for share in range(len(_LINK_SHARES) + 1)),
     "hidden",
+    "under side heading",
+    "bare legal line",
     "side matter",
     "in landmark",
     "outside landmark",
     "in core",
+    "longest of core",
+    "heading of core",
+    "child of core",
     "in story",
     "headline",
     "before headline",
@@ -42,16 +52,30 @@ FEATURES = (
 )
 BIT = {name: 1 << number for number, name in enumerate(FEATURES)}
 
+_SIDE_NAME_BITS = sum(BIT[f"named {part}"] for part in PART_NAMES if part != "content")
 _SIDE_BITS = (
     sum(BIT[f"in {tag}"] for tag in _SIDE_TAGS)
-    | sum(BIT[f"named {part}"] for part in PART_NAMES if part != "content")
+    | _SIDE_NAME_BITS
     | BIT["hidden"]
+    | BIT["under side heading"]
+    | BIT["bare legal line"]
 )
+_SUBHEADING_BITS = sum(BIT[f"in h{level}"] for level in range(2, 7))
+_CONTENT_BITS = BIT["in article"] | BIT["in main"] | BIT["named content"]
 _HEADER_BITS = BIT["in header"] | BIT["named header"]
 
-_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# The name of a part, perhaps run together with another word, as in `sitefooter` or `commentlist`.
+_PART_WORD = re.compile(
+    rf"(?:main|page|site|sub|top)?({'|'.join(_PART_OF)})(?:area|bar|block|box|links|list|menu|slot|unit|wrap|wrapper)?"
+)
+# Class names that describe the page or its subject, and not the element that bears them.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|topic|with)[-_]\S*")
+_SIDE_HEADING = re.compile(
+    r"(?:\d+ )?(?:readers?'? )?comments?(?: \(\d+\))?:?|\d+ (?:replies|responses)|leave a (?:comment|reply)"
+    r"|(?:more|popular|recent|related) (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 _LEGAL_WORDING = ("©", "ookies", "ights reserved", "rivacy policy")
 
 
@@ -61,19 +85,28 @@ def block_features(page: Page) -> list[int]:
         return []
     inherited = _inherited(page)
     bits = [inherited[element] | _of_text(text, linked) for text, element, linked in page.blocks]
-    headline = _headline(bits)
-    if headline is not None:
+    _mark_by_wording(page, bits)
+    prose = [0.0 if own & _SIDE_BITS else len(text) * (1 - linked) for own, (text, _, linked) in zip(bits, page.blocks)]
+    headline = _headline(bits, prose)
+    heading = None if headline is None else page.blocks[headline][1]
+    landmark = _landmark(page, prose, heading)
+    if heading and (bits[headline] & BIT["in h1"] or landmark in (0, *_path(page, heading))):
         bits[headline] = bits[headline] & ~_HEADER_BITS | BIT["headline"]
         bits[:headline] = [own | BIT["before headline"] for own in bits[:headline]]
+    else:
+        heading = None
 
-    central = [not own & _SIDE_BITS for own in bits]
-    landmarks = (BIT["in article"], BIT["in main"])
-    landmark = next((mark for mark in landmarks if any(own & mark and ok for own, ok in zip(bits, central))), 0)
-    regions = _regions(page, [ok and own & landmark == landmark for own, ok in zip(bits, central)], headline)
+    regions = _regions(page, prose, heading, landmark)
     for number, (_, element, _) in enumerate(page.blocks):
-        bits[number] |= regions[element] if central[number] else BIT["side matter"]
-        if landmark and central[number]:
-            bits[number] |= BIT["in landmark" if bits[number] & landmark else "outside landmark"]
+        if bits[number] & _SIDE_BITS:
+            bits[number] |= BIT["side matter"]
+        elif landmark and not regions[element] & BIT["in landmark"]:
+            bits[number] |= BIT["outside landmark"]
+        else:
+            bits[number] |= regions[element]
+    if core := [number for number, own in enumerate(bits) if own & BIT["child of core"] and prose[number]]:
+        bits[max(core, key=prose.__getitem__)] |= BIT["longest of core"]
+        bits[core[0]] |= BIT["heading of core"] if bits[core[0]] & _SUBHEADING_BITS else 0
     return bits
 
 
@@ -84,68 +117,137 @@ def _of_text(text: str, linked: float) -> int:
 
 
 def _of_element(tag: str, attributes: str) -> int:
-    bits, names = BIT.get(f"in {tag}", 0), [tag] if "-" in tag else []
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role", "aria-label"):
-            names.append(value)
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            bits |= BIT["hidden"]
-    for word in _NAME_WORD.findall(" ".join(names)):
-        if part := _PART_OF.get(word.lower()):
-            bits |= BIT[f"named {part}"]
-    return bits
+    bits, values = BIT.get(f"in {tag}", 0), attribute_values(attributes)
+    if is_hidden(values) or values.get("aria-hidden") == "true":
+        bits |= BIT["hidden"]
+    if bits & (BIT["in h1"] | _SUBHEADING_BITS):
+        # A heading's id usually spells out its text.
+        values.pop("id", None)
+    names = [tag if "-" in tag else "", *(values.get(name, "") for name in ("class", "id", "role", "aria-label"))]
+    for word in _NAME_WORD.findall(_MODIFIER.sub("", " ".join(names))):
+        if part := _PART_WORD.fullmatch(word.lower()):
+            bits |= BIT[f"named {_PART_OF[part[1]]}"]
+    return bits & ~BIT["named header"] if bits & _SUBHEADING_BITS else bits
+
+
+def _totals(page: Page, amounts: Iterable[float]) -> list[float]:
+    """For each element, the sum of an amount over all the blocks inside it."""
+    totals = [0.0] * len(page.elements)
+    for (_, element, _), amount in zip(page.blocks, amounts):
+        totals[element] += amount
+    for element in range(len(totals) - 1, 0, -1):
+        totals[page.elements[element][2]] += totals[element]
+    return totals
+
+
+def _path(page: Page, element: int | None) -> list[int]:
+    """An element and its ancestors, innermost first and without the root."""
+    path = []
+    while element:
+        path.append(element)
+        element = page.elements[element][2]
+    return path
 
 
 def _inherited(page: Page) -> list[int]:
     """The bits of each element and its ancestors.
 
-    A frame around the whole page, such as a form or a body of class `has-sidebar`, is no side matter.
-    It holds a main heading or the main element, and is a landmark or holds most of the text.
+    A frame around the story, such as a form or a `div` of class `sidebar-layout`, is no side matter.
+    It holds a main heading or the main element, and with it most of the text or the largest landmark.
     """
-    sizes, leads = [0] * len(page.elements), [tag in ("h1", "main") for tag, _, _ in page.elements]
-    for text, element, _ in page.blocks:
-        sizes[element] += len(text)
-    for element in range(len(sizes) - 1, 0, -1):
-        parent = page.elements[element][2]
-        sizes[parent] += sizes[element]
-        leads[parent] |= leads[element]
+    sizes = _totals(page, (len(text) for text, _, _ in page.blocks))
+    leads = [tag in ("h1", "main") for tag, _, _ in page.elements]
+    for element in range(len(leads) - 1, 0, -1):
+        leads[page.elements[element][2]] |= leads[element]
+    landmarks = (n for n, (tag, _, _) in enumerate(page.elements) if leads[n] and tag in ("article", "main"))
+    around_landmark = set(_path(page, max(landmarks, key=sizes.__getitem__, default=None)))
 
     inherited = [0] * len(sizes)
     for element, (tag, attributes, parent) in enumerate(page.elements):
-        holds_most = tag != "header" and 2 * sizes[element] > sizes[0]
-        frames_page = tag == "body" or leads[element] and (holds_most or tag in ("article", "main"))
-        inherited[element] = inherited[parent] | _of_element(tag, attributes) & ~(_SIDE_BITS if frames_page else 0)
+        own = _of_element(tag, attributes) if attributes or "-" in tag else BIT[f"in {tag}"]
+        if tag == "body" or leads[element] and tag != "header" and 2 * sizes[element] > sizes[0]:
+            own &= ~_SIDE_BITS
+        elif element in around_landmark:
+            own &= ~(_SIDE_NAME_BITS | BIT["hidden"] | BIT["in form"])
+        inherited[element] = inherited[parent] | own
     return inherited
 
 
-def _headline(bits: list[int]) -> int | None:
-    """The first main heading that is not the site's own. An article's header may hold it."""
-    for number, own in enumerate(bits):
-        allowed = _HEADER_BITS if own & (BIT["in article"] | BIT["in main"] | BIT["named content"]) else 0
-        if own & BIT["in h1"] and not own & _SIDE_BITS & ~allowed:
-            return number
-    return None
+def _mark_by_wording(page: Page, bits: list[int]) -> None:
+    """Mark what follows a heading such as "3 comments" within its parent, and a last legal line in no container."""
+    last_inside = list(range(len(page.elements)))
+    for element in range(len(last_inside) - 1, 0, -1):
+        parent = page.elements[element][2]
+        last_inside[parent] = max(last_inside[parent], last_inside[element])
+
+    section = range(0)
+    for number, (text, element, _) in enumerate(page.blocks):
+        parent = page.elements[element][2]
+        if element not in section and bits[number] & _SUBHEADING_BITS and _SIDE_HEADING.fullmatch(text):
+            section = range(parent, last_inside[parent] + 1)
+        elif bits[number] & BIT["in h1"]:
+            section = range(0)
+        if element in section:
+            bits[number] |= BIT["under side heading"]
+    if bits[-1] & BIT["legal wording"] and not bits[-1] & _CONTENT_BITS and page.elements[parent][0] == "body":
+        bits[-1] |= BIT["bare legal line"]
 
 
-def _regions(page: Page, central: list[bool], headline: int | None) -> list[int]:
-    """For each element, whether it lies in the core, the element whose children hold the most prose,
-    and in the story, the least element that holds both the core and the headline."""
-    parents = [parent for _, _, parent in page.elements]
-    containers = [0] * len(parents)
-    for element, parent in enumerate(parents):
-        containers[element] = containers[parent] if page.elements[parent][0] in _WRAPPER_TAGS else parent
-    prose = [0.0] * len(parents)
-    for (text, element, linked), counts in zip(page.blocks, central):
-        prose[containers[element]] += counts * len(text) * (1 - linked)
+def _headline(bits: list[int], prose: list[float]) -> int | None:
+    """The first main heading that is not the site's own, or else a lesser one that opens the content.
 
-    core = story = prose.index(max(prose))
-    other = core if headline is None else page.blocks[headline][1]
+    An article's header may hold either. The site's own has no prose before the next main heading.
+    """
+    allowed = (_HEADER_BITS if own & _CONTENT_BITS else 0 for own in bits)
+    central = [number for number, spared in enumerate(allowed) if not bits[number] & _SIDE_BITS & ~spared]
+    if headings := [number for number in central if bits[number] & BIT["in h1"]]:
+        return next((one for one, after in pairwise(headings) if any(prose[one + 1 : after])), headings[-1])
+    opening = [number for number in central if bits[number] & _CONTENT_BITS][:1]
+    return next((number for number in opening if bits[number] & _SUBHEADING_BITS), None)
+
+
+def _landmark(page: Page, prose: list[float], heading: int | None) -> int:
+    """The article around the main heading, or else one with much of the prose, or else the main element or root."""
+    totals, above = _totals(page, prose), {page.elements[n][0]: n for n in reversed(_path(page, heading))}
+    if "h1" in above and "article" in above:
+        return above["article"]
+
+    def richest(wanted: str) -> int:
+        elements = (n for n, (tag, _, _) in enumerate(page.elements) if tag == wanted and totals[n])
+        return max(elements, key=totals.__getitem__, default=0)
+
+    article, main = richest("article"), richest("main")
+    return article if article and 3 * totals[article] > totals[main] else main
+
+
+def _regions(page: Page, prose: list[float], heading: int | None, landmark: int) -> list[int]:
+    """For each element, whether it lies in the landmark; in the core, the element there whose children
+    hold the most prose; and in the story, the least element that holds both the core and the headline."""
+    parents, counts = [parent for _, _, parent in page.elements], _totals(page, repeat(1))
+    containers, inside = [0] * len(parents), [False] * len(parents)
+    for element, parent in enumerate(parents):
+        only_wraps = page.elements[parent][0] in _WRAPPER_TAGS or counts[parent] == 1
+        containers[element] = containers[parent] if only_wraps else parent
+        inside[element] = element == landmark or inside[parent]
+    held = [0.0] * len(parents)
+    for (_, element, _), amount in zip(page.blocks, prose):
+        held[containers[element]] += amount * inside[element]
+
+    if heading:
+        held[containers[heading]] *= _HEADLINE_BONUS
+    core = story = held.index(max(held))
+    other = core if heading is None else heading
     while story != other:
         story, other = min(story, other), parents[max(story, other)]
     regions = [0] * len(parents)
-    regions[core] |= BIT["in core"]
-    regions[story] |= BIT["in story"]
+    for element, name in ((core, "in core"), (story, "in story")):
+        # The whole body sets nothing apart.
+        regions[element] |= BIT[name] if page.elements[element][0] != "body" else 0
+    if landmark:
+        regions[landmark] |= BIT["in landmark"]
+    if landmark and heading and any(page.elements[each][0] == "main" for each in _path(page, story)):
+        # The headline may stand above its article, as long as both are in the main element.
+        regions[heading] |= BIT["in landmark"]
     for element, parent in enumerate(parents):
         regions[element] |= regions[parent]
-    return regions
+    return [own | BIT["child of core"] if container == core else own for own, container in zip(regions, containers)]

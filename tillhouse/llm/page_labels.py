@@ -21,7 +21,7 @@ from tillhouse.llm.tasks import Columns, map_tables, store
 _LANDMARK_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
 
-def bootstrap_labels(pages: DataFrame, sample_pages: int = 300, layouts: int = 900) -> DataFrame:
+def bootstrap_labels(pages: DataFrame, sample_pages: int = 300, layouts: int = 1800) -> DataFrame:
     """Label up to `sample_pages` of the `html` pages, chosen by hash, and make about `layouts` more of them."""
     sample = store(pages.select("html").where(F.col("html") != "").orderBy(F.xxhash64("html")).limit(sample_pages))
     variants = -(-layouts // max(sample.count(), 1))
@@ -49,7 +49,8 @@ class _Layout:
 
     def __init__(self, words: Sequence[str], rng: random.Random):
         self._words, self._rng = words, rng
-        self._style = rng.choice(["landmarks", "landmarks", "names", "names", "plain"])
+        self._style = rng.choice(["landmarks", "names", "plain"])
+        self._paragraph_tag = rng.choice(["p", "p", "p", "div"])
         self.main_lines: list[str] = []
 
     def page(self) -> str:
@@ -60,16 +61,21 @@ class _Layout:
 
     def _story(self) -> str:
         rng = self._rng
-        headline = f"<h1>{self._main(1, 12)}</h1>" if rng.random() < 0.85 else ""
-        body = ""
+        level = rng.choice(["h1", "h1", "h1", "h2", self._paragraph_tag])
+        headline = f"<{level}>{self._main(1, 12)}</{level}>" if rng.random() < 0.85 else ""
+        # Without markup only its bulk tells a story, so a tiny one would teach nothing but noise.
+        body, sizes = "", [3, 4, 6] if self._style == "plain" else [1, 2, 3, 6]
         for _ in range(rng.choice([1, 1, 1, 2, 3])):
-            section = "".join(self._passage() + self._inset(0.015) for _ in range(rng.choice([1, 2, 3, 6])))
+            section = "".join(self._passage() + self._inset(0.03) for _ in range(rng.choice(sizes)))
             body += rng.choice(["{}", "{}", "{}", "<div>{}</div>", "<section>{}</section>"]).format(section)
-        story = headline + self._inset(0.03) + body + self._inset(0.1)
+        body = self._inset(0.03) + body + self._inset(0.1)
+        if self._style == "plain" and rng.random() < 0.15:
+            return headline + body
         if self._style != "landmarks":
-            return self._wrapped("content", story)
+            return self._wrapped("content", headline + body)
         landmark = rng.choice(["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>"])
-        return landmark.format(story)
+        stands_above = level == "h1" and rng.random() < 0.1
+        return headline + landmark.format(body) if stands_above else landmark.format(headline + body)
 
     def _passage(self) -> str:
         rng = self._rng
@@ -83,7 +89,7 @@ class _Layout:
         if kind == "items":
             outer, inner = rng.choice([("ul", "<li>"), ("ol", "<li>"), ("table", "<tr><td>"), ("dl", "<dd>")])
             return f"<{outer}>{''.join(inner + self._main(1, 15) for _ in range(rng.randint(2, 4)))}</{outer}>"
-        tags = ["h2", "h3", "h4"] if kind == "heading" else [*["p"] * 8, "div", "blockquote", "pre"]
+        tags = ["h2", "h3", "h4"] if kind == "heading" else [*[self._paragraph_tag] * 8, "div", "blockquote", "pre"]
         tag = rng.choice(tags)
         return f"<{tag}>{self._main(15, 90) if kind == 'long' else self._main(1, 12)}</{tag}>"
 
