@@ -76,5 +76,14 @@ def test_nulls_ties_long_conversations_and_other_columns(spark):
     }
 
 
+def test_parts_that_fill_several_batches_all_arrive(spark):
+    texts = {conv_id: str(conv_id) * 900_000 for conv_id in range(10)}
+    events = [(conv_id, 0, 0, "message", "user", text) for conv_id, text in texts.items()]
+
+    parts = format_chats(frame(spark, EVENTS, events))
+
+    assert conversations(parts) == {conv_id: [("user", text)] for conv_id, text in texts.items()}
+
+
 def test_no_events(spark):
     assert format_chats(frame(spark, EVENTS, [])).isEmpty()

@@ -12,21 +12,20 @@ message it concerns), `kind`, `role` and `text`. The kinds are:
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import arrow_schema, as_table, store
+from tillhouse.llm.tasks import TABLE_BYTES, arrow_schema, as_table, store
 from tillhouse.llm.texts import SPANS
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import sequence_within
 
 _REWINDS = ("edit", "regenerate")
 _KINDS = ("message", "delta", *_REWINDS, "delete")
-_PARTS_PER_BATCH = 500
 
 
 @dataclass(frozen=True)
@@ -108,9 +107,16 @@ def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate(), par
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        folded = ((key, _fold(own)) for key, own in groupby(rows, itemgetter(0, 1)))
-        rendered = ((*key, len(turns), *template.render(turns)) for key, turns in folded if turns)
-        while parts := list(islice(rendered, _PARTS_PER_BATCH)):
+        parts, room = [], TABLE_BYTES
+        for key, own in groupby(rows, itemgetter(0, 1)):
+            if turns := _fold(own):
+                formatted, spans = template.render(turns)
+                parts.append((*key, len(turns), formatted, spans))
+                room -= len(formatted)
+            if room <= 0:
+                yield from as_table(list(zip(*parts)), result).to_batches()
+                parts, room = [], TABLE_BYTES
+        if parts:
             yield from as_table(list(zip(*parts)), result).to_batches()
 
     return ordered.mapInArrow(task, schema)
