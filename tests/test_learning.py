@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.costs import costs
 from tests.support.tables import frame, line, shop, values
 from tests.support.twins import assert_same_rows, twin
 from tillhouse.learning import demand, product_types, propensity, recommendations, segments
@@ -190,3 +191,36 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     pairs = values(suggested, "customer_email", "product_family_key")
     assert pairs[:2] == [("most", "g"), ("most", "h")]
     assert [who for who, _ in pairs[2:]] == ["none-in-common"] * 5
+
+
+def test_candidates_are_not_shuffled_and_large_buyers_get_the_same_suggestions(spark, monkeypatch):
+    bought = {(who, who * step % 61) for who in range(150) for step in (1, 7, 11)}
+    warehouse = shop(spark, shopify_orders=[line(f"#{who}", f"k{sku}", email=f"c{who}") for who, sku in sorted(bought)])
+    sales, products = (materialize(warehouse[name]) for name in ("sold_lines", "dim_products_historical"))
+
+    suggested = recommendations.recommend_families(sales, products)
+    with costs(spark) as spent:
+        listed = values(suggested.drop("score"))
+    assert len(listed) == 5 * 150
+    assert 0 < spent["shuffled_rows"] < 15 * 150
+
+    monkeypatch.setattr(recommendations, "LISTED_FAMILIES", 2)
+    assert values(recommendations.recommend_families(sales, products).drop("score")) == listed
+
+
+def test_rankings_are_exact_down_to_the_depth_of_each_taste(spark):
+    factors = recommendations.FACTORS
+    traits = {f"k{number:03}": float(number * 7 % 41 - 20) for number in range(200)}
+    families = frame(
+        spark,
+        "product_family_key string, heat_share double, freshness double, traits array<double>",
+        [(key, 0.0, 1.0, [trait] * factors) for key, trait in traits.items()],
+    )
+    wanted = [(0, 1.0, 7), (1, -1.0, 163), (2, 0.0, 3), (3, 1.0, 500)]
+    tastes = frame(spark, "taste int, likes array<double>, depth long", [(t, [x] * factors, n) for t, x, n in wanted])
+    expected = [
+        (taste, rank, key)
+        for taste, liking, depth in wanted
+        for rank, key in enumerate(sorted(traits, key=lambda key: (-liking * traits[key], key))[:depth], 1)
+    ]
+    assert values(recommendations._rankings(families, tastes), "taste", "rank", "product_family_key") == expected

@@ -190,3 +190,17 @@ def test_a_renamed_vague_product_takes_its_past_months_along(spark, tmp_path):
 
     figures = changes.select(F.month("order_month"), "product_family_key", "revenue_change")
     assert values(figures) == [(1, "moon", -10), (1, "star", 10), (8, "star", 10)]
+
+
+def test_an_incremental_refresh_stages_the_newest_lines_once_and_stores_compactly(spark, tmp_path, monkeypatch):
+    exports = [line("#1", "CAP", exported_at=FIRST), line("#1", "HAT", exported_at=SECOND)]
+    source = write_source(tmp_path / "source", shopify_orders=[line("#1")], order_reexports=exports)
+    target, stage, staged = str(tmp_path / "warehouse"), merges.type_order_lines, []
+    monkeypatch.setattr(merges, "type_order_lines", lambda rows, *kept: staged.append(kept) or stage(rows, *kept))
+
+    merges.warehouse_incremental_refresh(spark, source, target)
+
+    lines = Warehouse.open(spark, target)["fct_order_items"]
+    assert values(lines, "order_item_key", "sku") == [("#1-001", "HAT")]
+    assert staged.count(("exported_at",)) == 1
+    assert all(file.endswith(".zstd.parquet") for file in lines.inputFiles())

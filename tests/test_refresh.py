@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.support.costs import costs
 from tests.support.tables import line, values, write_source
 from tests.support.twins import assert_same_rows, twin
 from tillhouse.models import jobs
@@ -13,6 +14,7 @@ from tillhouse.plans.refresh import (
     STAGING,
     build_models,
     summarize,
+    validate,
     warehouse_full_refresh,
     warehouse_refresh_restart,
 )
@@ -70,6 +72,27 @@ def test_the_summary_counts_rows_and_non_null_keys(restarted, awkward_source, va
         assert summary[name] == (layer, len(keys), len(set(keys) - {None}))
 
 
+def test_validations_share_their_shuffles_and_the_summary_their_counts(spark, restarted):
+    warehouse = restarted[0]
+    with costs(spark) as apart:
+        for measure in VALIDATIONS.values():
+            measure(warehouse).collect()
+    with costs(spark) as together:
+        validate(warehouse)
+    line_keys = warehouse["fct_order_items"].select("order_item_key").distinct().count()
+    assert 0 < together["shuffled_rows"] <= apart["shuffled_rows"] - line_keys
+    assert all("/validation/" in file for file in summarize(warehouse, [FAMILY_VIEW], validated=True).inputFiles())
+
+
+def test_a_restart_counts_its_models_without_joining_the_facts_again(spark, tmp_path):
+    source = write_source(tmp_path / "source", shopify_orders=[line(f"#{number}") for number in range(500)])
+    outcome = warehouse_refresh_restart(spark, source, str(tmp_path / "warehouse"))
+    with costs(spark) as spent:
+        counts = dict(values(outcome, "model", "row_count"))
+    assert (counts["fct_order_items"], counts[FAMILY_VIEW]) == (500, 1)
+    assert spent["shuffled_rows"] < 100
+
+
 def test_reports_on_a_built_warehouse_read_only_its_marts(spark, restarted, awkward_source):
     report = family_discounts(spark, restarted[0].root)
     assert all("/marts/" in file for file in report.inputFiles())

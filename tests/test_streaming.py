@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward_shop import EXPORT_TIMES
+from tests.support.costs import costs
 from tests.support.plans import rows_scanned
 from tests.support.tables import line, raw_frame, values, write_source
 from tests.support.twins import assert_same_rows, twin
@@ -159,3 +160,22 @@ def test_a_batch_of_one_order_reads_only_its_part_of_the_ledger(deliver, monkeyp
 
     assert values(daily, "line_count") == [(1009,)]
     assert 0 < max(scans) < 20
+
+
+def test_orders_that_keep_their_day_are_not_booked_again(spark, deliver):
+    job, numbers = products.stream_daily_family_revenue, range(1000, 1100)
+    deliver(job, *(line(f"#{number}", f"K{number}X{item}") for number in numbers for item in range(30)))
+
+    with costs(spark) as spent:
+        daily = deliver(job, *(line(f"#{number}") for number in numbers))
+
+    assert values(daily, "line_count") == [(1,)] * 3000 + [(100,)]
+    assert 0 < spent["shuffled_rows"] < 3800
+
+
+def test_a_line_without_a_time_takes_the_day_of_its_order_whichever_comes_first(deliver):
+    job = products.stream_daily_family_revenue
+    deliver(job, line("#1", created_at=None), line("#2"))
+    daily = deliver(job, line("#1", "CAP"), line("#2", "CAP", created_at=None))
+    cells = [(str(day), *rest) for day, *rest in values(daily)]
+    assert cells == [("2024-01-05", "cap", 2, 2, 20), ("2024-01-05", "tee", 2, 2, 20)]

@@ -6,32 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import having_key
-from tillhouse.operators.ordering import top_per_key
 
 MOST_RANGES = 32
 
 # Keys are grouped by what is left of their text without this many characters at the end.
 _COARSENINGS = (0, 2, 4, 6, 9, 2**31 - 1)
+_PROBED_VALUES = 2_000
 
 
 def rows_of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`having_key`, with a filter on ranges of the first key by which Parquet skips files and pages.
+    """`having_key`, reading only the `rows_near` the wanted values of the first key."""
+    return having_key(rows_near(rows, wanted, keys[0]), wanted, keys)
+
+
+def rows_near(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows within ranges around the wanted values of a column, by which Parquet skips files and pages.
 
     The wanted values are covered by at most `MOST_RANGES` ranges, as narrow as that allows. They are
     found when this function is called.
     """
-    key = F.col(keys[0])
-    stem = F.left(key.cast("string"), F.length(key.cast("string")) - F.col("coarseness"))
-    groups = (
-        wanted.select(key, F.explode(F.lit(list(_COARSENINGS))).alias("coarseness"))
-        .groupBy("coarseness", stem)
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    key = F.col(column)
+    stems = [F.left(key.cast("string"), F.length(key.cast("string")) - coarseness) for coarseness in _COARSENINGS]
+    # A grouping that is too fine for a few of the values is too fine for all, and need not be tried on them.
+    seen = wanted.select(*stems).take(_PROBED_VALUES)
+    coverings = (
+        wanted.groupBy(stem).agg(F.min(key).alias("low"), F.max(key).alias("high")).take(MOST_RANGES + 1)
+        for place, stem in enumerate(stems)
+        if len({row[place] for row in seen}) <= MOST_RANGES
     )
-    candidates = top_per_key(groups, ["coarseness"], ["low"], MOST_RANGES + 1, "number").collect()
-    coverings = ([each for each in candidates if each.coarseness == coarseness] for coarseness in _COARSENINGS)
     ranges = next(covering for covering in coverings if len(covering) <= MOST_RANGES)
     tests = [F.isnull(key) if each.low is None else key.between(each.low, each.high) for each in ranges]
-    return having_key(rows.where(_any_of(tests)), wanted, keys)
+    return rows.where(_any_of(tests))
 
 
 def _any_of(tests: Sequence[Column]) -> Column:

@@ -23,6 +23,7 @@ from tillhouse.models.products import LINE_ATTRIBUTES, product_sightings, resolv
 from tillhouse.models.staging import type_accounts, type_order_lines
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import having_key, lacking_key, lookup
+from tillhouse.operators.shuffles import whole_rows_of
 from tillhouse.plans.landing import land_later_export
 from tillhouse.plans.refresh import MARTS, STAGING, build_models, summarize
 from tillhouse.registry import job
@@ -42,41 +43,44 @@ def newest_rows(exports: DataFrame, key: str, applied: DataFrame | None = None)
     """
     newest = exports.groupBy(key).agg(F.max("exported_at").alias("exported_at"))
     if applied is not None:
-        stored = applied.toDF(key, "stored").dropna().groupBy(key).agg(F.max("stored").alias("stored"))
-        newest = lookup(newest, stored, key).where(
-            F.isnull("stored") | (F.col("exported_at") > F.col("stored"))
-        )
+        newest = _newer_than(newest, key, applied)
     return having_key(exports, materialize(newest), [key, "exported_at"])
 
 
-def merge_orders(warehouse: Warehouse, exports: DataFrame) -> None:
+def newest_lines(exports: DataFrame) -> DataFrame:
+    """The staged lines of each order's newest export, computed once for all the tables that take them."""
+    newest = exports.groupBy("name").agg(F.max("exported_at").alias("exported_at"))
+    return materialize(type_order_lines(whole_rows_of(exports, newest, newest.columns), "exported_at"))
+
+
+def merge_orders(warehouse: Warehouse, exports: DataFrame, lines: DataFrame | None = None) -> None:
     """Insert new orders into the order fact, and replace changed ones as a whole.
 
     A stored customer dimension gets new order figures for the emails that those orders had and have.
+    `lines` are the `newest_lines` of the exports, if the caller has them already.
     """
     for name in ("stg_orders", "fct_orders"):
         warehouse.store_missing(name)
-
-    def fresh_orders(name: str) -> DataFrame:
-        return roll_up_orders(_fresh_lines(warehouse, name, exports), "exported_at")
-
-    warehouse.table("stg_orders").upsert(fresh_orders("stg_orders"), ["order_number"])
-    orders = materialize(order_fact(fresh_orders("fct_orders"), "exported_at"))
+    newest = materialize(roll_up_orders(newest_lines(exports) if lines is None else lines, "exported_at"))
+    warehouse.table("stg_orders").upsert(_unapplied(warehouse, "stg_orders", newest), ["order_number"])
+    orders = order_fact(_unapplied(warehouse, "fct_orders", newest), "exported_at")
     if warehouse.holds("dim_customers"):
         _recount_buyers(warehouse, orders.drop("exported_at"))
     _upsert(warehouse, "fct_orders", orders, "order_number")
 
 
-def merge_order_lines(warehouse: Warehouse, exports: DataFrame) -> None:
+def merge_order_lines(warehouse: Warehouse, exports: DataFrame, lines: DataFrame | None = None) -> None:
     """Replace the lines of each changed order as a set, since lines have no id to match by.
 
     A stored product dimension is extended first, so that every line finds its product.
+    `lines` are the `newest_lines` of the exports, if the caller has them already.
     """
     for name in ("stg_order_items", "fct_order_items"):
         warehouse.store_missing(name)
     if warehouse.holds(_PRODUCTS):
         merge_products(warehouse, exports)
-    staged, fresh = (_fresh_lines(warehouse, name, exports) for name in ("stg_order_items", "fct_order_items"))
+    newest = newest_lines(exports) if lines is None else lines
+    staged, fresh = (_unapplied(warehouse, name, newest) for name in ("stg_order_items", "fct_order_items"))
     warehouse.table("stg_order_items").upsert(staged, ["order_number"])
     numbered = line_fact(fresh, "exported_at", generic_skus=warehouse.generic_skus)
     _upsert(warehouse, "fct_order_items", numbered, "order_number")
@@ -90,13 +94,10 @@ def merge_customers(warehouse: Warehouse, exports: DataFrame, orders: DataFrame)
     """
     for name in ("stg_customers", "dim_customers"):
         warehouse.store_missing(name)
-
-    def fresh_accounts(name: str) -> DataFrame:
-        fresh = newest_rows(exports, "customer_id", _applied_exports(warehouse, name, "customer_id"))
-        return type_accounts(fresh.distinct(), *_ACCOUNT_VERSION)
-
-    warehouse.table("stg_customers").upsert(fresh_accounts("stg_customers"), ["customer_id"])
-    _upsert_accounts(warehouse, fresh_accounts("dim_customers"), orders)
+    newest = materialize(type_accounts(newest_rows(exports, "customer_id").distinct(), *_ACCOUNT_VERSION))
+    staged, fresh = (_unapplied(warehouse, name, newest, "customer_id") for name in ("stg_customers", "dim_customers"))
+    warehouse.table("stg_customers").upsert(staged, ["customer_id"])
+    _upsert_accounts(warehouse, fresh, orders)
 
 
 def merge_products(warehouse: Warehouse, exports: DataFrame) -> None:
@@ -107,7 +108,7 @@ def merge_products(warehouse: Warehouse, exports: DataFrame) -> None:
     """
     warehouse.store_missing(_PRODUCTS)
     sightings = materialize(product_sightings(type_order_lines(exports), warehouse.generic_skus))
-    stored = having_key(warehouse.with_hidden(_PRODUCTS), sightings, ["product_key"])
+    stored = materialize(whole_rows_of(warehouse.with_hidden(_PRODUCTS), sightings, ["product_key"]))
     earlier = stored.where("seen_in_orders").select("product_key", "last_sold_at", *LINE_ATTRIBUTES)
     products = resolve_products(stored.where("in_catalog_export"), sightings.unionByName(earlier))
     if warehouse.holds(_FAMILIES):
@@ -126,11 +127,10 @@ def _recount_buyers(warehouse: Warehouse, changed_orders: DataFrame) -> None:
     orders, touched = _overlay(warehouse["fct_orders"], changed_orders, "order_number")
     accounts = warehouse.with_hidden("dim_customers")
     buyers = having_key(accounts, touched, ["customer_email"])
-    _upsert_accounts(warehouse, having_key(accounts, buyers, ["customer_id"]), orders)
+    _upsert_accounts(warehouse, materialize(whole_rows_of(accounts, buyers, ["customer_id"])), orders)
 
 
 def _upsert_accounts(warehouse: Warehouse, accounts: DataFrame, orders: DataFrame) -> None:
-    accounts = materialize(accounts)
     history = order_history(having_key(orders, accounts, ["customer_email"]))
     version = (name for name in _ACCOUNT_VERSION if name in accounts.columns)
     described = describe_accounts(accounts, history, *version)
@@ -149,10 +149,16 @@ def _regroup_families(warehouse: Warehouse, changed_products: DataFrame) -> None
     warehouse.table(_FAMILIES).upsert(regrouped, [key], removed=F.isnull("product_count"))
 
 
-def _fresh_lines(warehouse: Warehouse, name: str, exports: DataFrame) -> DataFrame:
-    """The staged lines of the order versions that a stored table lacks."""
-    fresh = newest_rows(exports, "name", _applied_exports(warehouse, name, "order_number"))
-    return type_order_lines(fresh, "exported_at")
+def _unapplied(warehouse: Warehouse, name: str, rows: DataFrame, key: str = "order_number") -> DataFrame:
+    """The rows of the versions that a stored table lacks."""
+    applied = _applied_exports(warehouse, name, key)
+    return rows if applied is None else materialize(_newer_than(rows, key, applied))
+
+
+def _newer_than(rows: DataFrame, key: str, applied: DataFrame) -> DataFrame:
+    stored = applied.toDF(key, "stored").dropna().groupBy(key).agg(F.max("stored").alias("stored"))
+    is_newer = F.isnull("stored") | (F.col("exported_at") > F.col("stored"))
+    return lookup(rows, stored, key).where(is_newer).drop("stored")
 
 
 def _applied_exports(warehouse: Warehouse, name: str, key: str) -> DataFrame | None:

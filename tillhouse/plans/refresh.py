@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse import __version__
 from tillhouse.models.definitions import FAMILY_VIEW, MODELS
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.quality.measures import count_rows, grain
+from tillhouse.quality.measures import count_rows, grain, side_by_side
 from tillhouse.quality.validation import MART_KEYS, SUPPORTING_FIGURES, VALIDATIONS, compare_with_expectations
 from tillhouse.registry import job
 from tillhouse.session import in_parallel
@@ -37,12 +37,14 @@ _SUMMARY_KEYS = {
     **MART_KEYS,
     FAMILY_VIEW: "product_family_key",
 }
-# Mart -> the validation that counts its rows and keys, and the names of those two figures.
+_REPORT_SIZE = ("family_report_size", "report_rows", "report_families")
+# Model -> the stored check that counts its rows and keys, and the names of those two figures.
 _COUNTED_BY = {
     "dim_customers": ("validate_dim_customers", "row_count", "distinct_emails"),
     "dim_products": ("validate_dim_products", "row_count", "distinct_skus"),
     "dim_products_historical": ("validate_dim_products_historical", "row_count", "distinct_product_keys"),
     "fct_order_items": ("validate_family_performance", "fact_rows", "distinct_order_item_keys"),
+    FAMILY_VIEW: _REPORT_SIZE,
 }
 
 
@@ -99,15 +101,17 @@ def input_stamps(warehouse: Warehouse, names: Sequence[str]) -> dict[str, str]:
 def validate(warehouse: Warehouse) -> DataFrame:
     """Run all validations, store their results, and return how they compare with expectations.
 
-    A missed expectation is logged at the level of its severity, and does not raise.
+    A missed expectation is logged at the level of its severity, and does not raise. The validations run
+    as one query, in which Spark shuffles only once what several of them measure.
     """
-
-    def run(name: str) -> DataFrame:
-        figures = warehouse.spark.createDataFrame(VALIDATIONS[name](warehouse).toArrow())
-        warehouse.keep_check(name, figures.drop(*SUPPORTING_FIGURES))
-        return figures
-
-    results = in_parallel(warehouse.spark, run, VALIDATIONS)
+    rows = (measure(warehouse).select(F.struct("*").alias(name)) for name, measure in VALIDATIONS.items())
+    measured = warehouse.spark.createDataFrame(side_by_side(*rows).toArrow())
+    results = {name: measured.select(f"{name}.*") for name in VALIDATIONS}
+
+    size_check, *sizes = _REPORT_SIZE
+    kept = {name: figures.drop(*SUPPORTING_FIGURES) for name, figures in results.items()}
+    kept[size_check] = results["validate_family_performance"].select(*sizes)
+    in_parallel(warehouse.spark, lambda name: warehouse.keep_check(name, kept[name]), kept)
     outcomes = warehouse.keep_check("expectations", compare_with_expectations(results))
     for *missed, severity in outcomes.where(~outcomes.is_met).drop("is_met").collect():
         (log.error if severity == "error" else log.warning)("%s: %s is %s, expected %s", *missed)
@@ -149,10 +153,15 @@ def warehouse_refresh_restart(spark: SparkSession, location: str, target: str |
     build_models(stopped, STAGING)
 
     warehouse = Warehouse.open(spark, stopped.root)
+
+    def row_count(name: str) -> DataFrame:
+        # Tables are counted from their metadata. The view would be computed again, after its validation.
+        if name == FAMILY_VIEW:
+            return summarize(warehouse, [name], validated=True)
+        return count_rows(warehouse[name], "row_count")
+
     outcomes = (
-        count_rows(warehouse[name], "row_count").select(
-            F.lit(name).alias("model"), F.lit(action).alias("action"), "row_count"
-        )
+        row_count(name).select(F.lit(name).alias("model"), F.lit(action).alias("action"), "row_count")
         for name, action in refresh(warehouse, resume=True).items()
     )
     return reduce(DataFrame.union, outcomes)

@@ -7,11 +7,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
 from tillhouse.functions.money import or_zero
+from tillhouse.operators.joins import having_key, lacking_key
+from tillhouse.operators.shuffles import TASK_ROWS, spread
+from tillhouse.operators.skew import large_groups
 
 
 def key_frequencies(table: DataFrame, key: str) -> DataFrame:
-    """(key_value, row_count) for each value of a key, null included."""
-    return table.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
+    """(key_value, row_count) for each value of a key, null included.
+
+    Rare values are spread, so that no task holds many of them. Very frequent ones are counted before
+    their shuffle. To find those, the key is scanned when this function is called.
+    """
+    values, by = table.select(F.col(key).alias("key_value")), ["key_value"]
+    frequent = large_groups(values, by, TASK_ROWS)
+    if frequent is None:
+        parts = [spread(values, by)]
+    else:
+        parts = [spread(lacking_key(values, frequent, by), by), having_key(values, frequent, by)]
+    return reduce(DataFrame.union, (part.groupBy(by).agg(F.count("*").alias("row_count")) for part in parts))
 
 
 def grain(table: DataFrame, key: str, **conditions: Column) -> DataFrame:

@@ -45,8 +45,8 @@ _MEASURED = {
     "fct_orders": ("customer_email", "created_at_ts", "cancelled_at_ts", "refunded_amount"),
 }
 
-# Figures that only expectations use, and that are not reported with their validation.
-SUPPORTING_FIGURES = ("lines_with_lost_product", "rounding_allowance")
+# Figures that only expectations and summaries use, and that are not reported with their validation.
+SUPPORTING_FIGURES = ("lines_with_lost_product", "rounding_allowance", "report_rows", "report_families")
 
 
 def measure_customers(warehouse: Warehouse) -> DataFrame:
@@ -125,14 +125,16 @@ def measure_family_report(warehouse: Warehouse) -> DataFrame:
             F.count_if(revenue % F.lit("0.01").cast("decimal(2,2)") != 0).alias("unround_lines"),
         ),
         warehouse[FAMILY_VIEW].agg(
-            F.sum("gross_family_revenue").alias("actual_gross_revenue"), F.count("*").alias("report_rows")
+            F.sum("gross_family_revenue").alias("actual_gross_revenue"),
+            F.count("*").alias("report_rows"),
+            F.count_distinct("product_family_key").alias("report_families"),
         ),
     )
     # Half a cent for the total, and for each report row that a fraction of a cent can be in.
     allowance = (F.least("unround_lines", "report_rows") + 1) / 200
     difference = figures.expected_gross_revenue - figures.actual_gross_revenue
     compared = figures.withColumns({"difference": difference, "rounding_allowance": allowance})
-    return compared.drop("unround_lines", "report_rows")
+    return compared.drop("unround_lines")
 
 
 VALIDATIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -217,12 +219,17 @@ def compare_with_expectations(results: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_keys(warehouse: Warehouse) -> DataFrame:
-    """The key values that stand on several rows of a mart, the most repeated first."""
-    frequencies = (
-        key_frequencies(warehouse[model], key).select(F.lit(model).alias("model"), "*")
-        for model, key in MART_KEYS.items()
-    )
-    repeated = reduce(DataFrame.union, frequencies).where(F.col("row_count") > 1)
+    """The key values that stand on several rows of a mart, the most repeated first.
+
+    Each mart is built and counted in jobs of its own. In one plan, a task would hold its part of all five.
+    """
+
+    def repeated_in(model: str) -> DataFrame:
+        keys = warehouse[model].select(MART_KEYS[model])
+        frequencies = key_frequencies(keys if warehouse.holds(model) else materialize(keys), MART_KEYS[model])
+        return materialize(frequencies.where(F.col("row_count") > 1)).select(F.lit(model).alias("model"), "*")
+
+    repeated = reduce(DataFrame.union, in_parallel(warehouse.spark, repeated_in, MART_KEYS).values())
     return repeated.orderBy("model", F.desc("row_count"), "key_value")
 
 

@@ -19,7 +19,7 @@ from tillhouse.models.orders import price_lines
 from tillhouse.models.staging import type_order_lines
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.skipping import rows_of_keys
+from tillhouse.operators.skipping import rows_near, rows_of_keys
 from tillhouse.registry import job
 from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import Table
@@ -41,8 +41,9 @@ def maintain_daily_revenue(
     """Keep unrounded totals per day and family in `daily`.
 
     A later line can cancel its whole order or move it to another day, which a streaming aggregate
-    cannot take back. So `ledger` keeps what each batch brought per order and family, and a batch
-    withdraws all that its orders contributed so far and books them anew. Each table is stamped with
+    cannot take back. So `ledger` keeps what each batch brought per order and family. A batch books its
+    entries as they stand. Only where the entries of an order disagree on its day or cancellation does it
+    withdraw all that the order contributed and book that anew. Each table is stamped with
     the last batch that it took, so a batch that is repeated after a failure counts once. The ledger is
     stored in the order of its order numbers and the totals by day, so a batch reads only what is near its own.
     """
@@ -63,12 +64,13 @@ def maintain_daily_revenue(
         if ledger.stamp() != stamp:
             ledger.append(_entries(batch, batch_id).sortWithinPartitions("order_number"), stamp)
         if daily.stamp() != stamp:
-            touched = rows_of_keys(ledger.read(), ledger.last_change(), ["order_number"])
-            is_change = " OR ".join(f"{name} != 0" for name in _AMOUNTS)
-            changes = _totals(_movements(_before_and_after(touched, batch_id))).where(is_change)
             with temporary_folder(daily.spark, "changes") as folder:
-                changes = materialize(changes, folder)
-                totals = _totals(rows_of_keys(daily.read(), changes, _CELL).unionByName(changes))
+                entries, arrived = ledger.read(), ledger.last_change()
+                disputed = materialize(_disputed_orders(rows_near(entries, arrived, "order_number"), batch_id), folder)
+                rebooked = _before_and_after(rows_of_keys(entries, disputed, ["order_number"]), disputed, batch_id)
+                corrections = materialize(_movements(rebooked), folder)
+                changes = arrived.where(~arrived.is_cancelled).select(corrections.columns).union(corrections)
+                totals = _changed_totals(rows_near(daily.read(), changes, "order_date"), changes)
                 by_day = totals.sortWithinPartitions("order_date")
                 daily.upsert(by_day, _CELL, removed=totals.line_count == 0, stamp=stamp)
 
@@ -84,17 +86,30 @@ def _entries(lines: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _before_and_after(entries: DataFrame, batch_id: int) -> DataFrame:
-    """Entries with the state of their whole order after a batch and, if they are older, before it."""
+def _disputed_orders(entries: DataFrame, batch_id: int) -> DataFrame:
+    """The orders of a batch whose entries disagree, with the state of the whole order `before` and `after` it."""
     is_older = F.col("batch_id") < batch_id
 
     def state(of_entries: Column) -> Column:
         return F.struct(*(F.max(F.when(of_entries, F.col(name))).alias(name) for name in _ORDER_STATE))
 
+    def varies(value: Column) -> Column:
+        return F.min(value) != F.max(value)
+
+    day = F.col("order_date")
+    disagree = varies(day) | varies(F.isnull(day)) | varies(F.col("is_cancelled"))
     states = entries.groupBy("order_number").agg(
-        state(is_older).alias("before"), state(F.lit(True)).alias("after")
+        state(is_older).alias("before"),
+        state(F.lit(True)).alias("after"),
+        (F.bool_or(~is_older) & disagree).alias("is_disputed"),
     )
-    return lookup(entries, states, "order_number").withColumn("before", F.when(is_older, F.col("before")))
+    return states.where("is_disputed").drop("is_disputed")
+
+
+def _before_and_after(entries: DataFrame, states: DataFrame, batch_id: int) -> DataFrame:
+    """The entries that a batch moves, with the state under which they were booked and the one that holds now."""
+    booked = F.when(F.col("batch_id") < batch_id, F.col("before")).otherwise(F.struct(*_ORDER_STATE))
+    return lookup(entries, states, "order_number").withColumn("before", booked).where(~F.equal_null("before", "after"))
 
 
 def _movements(entries: DataFrame) -> DataFrame:
@@ -108,8 +123,14 @@ def _movements(entries: DataFrame) -> DataFrame:
     return entries.select("product_family_key", F.inline(both)).where(F.isnotnull("line_count"))
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+def _totals(rows: DataFrame, *further: Column) -> DataFrame:
+    return rows.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _AMOUNTS), *further)
+
+
+def _changed_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new totals of the days and families that have changes, in one shuffle."""
+    both = stored.unionByName(changes.withColumn("is_changed", F.lit(True)), allowMissingColumns=True)
+    return _totals(both, F.bool_or("is_changed").alias("is_changed")).where("is_changed").drop("is_changed")
 
 
 def maintain_unknown_products(
