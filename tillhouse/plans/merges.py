@@ -244,9 +244,10 @@ def warehouse_incremental_refresh(
         for kind, name in LATER_EXPORT_TABLES.items()
     }
     build_models(warehouse, [name for name in (*STAGING, *MARTS) if not warehouse.holds(name)])
-    merge_orders(warehouse, exports["orders"])
+    lines = newest_lines(exports["orders"])
+    merge_orders(warehouse, exports["orders"], lines)
     merges = {
-        "lines": lambda: merge_order_lines(warehouse, exports["orders"]),
+        "lines": lambda: merge_order_lines(warehouse, exports["orders"], lines),
         "customers": lambda: merge_customers(warehouse, exports["customers"], warehouse["fct_orders"]),
     }
     in_parallel(spark, lambda name: merges[name](), merges)
