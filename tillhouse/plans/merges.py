@@ -110,7 +110,7 @@ def merge_products(warehouse: Warehouse, exports: DataFrame) -> None:
     sightings = materialize(product_sightings(type_order_lines(exports), warehouse.generic_skus))
     stored = materialize(whole_rows_of(warehouse.with_hidden(_PRODUCTS), sightings, ["product_key"]))
     earlier = stored.where("seen_in_orders").select("product_key", "last_sold_at", *LINE_ATTRIBUTES)
-    products = resolve_products(stored.where("in_catalog_export"), sightings.unionByName(earlier))
+    products = resolve_products(stored.where("in_catalog_export"), sightings.unionByName(earlier), wide=True)
     if warehouse.holds(_FAMILIES):
         products = materialize(products)
         _regroup_families(warehouse, products.drop("last_sold_at"))
