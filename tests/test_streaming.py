@@ -179,3 +179,22 @@ def test_a_line_without_a_time_takes_the_day_of_its_order_whichever_comes_first(
     daily = deliver(job, line("#1", "CAP"), line("#2", "CAP", created_at=None))
     cells = [(str(day), *rest) for day, *rest in values(daily)]
     assert cells == [("2024-01-05", "cap", 2, 2, 20), ("2024-01-05", "tee", 2, 2, 20)]
+
+
+def test_a_batch_shuffles_the_stored_totals_once_however_many_batches_wrote_them(spark, deliver):
+    job = products.stream_daily_family_revenue
+    deliver(job, *(line("#1", f"K{item}") for item in range(3000)))
+    deliver(job, line("#2", "K0"))
+
+    with costs(spark) as spent:
+        daily = deliver(job, line("#3", "K0"))
+
+    assert values(daily, "line_count", "gross_revenue") == [(1, 10)] * 2999 + [(3, 30)]
+    assert 0 < spent["shuffled_rows"] < 3500
+
+
+def test_a_day_that_lost_all_its_lines_starts_again_from_nothing(deliver):
+    job = products.stream_daily_family_revenue
+    deliver(job, line("#1", lineitem_quantity="7"))
+    assert deliver(job, line("#1", cancelled_at=LATER)).isEmpty()
+    assert values(deliver(job, line("#2")), "line_count", "units_sold", "gross_revenue") == [(1, 1, 10)]

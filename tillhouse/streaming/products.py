@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.functions.money import or_zero, to_cents
+from tillhouse.functions.money import or_zero, plus, to_cents
 from tillhouse.functions.vocabulary import GENERIC_SKUS
 from tillhouse.models.families import vague_products, with_family
 from tillhouse.models.orders import price_lines
@@ -70,7 +70,7 @@ def maintain_daily_revenue(
                 rebooked = _before_and_after(rows_of_keys(entries, disputed, ["order_number"]), disputed, batch_id)
                 corrections = materialize(_movements(rebooked), folder)
                 changes = arrived.where(~arrived.is_cancelled).select(corrections.columns).union(corrections)
-                totals = _changed_totals(rows_near(daily.read(), changes, "order_date"), changes)
+                totals = _changed_totals(rows_near(daily.written_rows("write"), changes, "order_date"), changes)
                 by_day = totals.sortWithinPartitions("order_date")
                 daily.upsert(by_day, _CELL, removed=totals.line_count == 0, stamp=stamp)
 
@@ -123,14 +123,24 @@ def _movements(entries: DataFrame) -> DataFrame:
     return entries.select("product_family_key", F.inline(both)).where(F.isnotnull("line_count"))
 
 
-def _totals(rows: DataFrame, *further: Column) -> DataFrame:
-    return rows.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _AMOUNTS), *further)
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
 
 
 def _changed_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new totals of the days and families that have changes, in one shuffle."""
-    both = stored.unionByName(changes.withColumn("is_changed", F.lit(True)), allowMissingColumns=True)
-    return _totals(both, F.bool_or("is_changed").alias("is_changed")).where("is_changed").drop("is_changed")
+    """The new totals of the days and families that have changes, in one shuffle.
+
+    Of a cell's stored totals, that of the last `write` counts. A removed total is all zeros.
+    """
+    is_change = F.isnull("write")
+
+    def total(name: str) -> Column:
+        standing, change = or_zero(F.max_by(name, "write")), F.sum(F.when(is_change, F.col(name)))
+        return (plus(standing, change) if name == "gross_revenue" else standing + change).alias(name)
+
+    cells = stored.unionByName(changes, allowMissingColumns=True).groupBy(*_CELL)
+    totals = cells.agg(*map(total, _AMOUNTS), F.bool_or(is_change).alias("is_changed"))
+    return totals.where("is_changed").drop("is_changed")
 
 
 def maintain_unknown_products(
