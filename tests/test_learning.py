@@ -208,6 +208,21 @@ def test_candidates_are_not_shuffled_and_large_buyers_get_the_same_suggestions(s
     assert values(recommendations.recommend_families(sales, products).drop("score")) == listed
 
 
+def test_purchases_take_three_shuffles_when_buyers_and_families_are_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    customers, each = 400, 100
+    sales = session.range(customers * each).selectExpr(
+        f"md5(string(id div {each})) AS customer_email",
+        "concat('SKU|', md5(string(id % 401))) AS product_key",
+        "date_sub(DATE '2025-06-30', int(id % 89)) AS order_date",
+    )
+    products = frame(session, "product_key string, sku string, product_name string", [("SKU|tee", "TEE", "Tee")])
+    with costs(spark) as spent:
+        assert len(recommendations.recommend_families(sales, products).collect()) == 5 * customers
+    assert 0 < spent["shuffled_rows"] < 4 * customers * each
+
+
 def test_rankings_are_exact_down_to_the_depth_of_each_taste(spark):
     factors = recommendations.FACTORS
     traits = {f"k{number:03}": float(number * 7 % 41 - 20) for number in range(200)}

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.costs import costs
 from tests.support.tables import frame, values
 from tillhouse.operators import ordering
 from tillhouse.sources.scratch import materialize
@@ -65,6 +66,23 @@ def test_sequence_all_numbers_a_whole_table(slicing):
     assert values(numbered) == [(n, 500 - n) for n in range(500)]
 
 
+@pytest.mark.parametrize("keys", [[], ["a"] * 90, [*"zé😀 A", "", *["m"] * 200, *map(str, range(60))] * 2])
+def test_dense_ranks_run_on_across_slices_and_batches(slicing, keys):
+    slicing.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    rows = frame(slicing, "key string, x int", [(key, x) for x, key in enumerate(keys)])
+    places = {key: place for place, key in enumerate(sorted(set(keys)), 1)}
+    expected = sorted((key, x, places[key]) for x, key in enumerate(keys))
+    assert values(ordering.dense_rank_all(rows, ["key", "x"], "place")) == expected
+
+
+def test_rows_are_reduced_and_densely_ranked_in_one_shuffle(slicing):
+    rows = slicing.range(2000).selectExpr("id % 500 * 3 AS key", "id div 1000 AS half")
+    with costs(slicing) as spent:
+        ranked = values(ordering.dense_rank_all(rows, ["key", "half"], "place", F.count("*").alias("rows")))
+    assert ranked == [(3 * number, half, 2, number + 1) for number in range(500) for half in (0, 1)]
+    assert 0 < spent["shuffled_rows"] < 2100
+
+
 def test_count_below_shares_ties_and_puts_null_last(slicing):
     rows = frame(slicing, "x int", [(5,), (1,), (5,), (None,), (9,)])
     counts = ordering.count_below(rows, {"x": F.col("x")})
